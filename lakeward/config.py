@@ -41,3 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"{CHECKPOINT_SETTING} is not set; point it at a folder shared by all executors"
         )
     return root.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write to the session's checkpoint folder."""
+    root = checkpoint_root(spark)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root

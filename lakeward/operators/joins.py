@@ -1,0 +1,30 @@
+"""Join helpers that broadcast only a side whose size has been checked."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a key-only side that is sent to every executor.  Eight
+# million 8-byte keys stay well under a typical broadcast budget.
+BROADCAST_ROW_LIMIT = 8_000_000
+
+
+def checked_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join, broadcasting ``small`` only when it has at most ``row_limit`` rows.
+
+    The count is one distributed aggregate.  Beyond the limit the join is left
+    to Spark's shuffle join, where adaptive execution splits skewed partitions
+    of ``big``.  ``small`` should be reduced to distinct keys first.
+    """
+    n = small.count()
+    right = F.broadcast(small) if n <= row_limit else small
+    return big.join(right, on=on, how=how)

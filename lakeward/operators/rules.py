@@ -29,18 +29,23 @@ EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
 
 @dataclass(frozen=True)
 class Rule:
-    """A named row condition. ``condition`` is a Column or a SQL string."""
+    """A named row condition. ``condition`` is a Column or a SQL string.
+
+    ``column`` names the column the rule tests, when there is one.
+    """
 
     name: str
     condition: Column | str
     action: str = WARN
+    column: str | None = None
 
-    def column(self) -> Column:
+    def expr(self) -> Column:
+        """The condition as a Column (SQL strings are parsed by Spark)."""
         return F.expr(self.condition) if isinstance(self.condition, str) else self.condition
 
     def holds(self) -> Column:
         """The condition with NULL read as failed: never NULL."""
-        return F.coalesce(self.column(), F.lit(False))
+        return F.coalesce(self.expr(), F.lit(False))
 
 
 def drop_rules(rules: Iterable[Rule]) -> list[Rule]:
@@ -108,7 +113,7 @@ def all_hold(rules: Sequence[Rule]) -> Column:
     """Conjunction of the rules with NULL read as false (true with no rules)."""
     cond = F.lit(True)
     for r in rules:
-        cond = cond & r.column()
+        cond = cond & r.expr()
     return F.coalesce(cond, F.lit(False))
 
 

@@ -304,3 +304,239 @@ def refresh_gold(spark: SparkSession, folder: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.fresh(spark)
     return refresh.daily_refresh(wh, _bronze(spark, folder), run_as_of(spark))
+
+
+# --- validation reports and promotion --------------------------------------------
+
+
+def silver_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh silver, then run every silver inspection on the stored tables."""
+    from lakeward.plans.validation import silver_validation_report as report
+
+    wh = Warehouse.fresh(spark)
+    bronze = _bronze(spark, folder)
+    result = refresh.refresh_silver(wh, bronze, run_as_of(spark))
+    return report(bronze, result.tables)
+
+
+def gold_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    from lakeward.plans.validation import gold_validation_report as report
+
+    return report(_scored_catalog(spark, folder))
+
+
+def promote_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Land bronze, refresh silver and gold in the working namespace, then promote."""
+    from lakeward.plans.validation import promote_layers as promote
+
+    wh = Warehouse.fresh(spark)
+    bronze = {name: wh.publish(df, name) for name, df in _bronze(spark, folder).items()}
+    refresh.refresh_silver(wh, bronze, run_as_of(spark))
+    refresh.refresh_gold(wh)
+    names = list(ALL_BRONZE) + list(refresh.SILVER_ORDER) + list(presets.GOLD_TABLES)
+    return promote(wh, names)
+
+
+def extract_standard_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the raw extract as ``table_metadata`` and the 26 fields as ``column_metadata``."""
+    raw = spark.read.parquet(f"{folder.rstrip('/')}/bronze_metadata.parquet")
+    fields = governance.standard_metadata(raw)
+    wh = Warehouse.fresh(spark)
+    wh.publish(raw, "table_metadata")
+    return wh.publish(fields, "column_metadata")
+
+
+# --- catalog analytics -----------------------------------------------------------------
+
+
+def _catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/bronze_metadata.parquet")
+
+
+def latest_catalog_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    from lakeward.operators.catalog import latest_snapshot
+
+    return latest_snapshot(_catalog(spark, folder))
+
+
+def compliance_by_table(spark: SparkSession, folder: str) -> DataFrame:
+    from lakeward.operators import catalog
+
+    return catalog.compliance_by_table(catalog.scored_snapshot(_catalog(spark, folder)))
+
+
+def compliance_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    from lakeward.operators import catalog
+
+    return catalog.compliance_rollup(catalog.scored_snapshot(_catalog(spark, folder)))
+
+
+def steward_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    from lakeward.operators import catalog
+
+    return catalog.steward_scorecard(catalog.scored_snapshot(_catalog(spark, folder)))
+
+
+def pii_exposure_by_table(spark: SparkSession, folder: str) -> DataFrame:
+    from lakeward.operators import catalog
+
+    return catalog.pii_exposure_by_table(catalog.scored_snapshot(_catalog(spark, folder)))
+
+
+def sensitive_name_pii_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    from lakeward.operators import catalog
+
+    return catalog.sensitive_name_pii_mismatch(catalog.scored_snapshot(_catalog(spark, folder)))
+
+
+def catalog_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    from lakeward.operators import catalog
+
+    return catalog.catalog_change_log(_catalog(spark, folder))
+
+
+def pii_column_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    from lakeward.operators.classifier import pii_column_scores
+
+    return pii_column_scores(_catalog(spark, folder))
+
+
+# --- profiles of the landed tables ------------------------------------------------------
+
+
+def profile_source_columns(spark: SparkSession, folder: str) -> DataFrame:
+    from lakeward.operators.profiling import profile_source_columns as profile
+
+    as_of = run_as_of(spark)
+    bronze = _bronze(spark, folder, BUSINESS_TABLES)
+    tables = [(f"bronze_{e}", bronze[f"bronze_{e}"], presets.entity_spec(e, as_of)) for e in presets.ENTITIES]
+    return profile(tables, presets.DQ_INVALID_THRESHOLD)
+
+
+def dedup_tie_report(spark: SparkSession, folder: str) -> DataFrame:
+    from lakeward.operators.profiling import dedup_tie_report as report
+
+    bronze = _bronze(spark, folder, BUSINESS_TABLES)
+    tables = []
+    for e in presets.ENTITIES:
+        spec = presets.entity_spec(e)
+        tables.append((e, bronze[f"bronze_{e}"], spec.key, spec.order_col))
+    return report(tables)
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    from lakeward.operators.profiling import orphans
+
+    b = _bronze(spark, folder, ["bronze_orders", "bronze_customers", "bronze_payments", "bronze_billing_transactions"])
+    return (
+        orphans(b["bronze_orders"], "bronze_orders", "order_id", "customer_id", b["bronze_customers"], "bronze_customers", "customer_id")
+        .unionByName(
+            orphans(b["bronze_payments"], "bronze_payments", "payment_id", "order_id", b["bronze_orders"], "bronze_orders", "order_id")
+        )
+        .unionByName(
+            orphans(
+                b["bronze_billing_transactions"],
+                "bronze_billing_transactions",
+                "transaction_id",
+                "customer_id",
+                b["bronze_customers"],
+                "bronze_customers",
+                "customer_id",
+            )
+        )
+    )
+
+
+def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from lakeward.operators.profiling import approx_distinct_keys as approx
+
+    bronze = _bronze(spark, folder)
+    tables = [(f"bronze_{e}", presets.KEY_COLUMNS[e], bronze[f"bronze_{e}"]) for e in (*presets.ENTITIES, "metadata")]
+    return approx(tables)
+
+
+def approx_invalid_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from lakeward.operators.profiling import approx_rate_quantiles
+
+    return approx_rate_quantiles(_scored_catalog(spark, folder))
+
+
+def approx_frequent_bad_values(spark: SparkSession, folder: str) -> DataFrame:
+    from lakeward.operators.profiling import frequent_bad_values
+
+    b = _bronze(spark, folder, ["bronze_customers", "bronze_orders", "bronze_payments"])
+    return frequent_bad_values(
+        [
+            ("bronze_customers", b["bronze_customers"], {"status": presets.CUSTOMER_STATUSES}),
+            ("bronze_orders", b["bronze_orders"], {"order_status": presets.ORDER_STATUSES}),
+            (
+                "bronze_payments",
+                b["bronze_payments"],
+                {"payment_method": presets.PAYMENT_METHODS, "payment_status": presets.PAYMENT_STATUSES},
+            ),
+        ]
+    )
+
+
+# --- customers: identity, history and upserts ---------------------------------------------
+
+
+def customer_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from lakeward.operators.identity import duplicate_clusters
+
+    return duplicate_clusters(spark.read.parquet(f"{folder.rstrip('/')}/bronze_customers.parquet"))
+
+
+def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the customer history and store it as ``customer_history``."""
+    from lakeward.operators.history import customer_history
+
+    wh = Warehouse.fresh(spark)
+    customers = spark.read.parquet(f"{folder.rstrip('/')}/bronze_customers.parquet")
+    return wh.publish(customer_history(customers), "customer_history")
+
+
+MERGE_CUTOFF = "2025-01-01"
+
+
+def merge_silver_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Initial silver customers from deliveries before the cut-off, then upsert the rest."""
+    from lakeward.operators.history import merge_latest
+
+    wh = Warehouse.fresh(spark)
+    spec = presets.entity_spec("customers", run_as_of(spark))
+    customers = spark.read.parquet(f"{folder.rstrip('/')}/bronze_customers.parquet")
+    cutoff = F.lit(MERGE_CUTOFF).cast("timestamp")
+    initial = cleanse(customers.where(F.col("_ingest_ts") < cutoff), spec).silver
+    stored = wh.publish(initial, "silver_customers", comment=spec.comment, properties=refresh.SILVER_PROPERTIES)
+    merged = merge_latest(stored, customers.where(F.col("_ingest_ts") >= cutoff), spec)
+    stored = wh.publish(merged, "silver_customers", comment=spec.comment, properties=refresh.SILVER_PROPERTIES)
+    wh.publish(stored.where(F.col("_dq_passed") == 0), "quarantine_customers", properties=refresh.SILVER_PROPERTIES)
+    return stored
+
+
+# --- any table -----------------------------------------------------------------------------
+
+
+def validate_any_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A user-written rule set (SQL strings) applied to the billing lines.
+
+    Returns the per-rule metrics recorded while the validated table and its
+    quarantine were written.
+    """
+    from lakeward.plans.validate import RuleSet, validate_table
+
+    rules = RuleSet(
+        entity="billing_checked",
+        key="transaction_id",
+        order_col="billed_date",
+        drop={"transaction_id_not_null": "transaction_id IS NOT NULL"},
+        warn={
+            "customer_id_present": "customer_id IS NOT NULL",
+            "amount_non_negative": "amount IS NULL OR amount >= 0",
+            "invoice_no_present": "invoice_no IS NOT NULL AND length(trim(invoice_no)) > 0",
+            "billed_date_valid_type": "billed_date IS NULL OR try_cast(billed_date AS DATE) IS NOT NULL",
+        },
+    )
+    bronze = spark.read.parquet(f"{folder.rstrip('/')}/bronze_billing_transactions.parquet")
+    return validate_table(Warehouse.fresh(spark), bronze, rules).metrics_frame(spark)

@@ -81,7 +81,7 @@ class Warehouse:
         return f"`{self.namespace(layer)}`.`{name}`"
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.namespace(layer))
+        return self.spark.catalog.tableExists(f"{self.namespace(layer)}.{name}")
 
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, name))
