@@ -34,12 +34,16 @@ def run_as_of(spark: SparkSession | None = None, as_of: dt.date | str | None = N
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session; an error when unset."""
+    """The shared folder for checkpoints: ``spark.checkpoint.dir`` when set.
+
+    Otherwise the context's checkpoint folder, and failing that a folder
+    under the session's warehouse directory (shared storage on a cluster).
+    """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_SETTING} is not set; point it at a folder shared by all executors"
-        )
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root.rstrip("/")
 
 

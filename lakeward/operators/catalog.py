@@ -41,12 +41,17 @@ def latest_snapshot(catalog: DataFrame, key: str = "column_id", order: Sequence[
     return catalog.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def scored_snapshot(catalog: DataFrame) -> DataFrame:
-    """Current catalog rows scored as silver rows, with ``quality_score`` and ``is_pii``."""
-    scored = score_metadata(latest_snapshot(catalog), stamp=False)
+def score_current(current: DataFrame) -> DataFrame:
+    """Catalog rows scored as silver rows, with ``quality_score`` and ``is_pii``."""
+    scored = score_metadata(current, stamp=False)
     return scored.withColumns({"quality_score": quality_score(), "is_pii": is_pii()})
 
 
+def scored_snapshot(catalog: DataFrame) -> DataFrame:
+    """The current catalog, scored."""
+    return score_current(latest_snapshot(catalog))
+
+
 def _counts(extra: Sequence[Column] = ()) -> list[Column]:
     return [
         F.count(F.lit(1)).cast("bigint").alias("column_count"),

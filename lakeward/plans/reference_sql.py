@@ -580,3 +580,85 @@ QUERIES = {
     "extract_standard_metadata": EXTRACT_STANDARD_METADATA,
     "customer_history_scd2": CUSTOMER_HISTORY_SCD2,
 }
+
+
+# --- landing and streams -------------------------------------------------------------
+
+_NA = (
+    "'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', "
+    "'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"
+)
+
+
+def _landed(table: str) -> str:
+    repl = ", ".join(f"CASE WHEN {c} IN ({_NA}) THEN NULL ELSE {c} END AS {c}" for c in STRING_COLUMNS[table])
+    return f"SELECT * REPLACE ({repl}) FROM {table}"
+
+
+LAND_BRONZE = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count FROM {t}"
+    for t in (
+        "bronze_customers",
+        "bronze_orders",
+        "bronze_products",
+        "bronze_payments",
+        "bronze_billing_transactions",
+        "bronze_metadata",
+    )
+)
+INGEST_METADATA_CATALOG = _landed("bronze_metadata")
+STREAM_LAND_ORDERS = _landed("bronze_orders")
+STREAM_CATALOG_COMPLIANCE = COMPLIANCE_BY_TABLE
+COMPLIANCE_TREND_MONTHLY = (
+    f"WITH s AS ({SCORED}) SELECT date_trunc('month', timezone('UTC', extracted_at)) AS month_start, "
+    "count(*)::BIGINT AS extract_rows, sum(is_compliant)::BIGINT AS compliant_rows, "
+    "sum(is_compliant) / count(*) AS compliance_rate FROM s GROUP BY 1"
+)
+_ORDER_RULES = [(r, "drop", f"{c} IS NOT NULL") for r, c in DROP_SQL["orders"]] + [(r, "warn", sql) for r, sql in WARN_SQL["orders"]]
+STREAM_RULE_METRICS = " UNION ALL ".join(
+    f"SELECT '{r}' AS rule_name, '{a}' AS action, count(*) FILTER (WHERE coalesce({sql}, false))::BIGINT AS passed, "
+    f"count(*) FILTER (WHERE NOT coalesce({sql}, false))::BIGINT AS failed "
+    f"FROM ({_trimmed('bronze_orders', STRING_COLUMNS['bronze_orders'])})"
+    for r, a, sql in _ORDER_RULES
+)
+
+
+def _inferred(table: str, columns: list[str]) -> str:
+    parts = []
+    for i, c in enumerate(columns):
+        v = f"(CASE WHEN CAST({c} AS VARCHAR) IN ({_NA}) THEN NULL ELSE CAST({c} AS VARCHAR) END)"
+        n = f"count({v})"
+        is_int = f"count(*) FILTER (WHERE regexp_matches({v}, '^[+-]?[0-9]+$') AND try_cast({v} AS BIGINT) IS NOT NULL)"
+        is_dec = f"count(*) FILTER (WHERE regexp_matches({v}, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$'))"
+        is_bool = f"count(*) FILTER (WHERE lower({v}) IN ('true', 'false'))"
+        kind = (
+            f"CASE WHEN {n} = 0 THEN 'string' WHEN {is_int} = {n} THEN 'bigint' WHEN {is_dec} = {n} THEN 'double' "
+            f"WHEN {is_bool} = {n} THEN 'boolean' ELSE 'string' END"
+        )
+        parts.append(f"SELECT '{table}' AS table_name, {i + 1}::INT AS column_position, '{c}' AS column_name, {kind} AS inferred_type FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+def _schema_columns(ddl: str) -> list[str]:
+    return [part.strip().split(" ")[0] for part in ddl.split(",")]
+
+
+def _infer_all() -> str:
+    from lakeward.sources.schemas import BRONZE_SCHEMAS
+
+    return " UNION ALL ".join(_inferred(t, _schema_columns(ddl)) for t, ddl in BRONZE_SCHEMAS.items())
+
+
+INFER_CSV_SCHEMA = _infer_all()
+
+QUERIES.update(
+    {
+        "land_bronze": LAND_BRONZE,
+        "ingest_metadata_catalog": INGEST_METADATA_CATALOG,
+        "stream_land_orders": STREAM_LAND_ORDERS,
+        "stream_catalog_compliance": STREAM_CATALOG_COMPLIANCE,
+        "compliance_trend_monthly": COMPLIANCE_TREND_MONTHLY,
+        "stream_rule_metrics": STREAM_RULE_METRICS,
+        "infer_csv_schema": INFER_CSV_SCHEMA,
+    }
+)
