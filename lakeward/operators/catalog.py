@@ -162,10 +162,15 @@ def catalog_change_log(
     Values compare after trimming outer spaces; NULL differs from any text and
     two NULLs are equal.  One output row per changed field of a later extract.
     """
-    distinct = catalog.dropDuplicates([key, "source_file", "source_line"]).select(
-        key, *EXTRACT_ORDER, *[trim_spaces(F.col(f).cast("string")).alias(f) for f in fields]
-    )
+    rows = catalog.select(key, *EXTRACT_ORDER, *[trim_spaces(F.col(f).cast("string")).alias(f) for f in fields])
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc() for c in EXTRACT_ORDER])
+    # Copies (same source file and line) sort next to each other; dropping a
+    # row equal to its predecessor in those two columns keeps distinct rows
+    # without a separate shuffle for the de-duplication.
+    copy = F.col("source_file").eqNullSafe(F.lag("source_file").over(w)) & F.col("source_line").eqNullSafe(
+        F.lag("source_line").over(w)
+    )
+    distinct = rows.withColumn("__copy", F.coalesce(copy, F.lit(False))).where(~F.col("__copy")).drop("__copy")
     prev = distinct.withColumns({f"__prev_{f}": F.lag(f).over(w) for f in fields}).withColumn(
         "__has_prev", F.lag(F.lit(1)).over(w).isNotNull()
     )
