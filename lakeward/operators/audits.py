@@ -233,3 +233,27 @@ def missing_element_counts(silver: DataFrame, labels: Sequence[tuple[str, str]])
     return wide.selectExpr(f"stack({len(labels)}, {pieces}) as (element, record_count)").select(
         "element", F.col("record_count").cast("bigint").alias("record_count")
     )
+
+
+def quarantine_reasons(entity: str, silver: DataFrame, warn_rules) -> DataFrame:
+    """Per warn rule: silver rows failing it, and rows for which it is the only failure.
+
+    Every failing row is quarantined, so ``failing_rows`` counts quarantined
+    rows per rule and ``sole_reason_rows`` shows which rules alone send rows
+    to quarantine.  One aggregate pass, then an unpivot.
+    """
+    fails = [~r.holds() for r in warn_rules]
+    n_failed = None
+    for f in fails:
+        n_failed = f.cast("int") if n_failed is None else n_failed + f.cast("int")
+    aggs = []
+    for i, f in enumerate(fails):
+        aggs += [F.count_if(f).alias(f"f{i}"), F.count_if(f & (n_failed == 1)).alias(f"s{i}")]
+    wide = silver.agg(*aggs)
+    pieces = ", ".join(f"'{r.name}', `f{i}`, `s{i}`" for i, r in enumerate(warn_rules))
+    return wide.selectExpr(f"stack({len(warn_rules)}, {pieces}) as (rule_name, failing_rows, sole_reason_rows)").select(
+        F.lit(entity).alias("entity"),
+        "rule_name",
+        F.col("failing_rows").cast("bigint").alias("failing_rows"),
+        F.col("sole_reason_rows").cast("bigint").alias("sole_reason_rows"),
+    )

@@ -176,3 +176,63 @@ def frequent_bad_values(
             .select("table_name", "column_name", "bad_value", "approx_count")
         )
     return union_all(parts)
+
+
+# Delivery delay buckets, in days between the business day and the delivery day.
+LAG_BUCKETS = (
+    ("before_business_date", None, -1),
+    ("same_day", 0, 0),
+    ("1_to_7_days", 1, 7),
+    ("8_to_30_days", 8, 30),
+    ("31_to_90_days", 31, 90),
+    ("91_to_180_days", 91, 180),
+    ("over_180_days", 181, None),
+)
+
+
+def delivery_lag(df: DataFrame, day_col: str, entity: str) -> DataFrame:
+    """Rows per delay bucket between a row's valid business day and its delivery day.
+
+    The delivery day is the UTC calendar day of ``_ingest_ts``.  Rows without
+    a valid day form the bucket ``no_valid_date``.  One pass and
+    a grouped count with map-side combining.
+    """
+    delivered = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("_ingest_ts")) / 86400).cast("int"))
+    lag = F.datediff(delivered, day_or_null(trim_spaces(day_col)))
+    bucket = F.when(lag.isNull(), F.lit("no_valid_date"))
+    for name, low, high in LAG_BUCKETS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (lag >= low)
+        if high is not None:
+            cond = cond & (lag <= high)
+        bucket = bucket.when(cond, F.lit(name))
+    return df.groupBy(bucket.alias("lag_bucket")).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+        F.lit(entity).alias("entity"), "lag_bucket", "rows"
+    )
+
+
+def delivery_lag_report(tables: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Delivery delay distribution of every dated business table."""
+    return union_all([delivery_lag(df, day_col, entity) for entity, df, day_col in tables])
+
+
+def duplicate_deliveries(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """Source files whose lines landed more than once, per bronze table.
+
+    A line is identified by (``_src_file``, ``_src_line``); copies are whole
+    repeated rows.  Two grouped counts, both with map-side combining.
+    """
+    parts = []
+    for name, df in tables:
+        per_line = df.groupBy("_src_file", "_src_line").agg(F.count(F.lit(1)).alias("__n"))
+        per_file = per_line.groupBy("_src_file").agg(
+            F.max("__n").cast("bigint").alias("copies"),
+            F.sum(F.col("__n") - 1).cast("bigint").alias("repeated_rows"),
+        )
+        parts.append(
+            per_file.where(F.col("repeated_rows") > 0).select(
+                F.lit(name).alias("table_name"), F.col("_src_file").alias("source_file"), "copies", "repeated_rows"
+            )
+        )
+    return union_all(parts)

@@ -19,6 +19,10 @@ from lakeward.plans import refresh
 from lakeward.sources.tables import Warehouse, read_tables
 
 BUSINESS_TABLES = tuple(f"bronze_{e}" for e in presets.ENTITIES)
+
+# Deliveries before this instant form the initial tables of the incremental
+# jobs (history update, silver upsert); later ones arrive as the new batch.
+MERGE_CUTOFF = "2025-01-01"
 ALL_BRONZE = BUSINESS_TABLES + ("bronze_metadata",)
 
 
@@ -488,15 +492,19 @@ def customer_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the customer history and store it as ``customer_history``."""
-    from lakeward.operators.history import customer_history
+    """Store ``customer_history`` from deliveries before the cut-off, then update it with the rest.
+
+    The update rebuilds only the customers touched by the later deliveries,
+    closing and opening their versions; the result equals a full rebuild.
+    """
+    from lakeward.operators.history import customer_history, update_customer_history
 
     wh = Warehouse.fresh(spark)
     customers = spark.read.parquet(f"{folder.rstrip('/')}/bronze_customers.parquet")
-    return wh.publish(customer_history(customers), "customer_history")
-
-
-MERGE_CUTOFF = "2025-01-01"
+    cutoff = F.lit(MERGE_CUTOFF).cast("timestamp")
+    stored = wh.publish(customer_history(customers.where(F.col("_ingest_ts") < cutoff)), "customer_history")
+    later = customers.where(F.col("_ingest_ts") >= cutoff)
+    return wh.publish(update_customer_history(stored, customers, later), "customer_history")
 
 
 def merge_silver_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -540,3 +548,36 @@ def validate_any_table(spark: SparkSession, folder: str) -> DataFrame:
     )
     bronze = spark.read.parquet(f"{folder.rstrip('/')}/bronze_billing_transactions.parquet")
     return validate_table(Warehouse.fresh(spark), bronze, rules).metrics_frame(spark)
+
+
+# --- delivery and quarantine profiles ------------------------------------------------------
+
+
+def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Which warn rules send rows of each entity to quarantine."""
+    parts = []
+    for entity in presets.QUARANTINED:
+        spec = presets.entity_spec(entity, run_as_of(spark))
+        parts.append(audits.quarantine_reasons(entity, _silver_plan(spark, folder, entity), spec.warn))
+    return audits.union_all(parts)
+
+
+def delivery_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after their business day the rows of each entity were delivered."""
+    from lakeward.operators.profiling import delivery_lag_report as report
+
+    bronze = _bronze(spark, folder, BUSINESS_TABLES)
+    tables = []
+    for e in presets.ENTITIES:
+        order_col = presets.entity_spec(e).order_col
+        if order_col:
+            tables.append((e, bronze[f"bronze_{e}"], order_col))
+    return report(tables)
+
+
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Source files delivered more than once, per landed table."""
+    from lakeward.operators.profiling import duplicate_deliveries as report
+
+    bronze = _bronze(spark, folder, BUSINESS_TABLES)
+    return report([(name, bronze[name]) for name in BUSINESS_TABLES])

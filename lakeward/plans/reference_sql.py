@@ -662,3 +662,46 @@ QUERIES.update(
         "infer_csv_schema": INFER_CSV_SCHEMA,
     }
 )
+
+
+# --- delivery and quarantine profiles -------------------------------------------------
+
+
+def _reasons(entity: str) -> str:
+    fails = [f"(NOT coalesce({sql}, false))" for _, sql in WARN_SQL[entity]]
+    n_failed = " + ".join(f"{f}::INT" for f in fails)
+    return " UNION ALL ".join(
+        f"SELECT '{entity}' AS entity, '{name}' AS rule_name, count(*) FILTER (WHERE {f})::BIGINT AS failing_rows, "
+        f"count(*) FILTER (WHERE {f} AND ({n_failed}) = 1)::BIGINT AS sole_reason_rows FROM s_{entity}"
+        for (name, _), f in zip(WARN_SQL[entity], fails)
+    )
+
+
+QUARANTINE_REASONS = f"WITH {SILVER_CTES} " + " UNION ALL ".join(_reasons(e) for e in QUARANTINED)
+
+
+def _lag(entity: str) -> str:
+    _, day_col = KEYS[entity]
+    lag = f"date_diff('day', {_day(f'trim({day_col}, chr(32))')}, CAST(timezone('UTC', _ingest_ts) AS DATE))"
+    bucket = (
+        f"CASE WHEN {lag} IS NULL THEN 'no_valid_date' WHEN {lag} <= -1 THEN 'before_business_date' "
+        f"WHEN {lag} = 0 THEN 'same_day' WHEN {lag} <= 7 THEN '1_to_7_days' WHEN {lag} <= 30 THEN '8_to_30_days' "
+        f"WHEN {lag} <= 90 THEN '31_to_90_days' WHEN {lag} <= 180 THEN '91_to_180_days' ELSE 'over_180_days' END"
+    )
+    return f"SELECT '{entity}' AS entity, {bucket} AS lag_bucket, count(*)::BIGINT AS rows FROM bronze_{entity} GROUP BY 2"
+
+
+DELIVERY_LAG_REPORT = " UNION ALL ".join(_lag(e) for e in ENTITIES if KEYS[e][1])
+DUPLICATE_DELIVERIES = " UNION ALL ".join(
+    f"SELECT 'bronze_{e}' AS table_name, _src_file AS source_file, max(n)::BIGINT AS copies, sum(n - 1)::BIGINT AS repeated_rows "
+    f"FROM (SELECT _src_file, _src_line, count(*) AS n FROM bronze_{e} GROUP BY 1, 2) GROUP BY 1, 2 HAVING sum(n - 1) > 0"
+    for e in ENTITIES
+)
+
+QUERIES.update(
+    {
+        "quarantine_reasons": QUARANTINE_REASONS,
+        "delivery_lag_report": DELIVERY_LAG_REPORT,
+        "duplicate_deliveries": DUPLICATE_DELIVERIES,
+    }
+)

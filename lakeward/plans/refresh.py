@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -41,6 +42,7 @@ LAYER_COUNTS_SCHEMA = StructType(
 )
 
 SILVER_PROPERTIES = {"layer": "silver"}
+METRICS_TABLE = "dq_rule_metrics"
 
 
 @dataclass
@@ -133,22 +135,51 @@ SILVER_ORDER = (
 )
 
 
+def _merge(parts: list[SilverResult]) -> SilverResult:
+    out = SilverResult()
+    for part in parts:
+        out.tables.update(part.tables)
+        out.row_counts.update(part.row_counts)
+        out.metrics.extend(part.metrics)
+    out.row_counts = {n: out.row_counts[n] for n in SILVER_ORDER if n in out.row_counts}
+    return out
+
+
 def refresh_silver(
     wh: Warehouse,
     bronze: Mapping[str, DataFrame],
     as_of: dt.date | str | None = None,
     loaded_at: dt.datetime | str | None = None,
+    parallel_writes: int = 4,
 ) -> SilverResult:
     """Rebuild the six silver and four quarantine tables from ``bronze``.
 
-    ``bronze`` maps ``bronze_<entity>`` names to frames.  A rerun replaces
-    every table.
+    ``bronze`` maps ``bronze_<entity>`` names to frames.  The entities are
+    independent, so up to ``parallel_writes`` of them are written as
+    concurrent Spark jobs.  The per-rule counts observed during the writes
+    are stored as ``dq_rule_metrics``.  A rerun replaces every table.
     """
-    result = SilverResult()
-    for entity in presets.ENTITIES:
-        publish_entity(wh, bronze[f"bronze_{entity}"], presets.entity_spec(entity, as_of), result, loaded_at)
-    publish_silver_metadata(wh, bronze["bronze_metadata"], result, loaded_at)
-    result.row_counts = {n: result.row_counts[n] for n in SILVER_ORDER if n in result.row_counts}
+    wh.ensure(wh.work)
+
+    def entity_job(entity: str) -> SilverResult:
+        part = SilverResult()
+        publish_entity(wh, bronze[f"bronze_{entity}"], presets.entity_spec(entity, as_of), part, loaded_at)
+        return part
+
+    def metadata_job() -> SilverResult:
+        part = SilverResult()
+        publish_silver_metadata(wh, bronze["bronze_metadata"], part, loaded_at)
+        return part
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        futures = [pool.submit(entity_job, e) for e in presets.ENTITIES] + [pool.submit(metadata_job)]
+        result = _merge([f.result() for f in futures])
+    wh.publish(
+        result.metrics_frame(wh.spark).coalesce(1),
+        METRICS_TABLE,
+        comment="Passed and failed rows per rule of the latest silver refresh.",
+        properties=SILVER_PROPERTIES,
+    )
     return result
 
 
@@ -161,15 +192,26 @@ class GoldResult:
         return spark.createDataFrame(list(self.row_counts.items()), COUNTS_SCHEMA)
 
 
-def refresh_gold(wh: Warehouse, silver_metadata: DataFrame | None = None) -> GoldResult:
-    """Write the ten gold tables from the stored ``silver_metadata`` table."""
+def refresh_gold(wh: Warehouse, silver_metadata: DataFrame | None = None, parallel_writes: int = 4) -> GoldResult:
+    """Write the ten gold tables from the stored ``silver_metadata`` table.
+
+    The tables are independent projections and filters of one stored table,
+    written as up to ``parallel_writes`` concurrent Spark jobs.
+    """
     silver = silver_metadata if silver_metadata is not None else wh.table(wh.work, "silver_metadata")
-    result = GoldResult()
-    for name in presets.GOLD_TABLES:
+    wh.ensure(wh.work)
+
+    def job(name: str) -> tuple[str, DataFrame, int]:
         obs = new_observation(f"{name}__rows")
         frame = GOLD_BUILDERS[name](silver).observe(obs, F.count(F.lit(1)).alias("rows"))
-        result.tables[name] = wh.publish(frame, name, comment=presets.GOLD_COMMENTS[name])
-        result.row_counts[name] = int(dict(obs.get).get("rows", 0) or 0)
+        stored = wh.publish(frame, name, comment=presets.GOLD_COMMENTS[name])
+        return name, stored, int(dict(obs.get).get("rows", 0) or 0)
+
+    result = GoldResult()
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        for name, stored, rows in pool.map(job, presets.GOLD_TABLES):
+            result.tables[name] = stored
+            result.row_counts[name] = rows
     return result
 
 
