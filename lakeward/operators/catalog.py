@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.functions.columns import trim_spaces
+from lakeward.operators.sequence import with_neighbour
 from lakeward.operators.governance import data_classification, is_pii, quality_score, score_metadata
 
 EXTRACT_ORDER = ("extracted_at", "source_file", "source_line")
@@ -161,19 +162,19 @@ def catalog_change_log(
 
     Values compare after trimming outer spaces; NULL differs from any text and
     two NULLs are equal.  One output row per changed field of a later extract.
+    The predecessor of each extract comes from ``with_neighbour``, which
+    splits a column with very many extracts over several tasks.
     """
     rows = catalog.select(key, *EXTRACT_ORDER, *[trim_spaces(F.col(f).cast("string")).alias(f) for f in fields])
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc() for c in EXTRACT_ORDER])
-    # Copies (same source file and line) sort next to each other; dropping a
-    # row equal to its predecessor in those two columns keeps distinct rows
-    # without a separate shuffle for the de-duplication.
-    copy = F.col("source_file").eqNullSafe(F.lag("source_file").over(w)) & F.col("source_line").eqNullSafe(
-        F.lag("source_line").over(w)
-    )
-    distinct = rows.withColumn("__copy", F.coalesce(copy, F.lit(False))).where(~F.col("__copy")).drop("__copy")
-    prev = distinct.withColumns({f"__prev_{f}": F.lag(f).over(w) for f in fields}).withColumn(
-        "__has_prev", F.lag(F.lit(1)).over(w).isNotNull()
+    # Copies (same source file and line) are identical rows and sort next to
+    # each other, so comparing each row with its immediate predecessor gives
+    # the same field changes as comparing with the previous distinct row; a
+    # row that is a copy of its predecessor is skipped.
+    prev = with_neighbour(rows, key, list(EXTRACT_ORDER), ["source_file", "source_line", *fields], prefix="__prev_")
+    copy = F.col("source_file").eqNullSafe(F.col("__prev_source_file")) & F.col("source_line").eqNullSafe(
+        F.col("__prev_source_line")
     )
+    prev = prev.withColumn("__has_prev", F.col("__prev_exists") & ~copy)
     changes = F.array(
         *[
             F.when(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.dates import day_or_null
 from lakeward.operators.cleanse import DELIVERY_ORDER, EntitySpec, stamp_loaded_at, trim_strings
 from lakeward.operators.rules import dq_verdict, drop_invalid
+from lakeward.operators.sequence import with_neighbour
 
 HISTORY_ATTRIBUTES = ("first_name", "email", "country", "status")
 
@@ -31,6 +32,8 @@ def customer_history(
     Per key and valid day the version is the row delivered last that day;
     consecutive versions with equal attributes (NULL equals NULL) merge into
     the earlier one; ``valid_to`` is the next version's ``valid_from``.
+    Neighbouring versions come from ``with_neighbour``, so a customer with
+    very many versions is spread over several tasks.
     """
     rows = trim_strings(customers).withColumn("__day", day_or_null(day_col))
     rows = rows.where(F.col(key).isNotNull() & F.col("__day").isNotNull())
@@ -40,16 +43,18 @@ def customer_history(
         .where(F.col("__rn") == 1)
         .select(key, F.col("__day").alias("valid_from"), *attributes)
     )
-    by_day = Window.partitionBy(key).orderBy("valid_from")
-    same_as_prev: Column = F.lit(True)
+    prev = with_neighbour(daily, key, ["valid_from"], list(attributes), prefix="__prev_")
+    same: Column = F.col("__prev_exists")
     for a in attributes:
-        same_as_prev = same_as_prev & F.col(a).eqNullSafe(F.lag(a).over(by_day))
-    starts = daily.withColumn("__first", F.lag("valid_from").over(by_day).isNull()).withColumn(
-        "__same", F.coalesce(same_as_prev, F.lit(False))
-    )
-    kept = starts.where(F.col("__first") | ~F.col("__same")).drop("__first", "__same")
-    return kept.withColumn("valid_to", F.lead("valid_from").over(by_day)).select(
-        key, *attributes, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")
+        same = same & F.col(a).eqNullSafe(F.col(f"__prev_{a}"))
+    kept = prev.where(~same).select(key, "valid_from", *attributes)
+    nxt = with_neighbour(kept, key, ["valid_from"], ["valid_from"], prefix="__next_", descending=True)
+    return nxt.select(
+        key,
+        *attributes,
+        "valid_from",
+        F.col("__next_valid_from").alias("valid_to"),
+        F.col("__next_valid_from").isNull().alias("is_current"),
     )
 
 
