@@ -111,15 +111,18 @@ def orphans(
     )
 
 
-def approx_distinct_keys(tables: Sequence[tuple[str, str, DataFrame]], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL keys per table.
-
-    ``rsd`` 0.01 (a 16384-register sketch of about 12 KB per task and table)
-    keeps the 2% relative bound at more than two standard errors.
+def approx_distinct_keys(tables: Sequence[tuple[str, str, DataFrame]], lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct non-NULL keys per table.
+
+    Uses Spark's DataSketches HLL aggregate: each task builds a compact
+    sketch (2^lg_k four-bit buckets, 32 KB at lg_k 16) and sketches merge in
+    the final aggregate, so no key is shuffled.  At lg_k 16 the relative
+    standard error is about 0.4%, which keeps a 2% bound at five standard
+    errors.  The sketches are mergeable, so daily sketches can be unioned.
     """
     return union_all(
         [
-            df.agg(F.approx_count_distinct(key, rsd).cast("bigint").alias("approx_distinct_keys")).select(
+            df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("bigint").alias("approx_distinct_keys")).select(
                 F.lit(name).alias("table_name"), F.lit(key).alias("key_column"), "approx_distinct_keys"
             )
             for name, key, df in tables
