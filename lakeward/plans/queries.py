@@ -52,26 +52,32 @@ def _publish_entity(spark: SparkSession, folder: str, entity: str) -> refresh.Si
 
 
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleansed customers: latest version per customer by created day, NULL keys dropped, verdict on five warn rules; written with its quarantine."""
     return _publish_entity(spark, folder, "customers").tables["silver_customers"]
 
 
 def silver_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleansed orders: latest version per order by order day, rows without order or customer dropped, verdict on six warn rules."""
     return _publish_entity(spark, folder, "orders").tables["silver_orders"]
 
 
 def silver_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleansed products: latest version per product by created day, NULL keys dropped, verdict on four warn rules."""
     return _publish_entity(spark, folder, "products").tables["silver_products"]
 
 
 def silver_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleansed payments: latest version per payment by payment day, rows without payment or order dropped, verdict on four warn rules."""
     return _publish_entity(spark, folder, "payments").tables["silver_payments"]
 
 
 def silver_billing_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleansed billing lines: one row per transaction, rows without transaction or customer dropped."""
     return _publish_entity(spark, folder, "billing_transactions").tables["silver_billing_transactions"]
 
 
 def silver_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog scored for governance (flags, invalid rate, compliance, missing elements), written as silver."""
     wh = Warehouse.fresh(spark)
     result = refresh.SilverResult()
     bronze = spark.read.parquet(f"{folder.rstrip('/')}/bronze_metadata.parquet")
@@ -79,18 +85,22 @@ def silver_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver customers whose verdict failed, written beside silver_customers."""
     return _publish_entity(spark, folder, "customers").tables["quarantine_customers"]
 
 
 def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver orders whose verdict failed, written beside silver_orders."""
     return _publish_entity(spark, folder, "orders").tables["quarantine_orders"]
 
 
 def quarantine_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver products whose verdict failed, written beside silver_products."""
     return _publish_entity(spark, folder, "products").tables["quarantine_products"]
 
 
 def quarantine_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver payments whose verdict failed, written beside silver_payments."""
     return _publish_entity(spark, folder, "payments").tables["quarantine_payments"]
 
 
@@ -111,42 +121,52 @@ def _publish_gold(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def gold_compliant_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows passing every governance check."""
     return _publish_gold(spark, folder, "gold_compliant_metadata")
 
 
 def gold_non_compliant_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows failing at least one governance check."""
     return _publish_gold(spark, folder, "gold_non_compliant_metadata")
 
 
 def gold_sensitive_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows whose column name mentions email, phone or ssn."""
     return _publish_gold(spark, folder, "gold_sensitive_metadata")
 
 
 def gold_classified_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalog row with a Sensitive / Internal / Public class from its column name."""
     return _publish_gold(spark, folder, "gold_classified_metadata")
 
 
 def gold_pii_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows whose PII flag reads true."""
     return _publish_gold(spark, folder, "gold_pii_metadata")
 
 
 def gold_business_glossary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalog row with a business definition from its column name."""
     return _publish_gold(spark, folder, "gold_business_glossary")
 
 
 def gold_data_ownership_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalog row with a data owner from its table name."""
     return _publish_gold(spark, folder, "gold_data_ownership_registry")
 
 
 def gold_enriched_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalog row with governance status and review priority."""
     return _publish_gold(spark, folder, "gold_enriched_metadata")
 
 
 def gold_metadata_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalog row with one governance tag."""
     return _publish_gold(spark, folder, "gold_metadata_tags")
 
 
 def gold_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalog row with its completeness score (eight flags, 0 to 100)."""
     return _publish_gold(spark, folder, "gold_quality_metrics")
 
 
@@ -167,54 +187,67 @@ def report_gold_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows per data classification."""
     return audits.report_classification(governance.gold_classified_metadata(_scored_catalog(spark, folder)))
 
 
 def report_sensitive_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables ranked by sensitive-named catalog rows."""
     return audits.report_sensitive_tables(governance.gold_sensitive_metadata(_scored_catalog(spark, folder)))
 
 
 def report_pii_by_security(spark: SparkSession, folder: str) -> DataFrame:
+    """PII catalog rows per security classification."""
     return audits.report_pii_by_security(governance.gold_pii_metadata(_scored_catalog(spark, folder)))
 
 
 def report_pii_unclassified(spark: SparkSession, folder: str) -> DataFrame:
+    """PII catalog rows without a security classification."""
     return audits.report_pii_unclassified(governance.gold_pii_metadata(_scored_catalog(spark, folder)))
 
 
 def report_definitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows per business definition."""
     return audits.report_definitions(governance.gold_business_glossary(_scored_catalog(spark, folder)))
 
 
 def report_glossary_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Glossary entries of columns whose name mentions email."""
     return audits.report_glossary_lookup(governance.gold_business_glossary(_scored_catalog(spark, folder)), "email")
 
 
 def report_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows per data owner."""
     return audits.report_owners(governance.gold_data_ownership_registry(_scored_catalog(spark, folder)))
 
 
 def report_priorities(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows per review priority."""
     return audits.report_priorities(governance.gold_enriched_metadata(_scored_catalog(spark, folder)))
 
 
 def report_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows per governance tag."""
     return audits.report_tags(governance.gold_metadata_tags(_scored_catalog(spark, folder)))
 
 
 def report_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Completeness-score distribution of the catalog, highest score first."""
     return audits.report_quality_scores(governance.gold_quality_metrics(_scored_catalog(spark, folder)))
 
 
 def report_compliance_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-compliant catalog rows and what each one is missing."""
     return audits.report_compliance_gaps(_scored_catalog(spark, folder))
 
 
 def missing_element_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each governance element is missing."""
     return audits.missing_element_counts(_scored_catalog(spark, folder), presets.FLAG_LABELS)
 
 
 def preview_compliant(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten compliant catalog rows in a fixed order."""
     compliant = governance.gold_compliant_metadata(_scored_catalog(spark, folder))
     return audits.preview(
         compliant,
@@ -239,6 +272,7 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_untrimmed(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer rows with untrimmed first name or e-mail, before and after cleansing."""
     bronze = spark.read.parquet(f"{folder.rstrip('/')}/bronze_customers.parquet")
     return audits.audit_untrimmed({"bronze": bronze, "silver": _silver_plan(spark, folder, "customers")})
 
@@ -255,14 +289,17 @@ def _layered_keys(spark: SparkSession, folder: str) -> list[tuple[str, str, str,
 
 
 def audit_key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows versus distinct keys of the five business tables, bronze and silver."""
     return audits.audit_key_uniqueness(_layered_keys(spark, folder))
 
 
 def audit_null_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL business keys of the five business tables, bronze and silver."""
     return audits.audit_null_keys(_layered_keys(spark, folder))
 
 
 def audit_layer_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows before and after cleansing per entity."""
     pairs = []
     for entity in presets.ENTITIES:
         bronze = spark.read.parquet(f"{folder.rstrip('/')}/bronze_{entity}.parquet")
@@ -273,16 +310,19 @@ def audit_layer_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleansed payments whose method is outside the allowed list."""
     return audits.audit_domain(
         _silver_plan(spark, folder, "payments"), "payment_method", presets.PAYMENT_METHODS, "bad_payment_methods"
     )
 
 
 def audit_bad_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleansed orders whose order-date text is present but not a valid date."""
     return audits.audit_bad_dates(_silver_plan(spark, folder, "orders"), "order_date", "bad_order_dates")
 
 
 def audit_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entity, failing silver rows against quarantine rows."""
     pairs = []
     for entity in presets.QUARANTINED:
         silver = _silver_plan(spark, folder, entity)
@@ -294,6 +334,7 @@ def audit_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the six silver and four quarantine tables; report their sizes."""
     wh = Warehouse.fresh(spark)
     return refresh.refresh_silver(wh, _bronze(spark, folder), run_as_of(spark)).counts_frame(spark)
 
@@ -306,6 +347,7 @@ def refresh_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver and quarantine, then gold only after silver succeeded; report all twenty sizes."""
     wh = Warehouse.fresh(spark)
     return refresh.daily_refresh(wh, _bronze(spark, folder), run_as_of(spark))
 
@@ -324,6 +366,7 @@ def silver_validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every gold inspection count and distribution from one scan of the scored catalog."""
     from lakeward.plans.validation import gold_validation_report as report
 
     return report(_scored_catalog(spark, folder))
@@ -358,48 +401,56 @@ def _catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_catalog_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The current catalog: the most recent extract of every column."""
     from lakeward.operators.catalog import latest_snapshot
 
     return latest_snapshot(_catalog(spark, folder))
 
 
 def compliance_by_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Compliance, completeness and PII columns per catalog table, on the current catalog."""
     from lakeward.operators import catalog
 
     return catalog.compliance_by_table(catalog.scored_snapshot(_catalog(spark, folder)))
 
 
 def compliance_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Compliance of the current catalog rolled up over system, database and schema."""
     from lakeward.operators import catalog
 
     return catalog.compliance_rollup(catalog.scored_snapshot(_catalog(spark, folder)))
 
 
 def steward_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per data steward: current columns, compliance, PII and unclassified PII."""
     from lakeward.operators import catalog
 
     return catalog.steward_scorecard(catalog.scored_snapshot(_catalog(spark, folder)))
 
 
 def pii_exposure_by_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table: current PII columns unclassified, marked public or not certified."""
     from lakeward.operators import catalog
 
     return catalog.pii_exposure_by_table(catalog.scored_snapshot(_catalog(spark, folder)))
 
 
 def sensitive_name_pii_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Current columns whose name-based class disagrees with their PII flag."""
     from lakeward.operators import catalog
 
     return catalog.sensitive_name_pii_mismatch(catalog.scored_snapshot(_catalog(spark, folder)))
 
 
 def catalog_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Field-level governance changes between consecutive extracts of each column."""
     from lakeward.operators import catalog
 
     return catalog.catalog_change_log(_catalog(spark, folder))
 
 
 def pii_column_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every current catalog column for PII with a model trained on recorded flags."""
     from lakeward.operators.classifier import pii_column_scores
 
     return pii_column_scores(_catalog(spark, folder))
@@ -409,6 +460,7 @@ def pii_column_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_source_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and rule-failing rows per ruled column of the landed business tables."""
     from lakeward.operators.profiling import profile_source_columns as profile
 
     as_of = run_as_of(spark)
@@ -418,6 +470,7 @@ def profile_source_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_tie_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys per entity whose latest day holds several distinct rows."""
     from lakeward.operators.profiling import dedup_tie_report as report
 
     bronze = _bronze(spark, folder, BUSINESS_TABLES)
@@ -429,6 +482,7 @@ def dedup_tie_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Child rows whose parent reference matches no landed parent."""
     from lakeward.operators.profiling import orphans
 
     b = _bronze(spark, folder, ["bronze_orders", "bronze_customers", "bronze_payments", "bronze_billing_transactions"])
@@ -452,6 +506,7 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct business keys per landed table."""
     from lakeward.operators.profiling import approx_distinct_keys as approx
 
     bronze = _bronze(spark, folder)
@@ -460,12 +515,14 @@ def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_invalid_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and tail of the profiled invalid rate per source system."""
     from lakeward.operators.profiling import approx_rate_quantiles
 
     return approx_rate_quantiles(_scored_catalog(spark, folder))
 
 
 def approx_frequent_bad_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The most frequent values failing each allowed-value rule."""
     from lakeward.operators.profiling import frequent_bad_values
 
     b = _bronze(spark, folder, ["bronze_customers", "bronze_orders", "bronze_payments"])
@@ -486,6 +543,7 @@ def approx_frequent_bad_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids linked by shared e-mails, following chains."""
     from lakeward.operators.identity import duplicate_clusters
 
     return duplicate_clusters(spark.read.parquet(f"{folder.rstrip('/')}/bronze_customers.parquet"))

@@ -25,7 +25,7 @@ from lakeward import presets
 from lakeward.operators.cleanse import EntitySpec, cleanse, quarantine
 from lakeward.operators.governance import GOLD_BUILDERS, score_metadata
 from lakeward.operators.rules import metrics_from_observed, new_observation, rule_counts
-from lakeward.sources.tables import Warehouse
+from lakeward.sources.tables import ROW_COUNTS_SCHEMA, Warehouse
 
 METRICS_SCHEMA = StructType(
     [
@@ -36,7 +36,7 @@ METRICS_SCHEMA = StructType(
         StructField("failed", LongType()),
     ]
 )
-COUNTS_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
+COUNTS_SCHEMA = ROW_COUNTS_SCHEMA
 LAYER_COUNTS_SCHEMA = StructType(
     [StructField("layer", StringType()), StructField("table_name", StringType()), StructField("row_count", LongType())]
 )

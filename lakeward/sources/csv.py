@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lakeward.operators.rules import new_observation
+from lakeward.sources.tables import ROW_COUNTS_SCHEMA, Warehouse
+
 # Field texts read as missing values (the usual defaults of CSV tools), in
 # addition to the empty field.
 NA_TOKENS = (
@@ -98,7 +101,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType, multiline
 
 
 def land_csv(
-    wh,
+    wh: Warehouse,
     sources: Mapping[str, str],
     schemas: Mapping[str, StructType],
     multiline: bool = True,
@@ -108,16 +111,13 @@ def land_csv(
     Each table is replaced only after its file was fully parsed and written,
     so a load that fails on a bad value leaves the previous table in place.
     """
-    from lakeward.plans.refresh import COUNTS_SCHEMA
-    from lakeward.operators.rules import new_observation
-
     rows = []
     for name, path in sources.items():
         obs = new_observation(f"{name}__landed")
         frame = read_csv_typed(wh.spark, path, schemas[name], multiline).observe(obs, F.count(F.lit(1)).alias("rows"))
         wh.publish(frame, name, comment=f"Landed from {path}")
         rows.append((name, int(dict(obs.get).get("rows", 0) or 0)))
-    return wh.spark.createDataFrame(rows, COUNTS_SCHEMA)
+    return wh.spark.createDataFrame(rows, ROW_COUNTS_SCHEMA)
 
 
 def infer_column_types(text: DataFrame, table_name: str) -> DataFrame:

@@ -16,9 +16,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 LAYERS = ("bronze", "silver", "gold")
 
+# ``(table_name, row_count)``: the size report of jobs that write tables.
+ROW_COUNTS_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
+
 
 def layer_of(table_name: str) -> str:
     """Destination layer of a table by its name."""

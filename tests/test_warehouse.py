@@ -72,3 +72,20 @@ def test_rerun_gives_the_same_tables(spark, sf0001):
     first = sorted(wh.table(wh.work, "silver_orders").drop("_silver_loaded_at").collect())
     refresh.refresh_silver(wh, bronze, "2026-01-01")
     assert sorted(wh.table(wh.work, "silver_orders").drop("_silver_loaded_at").collect()) == first
+
+
+def test_refresh_sets_layer_property_comments_and_metrics_table(spark, sf0001):
+    wh = Warehouse.fresh(spark)
+    bronze = read_tables(spark, sf0001, BRONZE)
+    silver = refresh.refresh_silver(wh, bronze, "2026-01-01")
+    for name in refresh.SILVER_ORDER:
+        assert wh.table_properties(wh.work, name)["layer"] == "silver"
+        assert wh.table_comment(wh.work, name)
+    metrics = wh.table(wh.work, refresh.METRICS_TABLE)
+    assert metrics.count() == len(silver.metrics) == 35
+    gold = refresh.refresh_gold(wh)
+    for name in gold.tables:
+        assert wh.table_comment(wh.work, name)
+    assert gold.row_counts["gold_compliant_metadata"] + gold.row_counts["gold_non_compliant_metadata"] == silver.row_counts[
+        "silver_metadata"
+    ]
