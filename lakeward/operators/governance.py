@@ -86,6 +86,19 @@ def score_metadata(
 # --- gold ---------------------------------------------------------------------
 
 
+def keyword_filter(df: DataFrame, col: str, words: Sequence[str]) -> DataFrame:
+    """Rows whose ``col`` contains any of ``words``, case-insensitively (NULL never matches)."""
+    return df.where(contains_any(col, words))
+
+
+def first_match_label(
+    df: DataFrame, out: str, cases: Sequence[tuple[Column | str, str]], default: str
+) -> DataFrame:
+    """Add ``out``: the label of the first true condition (SQL strings allowed), else ``default``."""
+    conds = [(F.expr(c) if isinstance(c, str) else c, label) for c, label in cases]
+    return df.withColumn(out, first_match(conds, default))
+
+
 def is_pii(c: str | Column = "pii_flag") -> Column:
     """PII when the flag, as lower-cased text, equals ``true``."""
     return lower_equals(c, presets.PII_TRUE)
@@ -123,7 +136,7 @@ def gold_non_compliant_metadata(silver: DataFrame) -> DataFrame:
 
 
 def gold_sensitive_metadata(silver: DataFrame, words: Sequence[str] = presets.SENSITIVE_NAME_WORDS) -> DataFrame:
-    return silver.where(contains_any("column_name", words))
+    return keyword_filter(silver, "column_name", words)
 
 
 def gold_classified_metadata(silver: DataFrame) -> DataFrame:

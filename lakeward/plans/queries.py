@@ -22,7 +22,7 @@ BUSINESS_TABLES = tuple(f"bronze_{e}" for e in presets.ENTITIES)
 
 # Deliveries before this instant form the initial tables of the incremental
 # jobs (history update, silver upsert); later ones arrive as the new batch.
-MERGE_CUTOFF = "2025-01-01"
+MERGE_CUTOFF = "2025-01-01T00:00:00Z"
 ALL_BRONZE = BUSINESS_TABLES + ("bronze_metadata",)
 
 

@@ -100,6 +100,21 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType, multiline
     return typed(read_text_csv(spark, path, schema.fieldNames(), multiline), schema)
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True) -> DataFrame:
+    """A header CSV extract as a typed table, with ``schema`` or an inferred one.
+
+    Without a schema, one aggregate pass picks bigint, double, boolean or
+    string per column (see ``infer_column_types``); only that per-column
+    summary reaches the driver.  Dates stay text.
+    """
+    if schema is not None:
+        return read_csv_typed(spark, path, schema, multiline)
+    text = read_text_csv(spark, path, None, multiline)
+    kinds = {r.column_name: r.inferred_type for r in infer_column_types(text, "extract").collect()}
+    inferred = StructType.fromDDL(", ".join(f"`{c}` {kinds[c].upper()}" for c in text.columns))
+    return typed(text, inferred)
+
+
 def land_csv(
     wh: Warehouse,
     sources: Mapping[str, str],

@@ -128,6 +128,27 @@ class Warehouse:
             F.col("namespace").alias("namespace"), F.col("tableName").alias("table_name")
         )
 
+    def inventory(self, layer: str | None = None) -> DataFrame:
+        """The namespace's tables with their row counts, ``(table_name, row_count)``.
+
+        One count aggregate per table, combined with ``UNION ALL``; only the
+        table names (catalog metadata) pass through the driver.
+        """
+        ns_layer = layer or self.work
+        names = [r.table_name for r in self.list_tables(ns_layer).collect()]
+        if not names:
+            return self.spark.createDataFrame([], ROW_COUNTS_SCHEMA)
+        parts = [
+            self.table(ns_layer, n).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+                F.lit(n).alias("table_name"), "row_count"
+            )
+            for n in names
+        ]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def table_properties(self, layer: str, name: str) -> dict[str, str]:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(layer, name)}").collect()
         return {r["key"]: r["value"] for r in rows}

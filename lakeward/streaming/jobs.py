@@ -181,6 +181,13 @@ def stream_complete(stream: DataFrame, wh: Warehouse, table: str, checkpoint: st
 # --- catalog ---------------------------------------------------------------------------
 
 
+def utc_month_start(ts: Column) -> Column:
+    """The first instant of ``ts``'s calendar month in UTC, whatever the session time zone."""
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+    month_day = F.trunc(utc_day, "month")
+    return F.timestamp_seconds(F.unix_date(month_day).cast("long") * 86400)
+
+
 def monthly_compliance(stream: DataFrame) -> DataFrame:
     """Extract rows and compliant rows per calendar month of ``extracted_at`` (UTC).
 
@@ -188,7 +195,7 @@ def monthly_compliance(stream: DataFrame) -> DataFrame:
     one row per month.
     """
     scored = score_metadata(stream, stamp=False)
-    month = F.date_trunc("month", F.col("extracted_at")).alias("month_start")
+    month = utc_month_start(F.col("extracted_at")).alias("month_start")
     return (
         scored.groupBy(month)
         .agg(F.count(F.lit(1)).cast("bigint").alias("extract_rows"), F.sum("is_compliant").cast("bigint").alias("compliant_rows"))

@@ -73,3 +73,12 @@ def test_type_inference(spark):
     )
     got = {r.column_name: r.inferred_type for r in infer_column_types(read_text_csv(spark, _write(text)), "t").collect()}
     assert got == {"a": "bigint", "b": "double", "c": "boolean", "d": "string", "e": "string", "f": "double", "g": "string"}
+
+
+def test_read_without_schema_infers_and_casts(spark):
+    from lakeward.sources.csv import read_csv
+
+    text = "id,amount,flag,day,note\n1,1.5,true,2024-01-01,x\n2,NA,false,2024-01-02,\n"
+    df = read_csv(spark, _write(text))
+    assert dict(df.dtypes) == {"id": "bigint", "amount": "double", "flag": "boolean", "day": "string", "note": "string"}
+    assert sorted(r.amount for r in df.collect() if r.amount is not None) == [1.5]

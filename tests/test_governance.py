@@ -90,3 +90,10 @@ def test_gold_partitions_silver(spark, sf001):
     sens = g.gold_sensitive_metadata(scored).select("source_file", "source_line")
     cls = g.gold_classified_metadata(scored).where(F.col("data_classification") == "Sensitive").select("source_file", "source_line")
     assert sens.subtract(cls).count() == 0
+
+
+def test_keyword_filter_and_first_match_label(spark):
+    df = spark.createDataFrame([("Email_Address",), (None,), ("city",)], "column_name string")
+    assert [r.column_name for r in g.keyword_filter(df, "column_name", ["EMAIL"]).collect()] == ["Email_Address"]
+    labelled = g.first_match_label(df, "kind", [("column_name IS NULL", "missing"), (F.col("column_name") == "city", "place")], "other")
+    assert [r.kind for r in labelled.collect()] == ["other", "missing", "place"]

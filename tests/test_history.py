@@ -41,7 +41,7 @@ def test_versions_merge_and_close(spark):
 
 def test_incremental_update_equals_rebuild(spark, sf001):
     customers = spark.read.parquet(f"{sf001}/bronze_customers.parquet")
-    cut = F.lit("2025-01-01").cast("timestamp")
+    cut = F.lit("2025-01-01T00:00:00Z").cast("timestamp")
     before = customers.where(F.col("_ingest_ts") < cut)
     later = customers.where(F.col("_ingest_ts") >= cut)
     updated = update_customer_history(customer_history(before), customers, later)
@@ -51,7 +51,7 @@ def test_incremental_update_equals_rebuild(spark, sf001):
 def test_merge_equals_full_silver_and_is_idempotent(spark, sf001):
     customers = spark.read.parquet(f"{sf001}/bronze_customers.parquet")
     spec = presets.customers_spec("2026-01-01")
-    cut = F.lit("2025-01-01").cast("timestamp")
+    cut = F.lit("2025-01-01T00:00:00Z").cast("timestamp")
     wh = Warehouse.fresh(spark)
     stored = wh.publish(cleanse(customers.where(F.col("_ingest_ts") < cut), spec).silver, "silver_customers")
     batch = customers.where(F.col("_ingest_ts") >= cut)

@@ -89,3 +89,10 @@ def test_refresh_sets_layer_property_comments_and_metrics_table(spark, sf0001):
     assert gold.row_counts["gold_compliant_metadata"] + gold.row_counts["gold_non_compliant_metadata"] == silver.row_counts[
         "silver_metadata"
     ]
+
+
+def test_inventory_lists_tables_with_counts(spark):
+    wh = Warehouse.fresh(spark)
+    wh.publish(spark.range(4), "a")
+    wh.publish(spark.range(2), "b")
+    assert {r.table_name: r.row_count for r in wh.inventory().collect()} == {"a": 4, "b": 2}
