@@ -108,7 +108,12 @@ def _tagged_counts(
     every table once and a single grouped aggregate produces the counts.
     """
     (lname, lcond), (rname, rcond) = left, right
-    parts = []
+    spark = pairs[0][1].sparkSession
+    # One zero row per tag (bounded by the number of tags) keeps every tag in
+    # the result even when both of its tables are empty.
+    parts = [
+        spark.createDataFrame([(t, 0, 0) for t, _, _ in pairs], f"{key_name} string, {lname} int, {rname} int")
+    ]
     for tag, a, b in pairs:
         parts.append(a.select(F.lit(tag).alias(key_name), lcond.cast("int").alias(lname), F.lit(0).alias(rname)))
         parts.append(b.select(F.lit(tag).alias(key_name), F.lit(0).alias(lname), rcond.cast("int").alias(rname)))

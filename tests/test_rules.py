@@ -85,3 +85,14 @@ def test_rule_metrics_counts_null_as_failed(spark):
     rules = [Rule("q_positive", F.col("q") > 0), Rule("q_present", F.col("q").isNotNull(), "drop")]
     got = {r["rule_name"]: (r["action"], r["passed"], r["failed"]) for r in rule_metrics(df, rules).collect()}
     assert got == {"q_positive": ("warn", 1, 2), "q_present": ("drop", 2, 1)}
+
+
+def test_layer_counts_keep_empty_entities(spark):
+    from lakeward.operators.audits import audit_layer_counts, audit_quarantine
+
+    empty = spark.createDataFrame([], "_dq_passed int")
+    some = spark.createDataFrame([(1,), (0,)], "_dq_passed int")
+    got = {r.entity: (r.bronze_rows, r.silver_rows) for r in audit_layer_counts([("a", empty, empty), ("b", some, some)]).collect()}
+    assert got == {"a": (0, 0), "b": (2, 2)}
+    q = {r.entity: (r.silver_failed, r.quarantine_rows, r.verdict) for r in audit_quarantine([("a", empty, empty), ("b", some, some.where("_dq_passed = 0"))]).collect()}
+    assert q == {"a": (0, 0, "OK"), "b": (1, 1, "OK")}
