@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.dates import day_or_null
 from lakeward.operators.cleanse import DELIVERY_ORDER, EntitySpec, stamp_loaded_at, trim_strings
 from lakeward.operators.rules import dq_verdict, drop_invalid
-from lakeward.operators.sequence import with_neighbour
+from lakeward.operators.sequence import hot_keys, with_neighbour
 
 HISTORY_ATTRIBUTES = ("first_name", "email", "country", "status")
 
@@ -43,12 +43,16 @@ def customer_history(
         .where(F.col("__rn") == 1)
         .select(key, F.col("__day").alias("valid_from"), *attributes)
     )
-    prev = with_neighbour(daily, key, ["valid_from"], list(attributes), prefix="__prev_")
+    # Hot keys are found once, on the key column of the dated rows (a superset
+    # of the daily versions), and shared by both neighbour passes.
+    n = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys(rows.select(key), key, 1.0 / n)
+    prev = with_neighbour(daily, key, ["valid_from"], list(attributes), prefix="__prev_", hot=hot)
     same: Column = F.col("__prev_exists")
     for a in attributes:
         same = same & F.col(a).eqNullSafe(F.col(f"__prev_{a}"))
     kept = prev.where(~same).select(key, "valid_from", *attributes)
-    nxt = with_neighbour(kept, key, ["valid_from"], ["valid_from"], prefix="__next_", descending=True)
+    nxt = with_neighbour(kept, key, ["valid_from"], ["valid_from"], prefix="__next_", descending=True, hot=hot)
     return nxt.select(
         key,
         *attributes,

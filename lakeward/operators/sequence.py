@@ -90,6 +90,7 @@ def with_neighbour(
     prefix: str = "prev_",
     descending: bool = False,
     partitions: int | None = None,
+    hot: tuple[list, bool] | None = None,
 ) -> DataFrame:
     """Add ``<prefix><c>`` for ``c`` in ``carry`` from the neighbouring row of the same key.
 
@@ -99,13 +100,15 @@ def with_neighbour(
     carried columns are NULL.
 
     Keys holding more than ``1 / partitions`` of the rows take the
-    range-partitioned path; all other keys use a per-key window.
+    range-partitioned path; all other keys use a per-key window.  ``hot``
+    may pass keys found earlier by ``hot_keys`` (for instance on a cheaper
+    superset of the rows); listing a key that is not hot is harmless.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = _order_cols([key, *order], descending)
     within_key = _order_cols(list(order), descending)
-    hot, hot_null = hot_keys(df, key, 1.0 / n)
+    hot, hot_null = hot if hot is not None else hot_keys(df, key, 1.0 / n)
     if not hot and not hot_null:
         return _window_neighbour(df, key, within_key, carry, prefix)
     is_hot = F.col(key).isin(hot) if hot else F.lit(False)
