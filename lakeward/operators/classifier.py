@@ -10,6 +10,7 @@ Training and scoring are distributed Spark ML stages; nothing is collected.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.config import checkpoint_root
 from lakeward.functions.columns import trim_spaces
 from lakeward.operators.catalog import latest_snapshot
 
@@ -62,8 +64,16 @@ class PiiClassifier:
         return scored.withColumn("pii_score", p.cast("double")).withColumn("predicted_pii", F.col("pii_score") >= 0.5)
 
 
-def train_pii_classifier(catalog: DataFrame, held_out: Column | None = None) -> PiiClassifier:
-    """Fit on every labelled extract of the columns not held out."""
+def train_pii_classifier(
+    catalog: DataFrame, held_out: Column | None = None, model_dir: str | None = None
+) -> PiiClassifier:
+    """Fit on every labelled extract of the columns not held out.
+
+    The fitted pipeline is saved to ``model_dir`` (default: a new folder under
+    the session's checkpoint folder) and scoring uses the reloaded copy: a
+    saved model can be reused by later runs, and it carries no training
+    summary, whose reference to the session cannot be shipped to tasks.
+    """
     held = held_out if held_out is not None else is_held_out()
     train = with_features(catalog).where(F.col("label").isNotNull() & ~held)
     pipeline = Pipeline(
@@ -72,7 +82,10 @@ def train_pii_classifier(catalog: DataFrame, held_out: Column | None = None) ->
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
         ]
     )
-    return PiiClassifier(pipeline.fit(train))
+    fitted = pipeline.fit(train)
+    path = model_dir or f"{checkpoint_root(catalog.sparkSession)}/lakeward/models/pii-{uuid.uuid4().hex}"
+    fitted.write().save(path)
+    return PiiClassifier(PipelineModel.load(path))
 
 
 def pii_column_scores(catalog: DataFrame) -> DataFrame:
