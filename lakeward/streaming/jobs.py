@@ -1,10 +1,12 @@
 """Streaming jobs over landed deliveries.
 
-Upserts use ``foreachBatch``: each micro-batch is folded into a per-key
-*latest row* state table (top-1 per key over the stored state and the batch),
-and the derived tables are republished from it.  Folding is idempotent, so a
-micro-batch replayed after a failure gives the same tables.  Aggregating jobs
-keep their running state in Spark's state store under the checkpoint.
+Upserts keep the winning row of every key in Spark's state store: a
+streaming ``max_by`` aggregate over a rank struct, in update mode, so each
+micro-batch emits only the keys whose state it touched.  A ``foreachBatch``
+handler then replaces those keys in the published tables.  Applying the same
+winners twice changes nothing, so a micro-batch replayed after a failure
+gives the same tables.  Aggregating jobs keep their running counts in the
+state store too; everything lives under the query's checkpoint.
 """
 
 from __future__ import annotations
@@ -79,50 +81,74 @@ def land_stream(
 # --- latest row per key -------------------------------------------------------------
 
 
-def delivery_rank(day_col: str | None) -> list[Column]:
-    """Latest valid day first (NULL/invalid last), then the row delivered last."""
-    day = [day_or_null(day_col).desc_nulls_last()] if day_col else []
-    return day + [F.col(c).desc_nulls_last() for c in DELIVERY_ORDER]
+def delivery_rank(day_col: str | None) -> Column:
+    """Rank struct: a valid day beats none, later days win, then the row delivered last."""
+    parts: list[Column] = []
+    if day_col:
+        day = day_or_null(day_col)
+        parts += [day.isNotNull(), day]
+    return F.struct(*parts, *[F.col(c) for c in DELIVERY_ORDER])
 
 
-def fold_latest(state: DataFrame | None, batch: DataFrame, key: str, rank: Sequence[Column]) -> DataFrame:
-    """Top-1 per key over the stored state and a batch (idempotent)."""
-    both = batch if state is None else state.unionByName(batch.select(*state.columns))
-    w = Window.partitionBy(key).orderBy(*rank)
-    return both.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+def latest_rows(stream: DataFrame, key: str, rank: Column) -> DataFrame:
+    """The winning row of every key so far, as a streaming aggregate.
+
+    ``max_by`` keeps one row per key in the state store; in update mode a
+    micro-batch emits only the keys it touched.  A late row that loses to the
+    stored winner leaves the result unchanged.
+    """
+    cols = stream.columns
+    return (
+        stream.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("__w"))
+        .select(*[F.col(f"__w.{c}").alias(c) for c in cols])
+    )
+
+
+def replace_keys(stored: DataFrame | None, rows: DataFrame, key: str) -> DataFrame:
+    """``stored`` with the keys of ``rows`` replaced by ``rows``."""
+    if stored is None:
+        return rows
+    kept = stored.join(rows.select(key), key, "left_anti")
+    return kept.unionByName(rows.select(*stored.columns))
 
 
 class LatestUpsert:
-    """``foreachBatch`` handler keeping the latest cleansed row of every key.
+    """``foreachBatch`` handler applying changed winners to silver (and quarantine).
 
-    The state table ``<state_name>`` holds each key's winning row whatever
-    the drop rules say, so a later, older delivery can never resurrect a key
-    whose winner fails them.  After each batch the silver table (winners
-    passing the drop rules) and, if asked, the quarantine are republished.
-    Rows keep their load stamp until their key's winner changes.
+    The winners come from ``latest_rows`` and are cleansed here (verdict,
+    load stamp).  A winner whose delivery equals the stored row is not
+    rewritten, so rows keep their load stamp until their key's winner
+    changes.  A winner failing a drop rule removes its key from silver, even
+    when an earlier version was present.
     """
 
-    def __init__(
-        self,
-        wh: Warehouse,
-        spec: EntitySpec,
-        state_name: str,
-        silver_name: str,
-        quarantine_name: str | None = None,
-    ):
+    def __init__(self, wh: Warehouse, spec: EntitySpec, silver_name: str, quarantine_name: str | None = None):
         self.wh, self.spec = wh, spec
-        self.state_name, self.silver_name, self.quarantine_name = state_name, silver_name, quarantine_name
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spec = self.spec
-        rows = trim_strings(batch).where(F.col(spec.key).isNotNull())
-        rows = stamp_loaded_at(dq_verdict(rows, spec.warn))
-        state = self.wh.table(self.wh.work, self.state_name) if self.wh.exists(self.wh.work, self.state_name) else None
-        rank = delivery_rank(spec.order_col) + [F.col("_silver_loaded_at").asc()]
-        latest = self.wh.publish(fold_latest(state, rows, spec.key, rank), self.state_name)
-        silver = self.wh.publish(drop_invalid(latest, spec.drop), self.silver_name, comment=spec.comment, properties={"layer": "silver"})
+        self.silver_name, self.quarantine_name = silver_name, quarantine_name
+
+    def __call__(self, winners: DataFrame, batch_id: int) -> None:
+        spec, wh = self.spec, self.wh
+        fresh = stamp_loaded_at(dq_verdict(winners, spec.warn))
+        stored = wh.table(wh.work, self.silver_name) if wh.exists(wh.work, self.silver_name) else None
+        if stored is not None:
+            same = F.lit(True)
+            for c in DELIVERY_ORDER:
+                same = same & F.col(c).eqNullSafe(F.col(f"__old_{c}"))
+            old = stored.select(spec.key, *[F.col(c).alias(f"__old_{c}") for c in DELIVERY_ORDER])
+            fresh = fresh.join(old, spec.key, "left").where(~F.coalesce(same, F.lit(False))).select(*fresh.columns)
+        passing = drop_invalid(fresh, spec.drop)
+        if stored is None:
+            silver = passing
+        else:
+            # Every changed key leaves; those whose new winner passes come back.
+            silver = stored.join(fresh.select(spec.key), spec.key, "left_anti").unionByName(
+                passing.select(*stored.columns)
+            )
+        silver = wh.publish(silver, self.silver_name, comment=spec.comment, properties={"layer": "silver"})
         if self.quarantine_name:
-            self.wh.publish(quarantine(silver), self.quarantine_name, properties={"layer": "silver"})
+            wh.publish(quarantine(silver), self.quarantine_name, properties={"layer": "silver"})
 
 
 def stream_upsert(
@@ -131,7 +157,8 @@ def stream_upsert(
     checkpoint: str,
 ) -> StreamingQuery:
     return (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.outputMode("update")
+        .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -204,16 +231,20 @@ def monthly_compliance(stream: DataFrame) -> DataFrame:
 
 
 class CatalogCompliance:
-    """``foreachBatch`` handler: fold extracts into the current catalog, republish compliance."""
+    """``foreachBatch`` handler: apply changed current extracts, republish compliance.
+
+    The winners (the newest extract per column) come from ``latest_rows``;
+    the stored current catalog has those columns replaced, and compliance per
+    table is recomputed from it.
+    """
 
     def __init__(self, wh: Warehouse, state_name: str = "catalog_current", table: str = "catalog_compliance_by_table"):
         self.wh, self.state_name, self.table = wh, state_name, table
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, winners: DataFrame, batch_id: int) -> None:
         wh = self.wh
-        state = wh.table(wh.work, self.state_name) if wh.exists(wh.work, self.state_name) else None
-        rank = [F.col(c).desc_nulls_last() for c in catalog_ops.EXTRACT_ORDER]
-        current = wh.publish(fold_latest(state, batch, "column_id", rank), self.state_name)
+        stored = wh.table(wh.work, self.state_name) if wh.exists(wh.work, self.state_name) else None
+        current = wh.publish(replace_keys(stored, winners, "column_id"), self.state_name)
         wh.publish(catalog_ops.compliance_by_table(catalog_ops.score_current(current)), self.table)
 
 
@@ -237,15 +268,10 @@ def stream_silver(
     spec: EntitySpec,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    stream = parquet_stream(wh.spark, source_dir, bronze_schema(spec.bronze_name), files_per_batch)
-    handler = LatestUpsert(
-        wh,
-        spec,
-        f"{spec.entity}_latest",
-        spec.silver_name,
-        spec.quarantine_name if spec.quarantine else None,
-    )
-    return stream_upsert(stream, handler, _checkpoint(wh, f"{spec.silver_name}_upsert"))
+    stream = trim_strings(parquet_stream(wh.spark, source_dir, bronze_schema(spec.bronze_name), files_per_batch))
+    winners = latest_rows(stream, spec.key, delivery_rank(spec.order_col))
+    handler = LatestUpsert(wh, spec, spec.silver_name, spec.quarantine_name if spec.quarantine else None)
+    return stream_upsert(winners, handler, _checkpoint(wh, f"{spec.silver_name}_upsert"))
 
 
 def stream_silver_orders(wh: Warehouse, source_dir: str, as_of=None, files_per_batch: int | None = None) -> DataFrame:
@@ -272,8 +298,9 @@ def stream_rule_metrics(wh: Warehouse, source_dir: str, as_of=None, files_per_ba
 def stream_catalog_compliance(wh: Warehouse, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Per-table compliance of the current catalog, kept up to date from extracts."""
     stream = parquet_stream(wh.spark, source_dir, bronze_schema("bronze_metadata"), files_per_batch)
+    rank = F.struct(*[F.col(c) for c in catalog_ops.EXTRACT_ORDER])
     handler = CatalogCompliance(wh)
-    run_until_idle(stream_upsert(stream, handler, _checkpoint(wh, "catalog_compliance")))
+    run_until_idle(stream_upsert(latest_rows(stream, "column_id", rank), handler, _checkpoint(wh, "catalog_compliance")))
     return wh.table(wh.work, handler.table)
 
 
