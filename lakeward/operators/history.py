@@ -80,9 +80,15 @@ def update_customer_history(
     return kept.unionByName(rebuilt)
 
 
-def _rank(day_col: str) -> list[Column]:
-    """Version order: latest valid day first (NULL/invalid last), then delivered last."""
-    return [day_or_null(day_col).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in DELIVERY_ORDER]
+def rank_struct(day_col: str | None) -> Column:
+    """Version rank as one comparable struct: a valid day beats none, later
+    days win, then the row delivered last (``_ingest_ts``, ``_src_file``,
+    ``_src_line``)."""
+    parts: list[Column] = []
+    if day_col:
+        day = day_or_null(day_col)
+        parts += [day.isNotNull(), day]
+    return F.struct(*parts, *[F.col(c) for c in DELIVERY_ORDER])
 
 
 def merge_latest(
@@ -94,18 +100,26 @@ def merge_latest(
     """Upsert ``batch`` (bronze rows) into ``existing`` (a silver table) by key.
 
     A key's row is replaced when the batch holds a row with a later valid day,
-    or the same rank delivered later; new keys are inserted; rows failing the
-    drop rules never enter (the drop rules judge each key's winning row, as in
-    ``cleanse``).  Equal rows keep the stored one, so repeating a
-    merge changes nothing.  Replaced and inserted rows get a new load stamp.
+    or the same rank delivered later; new keys are inserted.  Equal rows keep
+    the stored one, so repeating a merge changes nothing.  Replaced and
+    inserted rows get a new load stamp.
+
+    Only the batch is ranked: its best row per key (a per-key top-1) is
+    compared with the stored row's rank, and the stored table is rewritten as
+    an anti-join on the winning keys plus the winners, with no sort of the
+    stored rows.  Drop rules judge each winner; the result is exact when they
+    test only the key (as for customers), because the stored table keeps no
+    rows that failed them.
     """
     key = spec.key
-    incoming = trim_strings(batch)
-    incoming = dq_verdict(incoming, spec.warn)
-    incoming = stamp_loaded_at(incoming, loaded_at)
-    incoming = incoming.withColumn("__stored", F.lit(0))
-    stored = existing.withColumn("__stored", F.lit(1))
-    both = stored.unionByName(incoming.select(*stored.columns))
-    w = Window.partitionBy(key).orderBy(*_rank(spec.order_col), F.col("__stored").desc())
-    winners = both.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", "__stored")
-    return drop_invalid(winners, spec.drop)
+    rank = rank_struct(spec.order_col)
+    incoming = trim_strings(batch).withColumn("__rank", rank)
+    w = Window.partitionBy(key).orderBy(F.col("__rank").desc())
+    best = incoming.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    stored_rank = existing.select(key, rank.alias("__old_rank"))
+    wins = best.join(stored_rank, key, "left").where(
+        F.col("__old_rank").isNull() | (F.col("__rank") > F.col("__old_rank"))
+    )
+    winners = stamp_loaded_at(dq_verdict(wins.drop("__rank", "__old_rank"), spec.warn), loaded_at)
+    kept = existing.join(winners.select(key), key, "left_anti")
+    return kept.unionByName(drop_invalid(winners, spec.drop).select(*existing.columns))

@@ -60,3 +60,19 @@ def test_merge_equals_full_silver_and_is_idempotent(spark, sf001):
     assert rows_of(merged, drop=["_silver_loaded_at"]) == rows_of(full, drop=["_silver_loaded_at"])
     again = merge_latest(merged, batch, spec)
     assert rows_of(again) == rows_of(merged)
+
+
+def test_merge_rules_on_hand_made_rows(spark):
+    spec = presets.customers_spec("2026-01-01")
+    stored_rows = [_c(1, "2024-01-05", "active", 1), _c(2, "2024-01-05", "active", 1), _c(3, "junk", "active", 1)]
+    wh = Warehouse.fresh(spark)
+    stored = wh.publish(cleanse(spark.createDataFrame(stored_rows, COLS), spec).silver, "silver_customers")
+    batch = [
+        _c(1, "2024-01-04", "closed", 9),  # older day: ignored
+        _c(2, "2024-01-05", "inactive", 9),  # same day, delivered later: replaces
+        _c(3, "2024-01-01", "suspended", 9),  # a valid day beats an invalid one
+        _c(4, "2024-01-01", "active", 9),  # new key: inserted
+        _c(None, "2024-01-01", "active", 9),  # NULL key: never enters
+    ]
+    merged = {r.customer_id: r.status for r in merge_latest(stored, spark.createDataFrame(batch, COLS), spec).collect()}
+    assert merged == {1: "active", 2: "inactive", 3: "suspended", 4: "active"}
