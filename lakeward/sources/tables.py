@@ -98,12 +98,22 @@ class Warehouse:
         comment: str | None = None,
         properties: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Replace table ``name`` with the rows of ``df``; return the stored table."""
+        """Replace table ``name`` with the rows of ``df``; return the stored table.
+
+        The rows go to a new version folder; the catalog entry, an external
+        table, is then pointed at it.  Dropping the old entry deletes no
+        files.  A managed table of the same name is never replaced.
+        """
         layer = layer or self.work
         ns = self.ensure(layer)
         path = f"{self.root}/{layer}/{name}/v={new_version()}"
         df.write.mode("errorifexists").parquet(path)
         fqn = f"`{ns}`.`{name}`"
+        if self.spark.catalog.tableExists(f"{ns}.{name}"):
+            kind = self.spark.catalog.getTable(f"{ns}.{name}").tableType
+            if kind != "EXTERNAL":
+                # Dropping a managed table would delete files this job did not write.
+                raise ValueError(f"{ns}.{name} is a {kind.lower()} table; refusing to replace it")
         self.spark.sql(f"DROP TABLE IF EXISTS {fqn}")
         ddl = f"CREATE TABLE {fqn} USING parquet LOCATION {_quote(path)}"
         if comment:

@@ -96,3 +96,12 @@ def test_inventory_lists_tables_with_counts(spark):
     wh.publish(spark.range(4), "a")
     wh.publish(spark.range(2), "b")
     assert {r.table_name: r.row_count for r in wh.inventory().collect()} == {"a": 4, "b": 2}
+
+
+def test_publish_refuses_to_replace_a_managed_table(spark):
+    wh = Warehouse.fresh(spark)
+    ns = wh.ensure(wh.work)
+    spark.range(2).write.saveAsTable(f"`{ns}`.`managed`")
+    with pytest.raises(ValueError, match="refusing"):
+        wh.publish(spark.range(3), "managed")
+    assert spark.table(f"`{ns}`.`managed`").count() == 2
