@@ -78,8 +78,7 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document, and digests of its token ids and of the text they decode to."""
     tokenizer = tokens.TextTokenizer(spark, vocabulary_path())
-    encoded = _table(spark, folder, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", "ids", tokenizer.decode(F.col("ids")).alias("decoded")).select(
+    return tokenizer.round_trip(_table(spark, folder, "documents")).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

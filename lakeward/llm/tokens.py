@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import SparkFiles
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
@@ -25,19 +27,26 @@ from tokenizers.models import BPE
 # What the vocabulary file's split pattern takes as white space (Unicode White_Space).
 SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = re.compile(f"[^{SPACE}]+")
-REMEMBERED = 400_000
+REMEMBERED = 150_000  # words, and as many parts of words
 RUN = 1 << 18
+ROWS = 256
+
+
+def token_names(spec: dict) -> list[str]:
+    """The name of every id; ids without a token have an empty one."""
+    names = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return [names.get(i, "") for i in range(max(names) + 1)]
 
 
 class PieceEncoder(dict):
-    """Ids of every word seen, as little-endian unsigned 32-bit integers."""
+    """Ids of the words seen, packed as little-endian unsigned 32-bit integers."""
 
     def __init__(self, definition: str):
         super().__init__()
         spec = json.loads(definition)
-        model = spec["model"]
-        if model["type"] != "BPE" or not model.get("end_of_word_suffix") or spec.get("decoder"):
-            raise ValueError("needs a byte-pair vocabulary with a word-end mark and no decoder")
+        model, split = spec["model"], spec["pre_tokenizer"]["pretokenizers"]
+        if model["type"] != "BPE" or not model.get("end_of_word_suffix") or [s["type"] for s in split] != ["Split", "ByteLevel"]:
+            raise ValueError("needs a byte-pair vocabulary with a word-end mark and a split pattern")
         whole = Tokenizer.from_str(definition)
         self.normalize = whole.normalizer.normalize_str
         self.split = whole.pre_tokenizer.pre_tokenize_str
@@ -47,37 +56,42 @@ class PieceEncoder(dict):
         self.inner = BPE(vocab=model["vocab"], merges=merges)
         bare = [t.removesuffix(end) for t in model["vocab"]]
         self.joined = {t[i : i + 2] for t in bare for i in range(len(t) - 1)}
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        if any(re.search(f"[{SPACE}]", t) for t in special):
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        if any(re.search(f"[{SPACE}]", t) for t in self.special):
             raise ValueError("a special token with white space inside cannot be found word by word")
-        self.special = special
-        self.specials = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        names = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in special.items()}
-        self.names = [names.get(i, "") for i in range(max(names) + 1)]
-
-    def _fragments(self, word: str) -> Iterator[str]:
-        start = 0
-        for i in range(1, len(word)):
-            if word[i - 1 : i + 1] not in self.joined:
-                yield word[start:i]
-                start = i
-        yield word[start:]
+        self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        # Western European words need only lower-casing, the split pattern and a table of characters.
+        self.parts = regex.compile(split[0]["pattern"]["Regex"]).findall
+        self.western = {c: self.split(chr(c))[0][0] for c in range(33, 256) if chr(c).isprintable()}
+        self.tokens: dict[str, bytes] = {}
+
+    def _fragments(self, token: str) -> list[str]:
+        cuts = [i for i in range(1, len(token)) if token[i - 1 : i + 1] not in self.joined]
+        return [token[i:j] for i, j in zip([0, *cuts], [*cuts, len(token)], strict=True)] if cuts else [token]
+
+    def _token(self, token: str) -> bytes:
+        """The ids of one part of a word, cut where no merge can cross."""
+        packed = self.tokens.get(token)
+        if packed is None:
+            *inner, last = self._fragments(token)
+            ids = [t.id for piece in inner for t in self.inner.tokenize(piece)]
+            packed = array("I", ids + [t.id for t in self.last.tokenize(last)]).tobytes()
+            if len(token) <= 64 and len(self.tokens) < REMEMBERED:
+                self.tokens[token] = packed
+        return packed
 
     def __missing__(self, word: str) -> bytes:
-        ids: list[int] = []
-        for part in self.specials.split(word) if self.specials and "<" in word else [word]:
+        packed = b""
+        for part in self.specials.split(word) if self.specials and "<" in word else (word,):
             if part in self.special:
-                ids.append(self.special[part])
-                continue
-            for token, _ in self.split(self.normalize(part)) if part else ():
-                *inner, last = self._fragments(token)
-                for piece in inner:
-                    ids += [t.id for t in self.inner.tokenize(piece)]
-                ids += [t.id for t in self.last.tokenize(last)]
-        packed = np.array(ids, "<u4").tobytes()
-        if len(word) <= 64:
-            if len(self) >= REMEMBERED:
-                self.clear()
+                packed += array("I", [self.special[part]]).tobytes()
+            elif part and max(part) <= "\xff" and part.isprintable():
+                parts = self.parts(part.lower())
+                packed += b"".join([self._token(p if p.isascii() else p.translate(self.western)) for p in parts])
+            elif part:
+                packed += b"".join([self._token(p) for p, _ in self.split(self.normalize(part))])
+        # Frequent words turn up early, so what comes first is what is worth keeping.
+        if len(word) <= 64 and len(self) < REMEMBERED:
             self[word] = packed
         return packed
 
@@ -87,10 +101,10 @@ class PieceEncoder(dict):
             return b"".join(map(self.__getitem__, _WORDS.findall(text)))
         return b"".join(self[m[0]] for m in _WORDS.finditer(text))
 
-    def decode(self, ids: bytes | None) -> str:
-        """Token names with a space between, as the vocabulary defines no decoder."""
-        names = self.names
-        return " ".join([names[i] for i in np.frombuffer(ids or b"", "<u4").tolist()])
+
+def decode_ids(ids: bytes | None, names: list[str]) -> str:
+    """Token names with a space between: the text of a vocabulary that defines no decoder."""
+    return " ".join([names[i] for i in np.frombuffer(ids or b"", "<u4").tolist()])
 
 
 @lru_cache(maxsize=2)
@@ -99,6 +113,15 @@ def _encoder(name: str) -> PieceEncoder:
         return PieceEncoder(f.read())
 
 
+@lru_cache(maxsize=2)
+def _names(name: str) -> list[str]:
+    with open(SparkFiles.get(name), encoding="utf-8") as f:
+        spec = json.load(f)
+    if spec.get("decoder"):
+        raise ValueError("needs a vocabulary without a decoder")
+    return token_names(spec)
+
+
 class TextTokenizer:
     """Column functions over one vocabulary file, which Spark sends to the executors."""
 
@@ -124,6 +147,23 @@ class TextTokenizer:
         @F.pandas_udf("string")
         def decode(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for batch in packed:
-                yield batch.map(_encoder(name).decode)
+                names = _names(name)
+                yield batch.map(lambda ids: decode_ids(ids, names))
 
         return decode(ids)
+
+    def round_trip(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+        """``(key, ids, decoded)``: packed token ids and the text they decode to, a few rows at a time."""
+        name = self.name
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            encoder, names = _encoder(name), _names(name)
+            for batch in batches:
+                for at in range(0, len(batch), ROWS):
+                    rows = batch.iloc[at : at + ROWS]
+                    ids = [encoder.encode(t) for t in rows["text"]]
+                    yield pd.DataFrame({"key": rows["key"], "ids": ids, "decoded": [decode_ids(i, names) for i in ids]})
+
+        kind = docs.schema[key].dataType.simpleString()
+        rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+        return rows.mapInPandas(run, f"key {kind}, ids binary, decoded string").withColumnRenamed("key", key)
