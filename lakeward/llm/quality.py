@@ -86,7 +86,9 @@ def kneser_ney(pairs: DataFrame) -> np.ndarray:
     discount = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
     contexts = pairs.groupBy("before").agg(F.sum("n").alias("total"), F.sum(discount).alias("freed"))
     endings = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("contexts"))
-    kept = pairs.join(contexts, "before").select("before", "word", ((F.col("n") - discount) / F.col("total")).alias("p"))
+    kept = pairs.join(contexts, "before").select(
+        (F.col("before") * CLASSES + F.col("word")).cast("int").alias("code"), ((F.col("n") - discount) / F.col("total")).cast("float").alias("p")
+    )
 
     lower = np.ones(CLASSES)  # one imagined context per class keeps every word possible
     for r in endings.collect():
@@ -95,10 +97,10 @@ def kneser_ney(pairs: DataFrame) -> np.ndarray:
     freed = np.ones(CLASSES)
     for r in contexts.collect():
         freed[r.before] = r.freed / r.total
-    prob = np.outer(freed, lower)
-    seen = kept.toPandas()
-    prob[seen["before"], seen["word"]] += seen["p"].astype(float)
-    return -np.log(np.maximum(prob, 1e-12)).astype(np.float32).ravel()
+    prob = np.outer(freed, lower).ravel()
+    seen = kept.toArrow()
+    prob[seen["code"].to_numpy()] += seen["p"].to_numpy()
+    return -np.log(np.maximum(prob, 1e-12)).astype(np.float32)
 
 
 def _surprise(classes: np.ndarray, table: np.ndarray) -> tuple:
