@@ -3,10 +3,11 @@
 A document is the set of its runs of ``size`` words.  Two documents link when
 their sets' intersection is at least ``percent`` hundredths of their union.
 
-1. Sets are ordered with rare shingles first.  Sets that link share one of
-   their first few shingles (the prefix), so each task lists its documents
-   under these.  Within a list, documents stand in order of set size, and where
-   the next one is too large to link, the list is cut.
+1. The space of shingle hashes is divided into one part more than linked sets
+   can have differences, and another one to spare.  So linked sets agree in at
+   least two parts.  Each task lists its documents under what their parts hold.
+   Within a list, documents stand in order of set size, and where the next one
+   is too large to link, the list is cut.
 2. Documents that meet in a list form candidate groups.  Most documents meet
    nobody and drop out here.
 3. Inside a group, an index of shingles, again ordered by set size, gives the
@@ -22,7 +23,8 @@ return one edge per linked document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,69 +40,101 @@ from lakeward.operators.components import connected_components
 SIZE = 5
 PERCENT = 80
 BLOCK = 1000
-_SLOTS = 1 << 16  # shingle counts are kept per hash slot: a table of fixed size
-_SLOT = np.uint64(48)
-
-
-def _common_first(n: np.ndarray | int, percent: int):
-    """How many of a set's ``n`` shingles the prefix has to hold."""
-    return n - -(-n * percent // 100) + 1
+_SLOTS = 1 << 23  # a filter of one megabyte, whatever the corpus
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _measure(size: int):
-    """Per document its set size and digest; per slot and task the number of shingles."""
+    """Per document its set size and digest."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        slots = np.zeros(_SLOTS, np.int64)
         for batch in batches:
-            rows = []
-            for t in batch["text"]:
-                s = shingle_set(word_hashes(t), size)
-                np.add.at(slots, (s >> _SLOT).astype(np.int64), 1)
-                rows.append((len(s), xxh3_128_digest(s.tobytes()) if len(s) else None))
-            out = pd.DataFrame(rows, columns=["n", "digest"])
-            yield out.assign(id=batch["id"].to_numpy(), slot=-1).astype({"id": "Int64"})
-        used = np.flatnonzero(slots)
-        yield pd.DataFrame({"n": slots[used], "digest": None, "id": pd.array([None] * len(used), "Int64"), "slot": used})
+            sets = [shingle_set(word_hashes(t), size) for t in batch["text"]]
+            digests = [xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
+            yield pd.DataFrame({"id": batch["id"], "n": [len(s) for s in sets], "digest": digests})
 
     return run
 
 
-def _prefixes(size: int, percent: int, slots: np.ndarray):
-    """List entries ``(token, low, high, id)``, merged per batch, and edges ``(id, to)`` found on the way."""
+class Parts:
+    """What the parts of a set hold, so that linked sets have an entry in common."""
+
+    def __init__(self, percent: int):
+        self.percent = percent
+        # Classes of set sizes; each is as wide as three steps from a set to the largest it links with.
+        self.bounds = [1]
+        while self.bounds[-1] < 1 << 40:
+            self.bounds.append(max(self.bounds[-1] + 1, int(self.bounds[-1] * (100 / percent) ** 3)))
+
+    def entries(self, hashes: np.ndarray) -> np.ndarray:
+        """List names for the sorted, distinct ``hashes`` of a set that is not empty."""
+        n, out = len(hashes), []
+        first = bisect_right(self.bounds, n) - 1
+        last = bisect_right(self.bounds, 100 * n // self.percent) - 1
+        mixed = (hashes ^ (hashes >> np.uint64(31))) * _MIX
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
+        for k in range(first, last + 1):
+            differences = 2 * (self.bounds[k + 1] - 1) * (100 - self.percent) // (100 + self.percent)
+            parts = differences + 2
+            edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+            cut = np.concatenate([[0], np.searchsorted(hashes, edges), [n]])
+            names = total[cut[1:]] - total[cut[:-1]] + np.arange(parts, dtype=np.uint64) * _MIX + np.uint64(k)
+            # Two parts agree, so one empty part can be left out: the first.
+            empty = np.flatnonzero(cut[1:] == cut[:-1])
+            out.append(np.delete(names, empty[:1]))
+        names = np.concatenate(out)
+        return (names ^ (names >> np.uint64(29))) * _MIX
+
+
+def _lists(size: int, percent: int):
+    """List entries ``(list, low, high, id)``, merged per batch, and edges ``(id, to)`` found on the way."""
+    parts = Parts(percent)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[bytes] = set()
         for batch in batches:
-            tokens, sizes, ids = [], [], []
+            names, sizes, ids = [], [], []
             for i, t in zip(batch["id"], batch["text"], strict=True):
                 s = shingle_set(word_hashes(t), size)
                 digest = xxh3_128_digest(s.tobytes())
                 if not len(s) or digest in seen:
                     continue
                 seen.add(digest)
-                want = int(_common_first(len(s), percent))
-                rarity = slots[(s >> _SLOT).astype(np.int64)]
-                tokens.append(s[np.lexsort((s, rarity))[:want]])
-                sizes.append(np.full(want, len(s)))
-                ids.append(np.full(want, i))
-            if not tokens:
+                names.append(parts.entries(s))
+                sizes.append(np.full(len(names[-1]), len(s)))
+                ids.append(np.full(len(names[-1]), i))
+            if not names:
                 continue
-            token, n, doc = np.concatenate(tokens).view(np.int64), np.concatenate(sizes), np.concatenate(ids)
-            order = np.lexsort((n, token))
-            token, n, doc = token[order], n[order], doc[order]
-            starts = np.concatenate([[True], (token[1:] != token[:-1]) | (100 * n[:-1] < percent * n[1:])])
+            name, n, doc = np.concatenate(names).view(np.int64), np.concatenate(sizes), np.concatenate(ids)
+            order = np.lexsort((n, name))
+            name, n, doc = name[order], n[order], doc[order]
+            starts = np.concatenate([[True], (name[1:] != name[:-1]) | (100 * n[:-1] < percent * n[1:])])
             first = np.flatnonzero(starts)
-            last = np.append(first[1:], len(token)) - 1
+            last = np.append(first[1:], len(name)) - 1
             head = first[np.cumsum(starts) - 1]
-            yield pd.DataFrame({"token": token[first], "low": n[first], "high": n[last], "id": doc[first], "to": None}).astype({"to": "Int64"})
+            yield pd.DataFrame({"list": name[first], "low": n[first], "high": n[last], "id": doc[first], "to": None}).astype({"to": "Int64"})
             met = np.unique(np.stack([doc[~starts], doc[head[~starts]]]), axis=1)
             if met.size:
-                yield pd.DataFrame({"token": met[0], "low": -1, "high": -1, "id": met[0], "to": met[1]}).astype({"to": "Int64"})
+                yield pd.DataFrame({"list": met[0], "low": -1, "high": -1, "id": met[0], "to": met[1]}).astype({"to": "Int64"})
 
     return run
 
 
+def _possibly_in(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps all rows whose id is in ``ids``, and few others while these are few."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(_SLOTS)).cast("int")
+    bits = np.zeros(_SLOTS, bool)
+    bits[ids.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    packed = np.packbits(bits)
+
+    @F.pandas_udf("boolean")
+    def hit(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series((packed[at >> 3] >> (7 - (at & 7))) & 1 == 1)
+
+    return lambda df: df.where(hit(slot))
+
+
 def linked_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """All pairs ``(a[i], b[i])`` of linked sets, by set relations over a local index."""
     size = np.array([len(s) for s in sets])
@@ -156,14 +190,10 @@ def similar_documents(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    measured = texts.mapInPandas(_measure(size), "n long, digest binary, id long, slot int").checkpoint()
-    slots = np.zeros(_SLOTS, np.int64)
-    for r in measured.where("slot >= 0").groupBy("slot").agg(F.sum("n").alias("n")).collect():
-        slots[r.slot] = r.n
-
+    sets = texts.mapInPandas(_measure(size), "id long, n long, digest binary").checkpoint()
     known = texts.where("id IS NOT NULL AND text IS NOT NULL")
-    listed = known.mapInPandas(_prefixes(size, percent, slots), "token long, low long, high long, id long, to long")
-    before = "max(struct(high, id)) OVER (PARTITION BY token ORDER BY low, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    listed = known.mapInPandas(_lists(size, percent), "list long, low long, high long, id long, to long")
+    before = "max(struct(high, id)) OVER (PARTITION BY list ORDER BY low, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     met = (
         listed.selectExpr("id", "to", "low", f"{before} AS before")
         .selectExpr("id", f"coalesce(to, if(low >= 0 AND 100 * before.high >= {percent} * low, before.id, NULL)) AS to")
@@ -185,8 +215,7 @@ def similar_documents(
         ids = rows["id"].to_numpy()
         return pd.DataFrame({"id": ids, "to": ids[least_labels(a, b, len(ids))]})
 
-    links = known.join(dealt, "id").groupBy("component", "a", "b").applyInPandas(join, "id long, to long")
-    sets = measured.where("slot < 0")
+    links = _possibly_in(groups.select(F.col("node").alias("id")))(known).join(dealt, "id").groupBy("component", "a", "b").applyInPandas(join, "id long, to long")
     same = sets.where("digest IS NOT NULL AND id IS NOT NULL").select("id", "digest")
     first = same.groupBy("digest").agg(F.min("id").alias("to"), F.count(F.lit(1)).alias("copies")).where("copies > 1").checkpoint()
     links = links.unionByName(same.join(first, "digest").select("id", "to"))
