@@ -159,7 +159,8 @@ def fit_quality(
     good = (
         docs.where(F.col(text).isNotNull() & F.col(key).isNotNull())
         .select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.xxhash64(text).alias("fold"), packed_classes(F.col(text)).alias("classes"))
-        .join(trusted.select(F.col(key).alias("key")).distinct(), "key", "left_semi")
+        # Labels grow with the corpus, so they are never broadcast.
+        .join(trusted.select(F.col(key).alias("key")).distinct().hint("merge"), "key", "left_semi")
         .select("lang", (F.pmod("fold", F.lit(HELD_OUT)) == 0).alias("held_out"), "classes")
         .checkpoint()
     )
