@@ -55,7 +55,8 @@ class _Templates:
             length = sqrt(sum(x * x for x in raw.values()))
             self.weights[name] = {w: x / length for w, x in raw.items()}
             common = 0.0
-            for w in sorted(raw, key=lambda w: (-seen[w], w)):
+            # Short words are the usual ones in any text, so long words are left to tell.
+            for w in sorted(raw, key=lambda w: (len(w), w)):
                 common += self.weights[name][w] ** 2
                 if common >= cosine * cosine:
                     self.telling.add(w)
