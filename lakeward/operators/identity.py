@@ -1,13 +1,9 @@
 """Duplicate-customer clusters: connected components over shared e-mails.
 
-Customers and e-mails form a bipartite graph (an edge per customer carrying
-an e-mail).  Components are found by min-label propagation that alternates
-between the two sides: an e-mail takes the smallest label of its customers,
-then a customer takes the smallest label of its e-mails.  Each half-step is a
-grouped minimum with map-side combining, so an e-mail shared by a huge number
-of customers is reduced on the map side; no pairs of customers are ever
-materialised.  The loop stops when no label changes; lineage is cut with
-``checkpoint`` into the session's checkpoint folder every few rounds.
+Every customer with an e-mail that others use too is linked to the smallest
+customer of that e-mail, so an e-mail shared by a huge number of customers
+gives one link each, and no pairs of customers are materialised.  Customers
+who share no e-mail drop out before the search.
 """
 
 from __future__ import annotations
@@ -15,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.config import ensure_checkpoint_dir
 from lakeward.functions.columns import trim_spaces
+from lakeward.operators.components import connected_components
 from lakeward.operators.rules import EMAIL_PATTERN
 
 
@@ -35,40 +31,14 @@ def email_edges(customers: DataFrame, key: str = "customer_id", email: str = "em
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node of ``edges(node, email)`` with the smallest node of its component.
-
-    Returns ``(node, label)``.  Each round's labels are checkpointed (written
-    to the shared checkpoint folder), which cuts the lineage and lets a lost
-    executor be recovered without replaying earlier rounds.
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        email_label = edges.join(labels, "node").groupBy("email").agg(F.min("label").alias("elabel"))
-        # A node's e-mails include its own label, so the proposal never grows.
-        new = (
-            edges.join(email_label, "email").groupBy("node").agg(F.min("elabel").alias("label")).checkpoint()
-        )
-        changed = (
-            new.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def shared_email_links(edges: DataFrame) -> DataFrame:
+    """``(node, first)``: each customer of a shared e-mail with the smallest one using it."""
+    shared = edges.groupBy("email").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
+    return edges.join(shared, "email").select("node", "first")
 
 
 def duplicate_clusters(customers: DataFrame, key: str = "customer_id", email: str = "email") -> DataFrame:
     """One row per customer in a cluster of two or more ids sharing e-mails (by chains)."""
-    labels = connected_components(email_edges(customers, key, email))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
-    return (
-        labels.join(sizes, "label")
-        .where(F.col("cluster_size") >= 2)
-        .select(F.col("node").alias(key), F.col("label").alias("cluster_id"), "cluster_size")
-    )
+    labels = connected_components(shared_email_links(email_edges(customers, key, email)), "node", "first")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias(key), F.col("component").alias("cluster_id"), "cluster_size")

@@ -55,3 +55,10 @@ def test_matches_brute_force_on_landed_customers(spark, sf001):
     df = spark.read.parquet(f"{sf001}/bronze_customers.parquet")
     rows = [(r.customer_id, r.email) for r in df.select("customer_id", "email").collect()]
     assert _clusters(df) == brute_force(rows)
+
+
+def test_long_chain_is_one_cluster(spark):
+    # Made-up addresses: each customer shares one with the next.
+    rows = [(i, f"m{j}@x.io") for i in range(1000) for j in (i, i + 1)]
+    df = spark.createDataFrame(rows, "customer_id bigint, email string")
+    assert _clusters(df) == {i: (0, 1000) for i in range(1000)}
