@@ -18,7 +18,7 @@ from lakeward.functions.columns import col_of
 
 # Accepted shape of date text: four-digit year, optional month, optional day,
 # and after a full date an optional space- or T-separated remainder.
-DATE_SHAPE = r"(?s)^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?$"
+DATE_SHAPE = r"(?s)^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?\z"
 
 
 def day_or_null(c: str | Column) -> Column:

@@ -35,7 +35,7 @@ def profile_columns(df: DataFrame, spec: EntitySpec, table_name: str, threshold:
     wide = trimmed.agg(*aggs)
     pieces = ", ".join(f"'{col}', `__bad{i}`" for i, col in enumerate(columns))
     long = wide.selectExpr("__total", f"stack({len(columns)}, {pieces}) as (column_name, invalid_record_count)")
-    rate = F.col("invalid_record_count") / F.col("total_record_count")
+    rate = F.try_divide("invalid_record_count", "total_record_count")
     return long.select(
         F.lit(table_name).alias("table_name"),
         "column_name",

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
 from lakeward.operators.rules import new_observation
 from lakeward.sources.tables import ROW_COUNTS_SCHEMA, Warehouse
@@ -43,8 +43,8 @@ NA_TOKENS = (
     "null",
 )
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 BOOLEAN_TEXT = ("true", "false")
 
 CSV_OPTIONS = {
@@ -88,6 +88,9 @@ def typed(text: DataFrame, schema: StructType) -> DataFrame:
             out.append(raw.alias(field.name))
             continue
         value = raw.try_cast(field.dataType)
+        if isinstance(field.dataType, (DoubleType, FloatType)):
+            # The cast alone would take a type suffix, as in "12d".
+            value = F.when(raw.rlike(DECIMAL_TEXT), value)
         message = F.concat(
             F.lit(f"value not of type {field.dataType.simpleString()} in column {field.name}: "), raw
         )

@@ -101,8 +101,9 @@ class Warehouse:
         """Replace table ``name`` with the rows of ``df``; return the stored table.
 
         The rows go to a new version folder; the catalog entry, an external
-        table, is then pointed at it.  Dropping the old entry deletes no
-        files.  A managed table of the same name is never replaced.
+        table, is then pointed at it in one step, so a stop at any moment
+        leaves the old or the new version.  Only a change of columns drops the
+        entry and creates it anew; that deletes no files.  A managed table of the same name is never replaced.
         """
         layer = layer or self.work
         ns = self.ensure(layer)
@@ -114,6 +115,8 @@ class Warehouse:
             if kind != "EXTERNAL":
                 # Dropping a managed table would delete files this job did not write.
                 raise ValueError(f"{ns}.{name} is a {kind.lower()} table; refusing to replace it")
+            if self.spark.table(fqn).schema == self.spark.read.parquet(path).schema:
+                return self._repoint(fqn, path, comment, properties)
         self.spark.sql(f"DROP TABLE IF EXISTS {fqn}")
         ddl = f"CREATE TABLE {fqn} USING parquet LOCATION {_quote(path)}"
         if comment:
@@ -124,6 +127,15 @@ class Warehouse:
         self.spark.sql(ddl)
         return self.spark.table(fqn)
 
+    def _repoint(self, fqn: str, path: str, comment: str | None, properties: Mapping[str, str] | None) -> DataFrame:
+        settings = dict(properties or {}) | ({"comment": comment} if comment else {})
+        if settings:
+            props = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in settings.items())
+            self.spark.sql(f"ALTER TABLE {fqn} SET TBLPROPERTIES ({props})")
+        self.spark.sql(f"ALTER TABLE {fqn} SET LOCATION {_quote(path)}")
+        self.spark.catalog.refreshTable(fqn)
+        return self.spark.table(fqn)
+
     def copy_if_absent(self, df: DataFrame, name: str, layer: str) -> str:
         """Copy into ``layer`` only when the destination does not exist yet."""
         if self.exists(layer, name):

@@ -82,3 +82,11 @@ def test_read_without_schema_infers_and_casts(spark):
     df = read_csv(spark, _write(text))
     assert dict(df.dtypes) == {"id": "bigint", "amount": "double", "flag": "boolean", "day": "string", "note": "string"}
     assert sorted(r.amount for r in df.collect() if r.amount is not None) == [1.5]
+
+
+def test_numbers_with_suffixes_and_line_breaks_are_text(spark):
+    from lakeward.functions.dates import is_valid_date
+    from lakeward.sources.csv import DECIMAL_TEXT, INTEGER_TEXT
+
+    df = spark.createDataFrame([("12d",), ("5\n",), ("2024-01-05\n",)], "t string")
+    assert df.where(df.t.rlike(DECIMAL_TEXT) | df.t.rlike(INTEGER_TEXT) | is_valid_date("t")).count() == 0

@@ -105,3 +105,15 @@ def test_publish_refuses_to_replace_a_managed_table(spark):
     with pytest.raises(ValueError, match="refusing"):
         wh.publish(spark.range(3), "managed")
     assert spark.table(f"`{ns}`.`managed`").count() == 2
+
+
+def test_replacing_a_table_never_drops_its_entry(spark, monkeypatch):
+    wh = Warehouse.fresh(spark)
+    wh.publish(spark.range(3), "t")
+    run = type(spark).sql
+    said = []
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: said.append(text) or run(self, text, *a, **k))
+    wh.publish(spark.range(5), "t", comment="five rows")
+    assert not any(text.startswith("DROP") for text in said)
+    assert wh.table("work", "t").count() == 5
+    assert wh.table_comment("work", "t") == "five rows"
