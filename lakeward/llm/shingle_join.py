@@ -3,11 +3,11 @@
 A document is the set of its runs of ``size`` words.  Two documents link when
 their sets' intersection is at least ``percent`` hundredths of their union.
 
-1. The space of shingle hashes is divided into one part more than linked sets
-   can have differences, and another one to spare.  So linked sets agree in at
-   least two parts.  Each task lists its documents under what their parts hold.
-   Within a list, documents stand in order of set size, and where the next one
-   is too large to link, the list is cut.
+1. Shingles are put in one order for all documents, rare ones first.  Linked
+   sets then share one of their first few shingles, so each task lists its
+   documents under these only.  A passage that many documents quote stands last
+   and brings none of them together.  Within a list, documents stand in order of
+   set size, and where the next one is too large to link, the list is cut.
 2. Documents that meet in a list form candidate groups.  Most documents meet
    nobody and drop out here.
 3. Inside a group, an index of shingles, again ordered by set size, gives the
@@ -23,7 +23,6 @@ return one edge per linked document.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -41,54 +40,52 @@ SIZE = 5
 PERCENT = 80
 BLOCK = 1000
 _SLOTS = 1 << 23  # a filter of one megabyte, whatever the corpus
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+_RANKS = 22  # shingles are ranked by these leading bits: a table of four megabytes
+
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _RANKS)).astype(np.int64)
 
 
 def _measure(size: int):
-    """Per document its set size and digest."""
+    """Per document its set size and digest; per slot and task, how often shingles recur in different sets.
+
+    Shingles found once in a batch are not counted, so the table tells widespread
+    shingles from rare ones however many documents there are.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        slots = np.zeros(1 << _RANKS, np.int32)
         for batch in batches:
             sets = [shingle_set(word_hashes(t), size) for t in batch["text"]]
             digests = [xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-            yield pd.DataFrame({"id": batch["id"], "n": [len(s) for s in sets], "digest": digests})
+            yield pd.DataFrame({"id": batch["id"].astype("Int64"), "n": [len(s) for s in sets], "digest": digests, "slot": -1})
+            different = list(dict(zip(digests, sets, strict=True)).values())
+            if different:
+                shingle, count = np.unique(np.concatenate(different), return_counts=True)
+                np.add.at(slots, _slot(shingle[count > 1]), count[count > 1])
+        used = np.flatnonzero(slots)
+        yield pd.DataFrame({"id": pd.array([None] * len(used), "Int64"), "n": slots[used], "digest": None, "slot": used})
 
     return run
 
 
-class Parts:
-    """What the parts of a set hold, so that linked sets have an entry in common."""
-
-    def __init__(self, percent: int):
-        self.percent = percent
-        # Classes of set sizes; each is as wide as three steps from a set to the largest it links with.
-        self.bounds = [1]
-        while self.bounds[-1] < 1 << 40:
-            self.bounds.append(max(self.bounds[-1] + 1, int(self.bounds[-1] * (100 / percent) ** 3)))
-
-    def entries(self, hashes: np.ndarray) -> np.ndarray:
-        """List names for the sorted, distinct ``hashes`` of a set that is not empty."""
-        n, out = len(hashes), []
-        first = bisect_right(self.bounds, n) - 1
-        last = bisect_right(self.bounds, 100 * n // self.percent) - 1
-        mixed = (hashes ^ (hashes >> np.uint64(31))) * _MIX
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
-        for k in range(first, last + 1):
-            differences = 2 * (self.bounds[k + 1] - 1) * (100 - self.percent) // (100 + self.percent)
-            parts = differences + 2
-            edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
-            cut = np.concatenate([[0], np.searchsorted(hashes, edges), [n]])
-            names = total[cut[1:]] - total[cut[:-1]] + np.arange(parts, dtype=np.uint64) * _MIX + np.uint64(k)
-            # Two parts agree, so one empty part can be left out: the first.
-            empty = np.flatnonzero(cut[1:] == cut[:-1])
-            out.append(np.delete(names, empty[:1]))
-        names = np.concatenate(out)
-        return (names ^ (names >> np.uint64(29))) * _MIX
-
-
-def _lists(size: int, percent: int):
+def _ranks(measured: DataFrame) -> np.ndarray:
+    """Per slot, a rank from 0 to 255 that grows with the logarithm of its count."""
+    counts = measured.where("slot >= 0").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    ranks = np.zeros(1 << _RANKS, np.uint8)
+    ranks[counts["slot"].to_numpy()] = np.minimum(4 * np.log2(1 + counts["n"].to_numpy()), 255)
+    return ranks
+
+
+def rarest(hashes: np.ndarray, percent: int, ranks: np.ndarray) -> np.ndarray:
+    """The first shingles of a set; any two linked sets have one of these in common."""
+    needed = len(hashes) - -(-len(hashes) * percent // 100) + 1
+    return hashes[np.lexsort((hashes, ranks[_slot(hashes)]))[:needed]]
+
+
+def _lists(size: int, percent: int, ranks: np.ndarray):
     """List entries ``(list, low, high, id)``, merged per batch, and edges ``(id, to)`` found on the way."""
-    parts = Parts(percent)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[bytes] = set()
@@ -100,7 +97,7 @@ def _lists(size: int, percent: int):
                 if not len(s) or digest in seen:
                     continue
                 seen.add(digest)
-                names.append(parts.entries(s))
+                names.append(rarest(s, percent, ranks))
                 sizes.append(np.full(len(names[-1]), len(s)))
                 ids.append(np.full(len(names[-1]), i))
             if not names:
@@ -190,9 +187,10 @@ def similar_documents(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    sets = texts.mapInPandas(_measure(size), "id long, n long, digest binary").checkpoint()
+    measured = texts.mapInPandas(_measure(size), "id long, n long, digest binary, slot int").checkpoint()
+    sets = measured.where("slot < 0")
     known = texts.where("id IS NOT NULL AND text IS NOT NULL")
-    listed = known.mapInPandas(_lists(size, percent), "list long, low long, high long, id long, to long")
+    listed = known.mapInPandas(_lists(size, percent, _ranks(measured)), "list long, low long, high long, id long, to long")
     before = "max(struct(high, id)) OVER (PARTITION BY list ORDER BY low, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     met = (
         listed.selectExpr("id", "to", "low", f"{before} AS before")

@@ -62,16 +62,17 @@ def test_similar_documents_match_all_pairs(spark, docs, size, percent):
     assert len(links) > 20
 
 
-def test_parts_of_linked_sets_agree():
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_a_first_shingle(percent):
     rng = np.random.default_rng(5)
-    parts = shingle_join.Parts(90)
+    ranks = rng.integers(0, 4, 1 << 22).astype(np.uint8)
     for _ in range(300):
         n = int(rng.integers(1, 400))
         union = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64) * np.uint64(2))
-        gone = rng.permutation(len(union))[: len(union) * 10 // 100]
+        gone = rng.permutation(len(union))[: len(union) * (100 - percent) // 100]
         cut = rng.integers(0, len(gone) + 1)
         a, b = np.delete(union, gone[:cut]), np.delete(union, gone[cut:])
-        assert set(parts.entries(a)) & set(parts.entries(b))
+        assert set(shingle_join.rarest(a, percent, ranks)) & set(shingle_join.rarest(b, percent, ranks))
 
 
 def test_near_vectors_match_all_pairs(spark):
