@@ -151,4 +151,5 @@ def language_of(text: Column, model: LanguageModel) -> Column:
         for batch in texts:
             yield pd.DataFrame([model.predict(t) for t in batch], columns=["lang", "score"])
 
-    return predict(text)
+    # Spark would run a deterministic function again for every filter on its result.
+    return predict.asNondeterministic()(text)

@@ -133,7 +133,8 @@ class QualityModel:
                 yield pd.DataFrame([_surprise(word_classes(t), table) for t in batch], columns=["words", "mean", "variance"])
 
         own = [c for c in docs.columns if c not in ("words", "perplexity", "perplexity_limit", "kept")]
-        measured = docs.select(*own, measure(F.col(text)).alias("_measure"))
+        # Spark would run a deterministic function again for every filter on its result.
+        measured = docs.select(*own, measure.asNondeterministic()(F.col(text)).alias("_measure"))
         limits = self.limits.toDF("_lang", "_mean", "_variance", "_limit")
         joined = measured.join(limits, F.col(lang).eqNullSafe(F.col("_lang")), "left")
         limit = F.expr(f"_mean + _limit * sqrt(_variance / nullif(_measure.words, 0) + {LONG_TEXT_SPREAD**2})")

@@ -62,8 +62,9 @@ def _measure(size: int):
             yield pd.DataFrame({"id": batch["id"].astype("Int64"), "n": [len(s) for s in sets], "digest": digests, "slot": -1})
             different = list(dict(zip(digests, sets, strict=True)).values())
             if different:
-                shingle, count = np.unique(np.concatenate(different), return_counts=True)
-                np.add.at(slots, _slot(shingle[count > 1]), count[count > 1])
+                shingles = np.concatenate(different)
+                shingles.sort()
+                np.add.at(slots, _slot(shingles[1:][shingles[1:] == shingles[:-1]]), 1)
         used = np.flatnonzero(slots)
         yield pd.DataFrame({"id": pd.array([None] * len(used), "Int64"), "n": slots[used], "digest": None, "slot": used})
 
