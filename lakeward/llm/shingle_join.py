@@ -39,6 +39,7 @@ from lakeward.operators.components import connected_components
 SIZE = 5
 PERCENT = 80
 BLOCK = 1000
+ROWS = 2500  # documents whose sets a task holds at a time
 _SLOTS = 1 << 23  # a filter of one megabyte, whatever the corpus
 _RANKS = 22  # shingles are ranked by these leading bits: a table of four megabytes
 
@@ -47,16 +48,22 @@ def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _RANKS)).astype(np.int64)
 
 
+def _few_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for at in range(0, len(batch), ROWS):
+            yield batch.iloc[at : at + ROWS].reset_index(drop=True)
+
+
 def _measure(size: int):
     """Per document its set size and digest; per slot and task, how often shingles recur in different sets.
 
-    Shingles found once in a batch are not counted, so the table tells widespread
+    Shingles found once in ``ROWS`` documents are not counted, so the table tells widespread
     shingles from rare ones however many documents there are.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         slots = np.zeros(1 << _RANKS, np.int32)
-        for batch in batches:
+        for batch in _few_rows(batches):
             sets = [shingle_set(word_hashes(t), size) for t in batch["text"]]
             digests = [xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
             yield pd.DataFrame({"id": batch["id"].astype("Int64"), "n": [len(s) for s in sets], "digest": digests, "slot": -1})
@@ -90,7 +97,7 @@ def _lists(size: int, percent: int, ranks: np.ndarray):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[bytes] = set()
-        for batch in batches:
+        for batch in _few_rows(batches):
             names, sizes, ids = [], [], []
             for i, t in zip(batch["id"], batch["text"], strict=True):
                 s = shingle_set(word_hashes(t), size)
