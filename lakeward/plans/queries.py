@@ -268,7 +268,16 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return audits.table_row_counts(frames)
 
 
-# --- silver audits (lazy plans) ---------------------------------------------------
+# --- silver audits (of stored tables) ---------------------------------------------
+
+
+def _stored_silver(spark: SparkSession, folder: str, entities=presets.ENTITIES) -> dict[str, DataFrame]:
+    """Write the silver and quarantine tables of ``entities`` and return them as stored."""
+    wh, result = Warehouse.fresh(spark), refresh.SilverResult()
+    for entity in entities:
+        bronze = spark.read.parquet(f"{folder.rstrip('/')}/bronze_{entity}.parquet")
+        refresh.publish_entity(wh, bronze, presets.entity_spec(entity, run_as_of(spark)), result)
+    return result.tables
 
 
 def audit_untrimmed(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,9 +291,9 @@ def _layered_keys(spark: SparkSession, folder: str) -> list[tuple[str, str, str,
     for entity in presets.ENTITIES:
         key = presets.KEY_COLUMNS[entity]
         out.append(("bronze", f"bronze_{entity}", key, spark.read.parquet(f"{folder.rstrip('/')}/bronze_{entity}.parquet")))
+    stored = _stored_silver(spark, folder)
     for entity in presets.ENTITIES:
-        key = presets.KEY_COLUMNS[entity]
-        out.append(("silver", f"silver_{entity}", key, _silver_plan(spark, folder, entity)))
+        out.append(("silver", f"silver_{entity}", presets.KEY_COLUMNS[entity], stored[f"silver_{entity}"]))
     return out
 
 
@@ -300,10 +309,10 @@ def audit_null_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_layer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows before and after cleansing per entity."""
-    pairs = []
+    pairs, stored = [], _stored_silver(spark, folder)
     for entity in presets.ENTITIES:
         bronze = spark.read.parquet(f"{folder.rstrip('/')}/bronze_{entity}.parquet")
-        pairs.append((entity, bronze, _silver_plan(spark, folder, entity)))
+        pairs.append((entity, bronze, stored[f"silver_{entity}"]))
     meta = spark.read.parquet(f"{folder.rstrip('/')}/bronze_metadata.parquet")
     pairs.append(("metadata", meta, governance.score_metadata(meta)))
     return audits.audit_layer_counts(pairs)
@@ -323,11 +332,8 @@ def audit_bad_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Per entity, failing silver rows against quarantine rows."""
-    pairs = []
-    for entity in presets.QUARANTINED:
-        silver = _silver_plan(spark, folder, entity)
-        pairs.append((entity, silver, silver.where(F.col("_dq_passed") == 0)))
-    return audits.audit_quarantine(pairs)
+    stored = _stored_silver(spark, folder, presets.QUARANTINED)
+    return audits.audit_quarantine([(e, stored[f"silver_{e}"], stored[f"quarantine_{e}"]) for e in presets.QUARANTINED])
 
 
 # --- refresh jobs ------------------------------------------------------------------

@@ -96,3 +96,14 @@ def test_layer_counts_keep_empty_entities(spark):
     assert got == {"a": (0, 0), "b": (2, 2)}
     q = {r.entity: (r.silver_failed, r.quarantine_rows, r.verdict) for r in audit_quarantine([("a", empty, empty), ("b", some, some.where("_dq_passed = 0"))]).collect()}
     assert q == {"a": (0, 0, "OK"), "b": (1, 1, "OK")}
+
+
+def test_audits_report_faulty_tables(spark):
+    from lakeward.operators.audits import audit_key_uniqueness, audit_null_keys, audit_quarantine
+
+    silver = spark.createDataFrame([(1, 0), (1, 1), (None, 0)], "id int, _dq_passed int")
+    lost = silver.where("id = 1 AND _dq_passed = 0")
+    assert [tuple(r) for r in audit_quarantine([("a", silver, lost)]).collect()] == [("a", 2, 1, "MISMATCH!")]
+    tables = [("silver", "a", "id", silver)]
+    assert [tuple(r) for r in audit_key_uniqueness(tables).collect()] == [("silver", "a", "id", 3, 2, "DUPLICATES!")]
+    assert [tuple(r) for r in audit_null_keys(tables).collect()] == [("silver", "a", 1)]
