@@ -21,6 +21,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.llm.words import small_batches
+
 UNKNOWN = "und"
 FEATURES = 1 << 12
 # Texts per language that the models learn from.
@@ -108,6 +110,8 @@ def fit_languages(
     answers that one.
     """
 
+    small_batches(examples.sparkSession)
+
     @F.pandas_udf("array<double>")
     def features(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:

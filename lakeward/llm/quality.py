@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.config import ensure_checkpoint_dir
-from lakeward.llm.words import word_hashes
+from lakeward.llm.words import small_batches, word_hashes
 
 CLASSES = 1024
 # Share of trusted documents, per language, that the limit lets pass.
@@ -157,6 +157,7 @@ def fit_quality(
     its text, sets the limits.  Copies of a text share a side.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    small_batches(docs.sparkSession)
     good = (
         docs.where(F.col(text).isNotNull() & F.col(key).isNotNull())
         .select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.xxhash64(text).alias("fold"), packed_classes(F.col(text)).alias("classes"))

@@ -33,7 +33,7 @@ from xxhash import xxh3_128_digest
 
 from lakeward.config import ensure_checkpoint_dir
 from lakeward.llm.local_links import least_labels
-from lakeward.llm.words import shingle_set, word_hashes
+from lakeward.llm.words import shingle_set, small_batches, word_hashes
 from lakeward.operators.components import connected_components
 
 SIZE = 5
@@ -194,6 +194,7 @@ def similar_documents(
     a key link with nothing.  Other columns are not read.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    small_batches(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     measured = texts.mapInPandas(_measure(size), "id long, n long, digest binary, slot int").checkpoint()
     sets = measured.where("slot < 0")

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
+from lakeward.llm.words import small_batches
+
 # What the vocabulary file's split pattern takes as white space (Unicode White_Space).
 SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = re.compile(f"[^{SPACE}]+")
@@ -126,6 +128,7 @@ class TextTokenizer:
     """Column functions over one vocabulary file, which Spark sends to the executors."""
 
     def __init__(self, spark: SparkSession, path: str):
+        small_batches(spark)
         spark.sparkContext.addFile(path)
         self.name = path.rstrip("/").rpartition("/")[2]
 

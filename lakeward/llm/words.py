@@ -10,15 +10,26 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BREAK = r"[\x20\x09-\x0D]+"
 RUN = 1 << 18
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 2,500 at a time, unless the session sets its own number.
+
+    Spark's 10,000 suit numbers; of whole texts, both sides would hold several
+    copies of a batch of tens of megabytes.
+    """
+    if spark.conf.get(BATCH_ROWS, None) is None:
+        spark.conf.set(BATCH_ROWS, "2500")
+
+
 def word_count(text: Column) -> Column:
     """Number of words; NULL text has none."""
     parts = F.split(text, BREAK)
