@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.llm.words import small_batches
+from lakeward.llm.words import lean, small_batches
 
 UNKNOWN = "und"
 FEATURES = 1 << 12
@@ -114,7 +114,7 @@ def fit_languages(
 
     @F.pandas_udf("array<double>")
     def features(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
+        for batch in lean(texts):
             yield batch.map(lambda t: trigram_features(t).tolist())
 
     usable = examples.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
@@ -152,7 +152,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in texts:
+        for batch in lean(texts):
             yield pd.DataFrame([model.predict(t) for t in batch], columns=["lang", "score"])
 
     # Spark would run a deterministic function again for every filter on its result.

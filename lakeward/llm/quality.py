@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.config import ensure_checkpoint_dir
-from lakeward.llm.words import small_batches, word_hashes
+from lakeward.llm.words import lean, small_batches, word_hashes
 
 CLASSES = 1024
 # Share of trusted documents, per language, that the limit lets pass.
@@ -48,7 +48,7 @@ def packed_classes(text: Column) -> Column:
 
     @F.pandas_udf("binary")
     def pack(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
+        for batch in lean(texts):
             yield batch.map(lambda t: word_classes(t).tobytes())
 
     return pack(text)
@@ -59,7 +59,7 @@ def count_pairs(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(CLASSES * CLASSES, np.int64)
-        for batch in batches:
+        for batch in lean(batches):
             codes = [_pair_codes(np.frombuffer(c, "<u2")) for c in batch["classes"]]
             if codes:
                 total += np.bincount(np.concatenate(codes), minlength=len(total))
@@ -129,7 +129,7 @@ class QualityModel:
 
         @F.pandas_udf(_MEASURES)
         def measure(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            for batch in texts:
+            for batch in lean(texts):
                 yield pd.DataFrame([_surprise(word_classes(t), table) for t in batch], columns=["words", "mean", "variance"])
 
         own = [c for c in docs.columns if c not in ("words", "perplexity", "perplexity_limit", "kept")]
@@ -170,7 +170,7 @@ def fit_quality(
 
     @F.pandas_udf(_MEASURES)
     def measure(packed: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in packed:
+        for batch in lean(packed):
             rows = [_surprise(np.frombuffer(c, "<u2"), table) for c in batch]
             yield pd.DataFrame(rows, columns=["words", "mean", "variance"])
 

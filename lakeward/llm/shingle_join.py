@@ -33,7 +33,7 @@ from xxhash import xxh3_128_digest
 
 from lakeward.config import ensure_checkpoint_dir
 from lakeward.llm.local_links import least_labels
-from lakeward.llm.words import shingle_set, small_batches, word_hashes
+from lakeward.llm.words import lean, shingle_set, small_batches, word_hashes
 from lakeward.operators.components import connected_components
 
 SIZE = 5
@@ -49,7 +49,7 @@ def _slot(hashes: np.ndarray) -> np.ndarray:
 
 
 def _few_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in lean(batches):
         for at in range(0, len(batch), ROWS):
             yield batch.iloc[at : at + ROWS].reset_index(drop=True)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from lakeward.llm.words import small_batches
+from lakeward.llm.words import lean, small_batches
 
 # What the vocabulary file's split pattern takes as white space (Unicode White_Space).
 SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -138,7 +138,7 @@ class TextTokenizer:
 
         @F.pandas_udf("binary")
         def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for batch in texts:
+            for batch in lean(texts):
                 yield batch.map(_encoder(name).encode)
 
         return encode(text)
@@ -149,7 +149,7 @@ class TextTokenizer:
 
         @F.pandas_udf("string")
         def decode(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for batch in packed:
+            for batch in lean(packed):
                 names = _names(name)
                 yield batch.map(lambda ids: decode_ids(ids, names))
 
@@ -161,7 +161,7 @@ class TextTokenizer:
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             encoder, names = _encoder(name), _names(name)
-            for batch in batches:
+            for batch in lean(batches):
                 for at in range(0, len(batch), ROWS):
                     rows = batch.iloc[at : at + ROWS]
                     ids = [encoder.encode(t) for t in rows["text"]]

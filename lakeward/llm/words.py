@@ -7,9 +7,11 @@ than itself.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -30,6 +32,19 @@ def small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_ROWS, "2500")
 
 
+def lean[T](batches: Iterator[T]) -> Iterator[T]:
+    """``batches``, with the memory that each one leaves free given back to the system.
+
+    Python workers outlive their tasks, so what they keep would add up from job to job.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        if trim:
+            trim(0)
+
+
 def word_count(text: Column) -> Column:
     """Number of words; NULL text has none."""
     parts = F.split(text, BREAK)
