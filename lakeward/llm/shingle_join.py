@@ -33,7 +33,7 @@ from xxhash import xxh3_128_digest
 
 from lakeward.config import ensure_checkpoint_dir
 from lakeward.llm.local_links import least_labels
-from lakeward.llm.words import lean, shingle_set, small_batches, word_hashes
+from lakeward.llm.words import give_back_memory, lean, shingle_set, small_batches, word_hashes
 from lakeward.operators.components import connected_components
 
 SIZE = 5
@@ -145,10 +145,10 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
     size = np.array([len(s) for s in sets])
     by_size = np.argsort(size, kind="stable")
     n = size[by_size]
-    token, inverse = np.unique(np.concatenate([sets[i] for i in by_size]), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), n)
+    inverse = np.unique(np.concatenate([sets[i] for i in by_size]), return_inverse=True)[1].astype(np.int32)
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), n)
     postings = owner[np.argsort(inverse, kind="stable")]  # per token, in order of set size
-    bounds = np.searchsorted(np.sort(inverse), np.arange(len(token) + 1))
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(inverse))])
     start = np.concatenate([[0], np.cumsum(n)])
 
     def count(of: np.ndarray) -> np.ndarray:
@@ -219,6 +219,8 @@ def similar_documents(
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         a, b = linked_sets([shingle_set(word_hashes(t), size) for t in rows["text"]], percent)
+        if len(rows) >= BLOCK // 2:  # smaller groups leave little behind
+            give_back_memory()
         ids = rows["id"].to_numpy()
         return pd.DataFrame({"id": ids, "to": ids[least_labels(a, b, len(ids))]})
 

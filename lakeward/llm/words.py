@@ -32,17 +32,22 @@ def small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_ROWS, "2500")
 
 
-def lean[T](batches: Iterator[T]) -> Iterator[T]:
-    """``batches``, with the memory that each one leaves free given back to the system.
+def give_back_memory() -> None:
+    """Return freed memory to the system.
 
     Python workers outlive their tasks, so what they keep would add up from job to job.
     """
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
+def lean[T](batches: Iterator[T]) -> Iterator[T]:
+    """``batches``, with the memory that each one leaves free given back."""
     for batch in batches:
         yield batch
-        pa.default_memory_pool().release_unused()
-        if trim:
-            trim(0)
+        give_back_memory()
 
 
 def word_count(text: Column) -> Column:
