@@ -207,7 +207,17 @@ def similar_documents(
         .where("to IS NOT NULL AND to != id")
         .distinct()
     )
-    groups = connected_components(met, "id", "to").checkpoint()
+    same = sets.where("digest IS NOT NULL AND id IS NOT NULL").select("id", "digest")
+    first = same.groupBy("digest").agg(F.min("id").alias("to"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    # Of equal sets only the first is compared; the others link to it.
+    groups = (
+        connected_components(met, "id", "to")
+        .join(same, F.col("node") == F.col("id"))
+        .join(first, "digest")
+        .select(F.col("to").alias("node"), "component")
+        .distinct()
+        .checkpoint()
+    )
     # A large group is dealt into blocks, and every two blocks meet in one task.
     counts = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     dealt = (
@@ -225,9 +235,7 @@ def similar_documents(
         return pd.DataFrame({"id": ids, "to": ids[least_labels(a, b, len(ids))]})
 
     links = _possibly_in(groups.select(F.col("node").alias("id")))(known).join(dealt, "id").groupBy("component", "a", "b").applyInPandas(join, "id long, to long")
-    same = sets.where("digest IS NOT NULL AND id IS NOT NULL").select("id", "digest")
-    first = same.groupBy("digest").agg(F.min("id").alias("to"), F.count(F.lit(1)).alias("copies")).where("copies > 1").checkpoint()
-    links = links.unionByName(same.join(first, "digest").select("id", "to"))
+    links = links.unionByName(same.join(first.where("copies > 1"), "digest").select("id", "to"))
     components = connected_components(links, "id", "to")
     return (
         sets.join(components, F.col("id") == F.col("node"), "left")
