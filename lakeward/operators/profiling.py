@@ -17,7 +17,6 @@ from lakeward.functions.columns import trim_spaces
 from lakeward.functions.dates import day_or_null
 from lakeward.operators.audits import union_all
 from lakeward.operators.cleanse import DELIVERY_ORDER, EntitySpec, trim_strings
-from lakeward.operators.joins import checked_join
 
 
 def profile_columns(df: DataFrame, spec: EntitySpec, table_name: str, threshold: float) -> DataFrame:
@@ -93,8 +92,8 @@ def orphans(
 ) -> DataFrame:
     """Distinct (child key, reference) pairs whose reference matches no parent key.
 
-    Both sides are reduced to distinct keys before the anti-join; the parent
-    keys are broadcast only under a checked size.
+    Both sides are reduced to distinct keys before the anti-join, whose
+    strategy is left to Spark.
     """
     pairs = (
         child.where(F.col(child_key).isNotNull() & F.col(ref).isNotNull())
@@ -102,7 +101,7 @@ def orphans(
         .distinct()
     )
     keys = parent.where(F.col(parent_key).isNotNull()).select(F.col(parent_key).alias("parent_id")).distinct()
-    missing = checked_join(pairs, keys, "parent_id", "left_anti")
+    missing = pairs.join(keys, "parent_id", "left_anti")
     return missing.select(
         F.lit(child_table).alias("child_table"),
         "child_id",
