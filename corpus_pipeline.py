@@ -34,18 +34,23 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that share at least 0.8 of their five-word shingles, keep the one with the smallest id."""
-    docs = docs.select(*COLUMNS)
-    groups = shingle_join.similar_documents(docs)
-    extra = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*COLUMNS)
+    """Of documents that share at least 0.8 of their five-word shingles, keep the one with the smallest id.
+
+    Every row is a document of its own, also without an id or with a repeated
+    one: of equal rows one stays, and different texts under one id all stay.
+    Rows are numbered as they are read, so ``docs`` must read alike each time,
+    as stored tables do.
+    """
+    rows = docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row"))
+    groups = shingle_join.similar_documents(rows, key="row").join(rows.select("row", "doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source comes near its share of words."""
-    docs = docs.select(*COLUMNS)
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*COLUMNS)
+    return mixing.mixed_rows(docs.select(*COLUMNS))
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -130,46 +130,86 @@ def _cuts(docs: DataFrame, need: DataFrame) -> DataFrame:
     return cut.selectExpr("source_key", "if(need * 2 >= inside, cut, cut - 1) AS cut")
 
 
-def mix(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most: int = MOST) -> DataFrame:
-    """One row per document: how often the mix takes it.
-
-    Returns ``doc_id, source, size, source_size, target, copies, taken``.
-    NULL text has no words and is never taken, and neither is a text without
-    words.  Rows alike in every column get the same number of copies.  A NULL
-    source is a source of its own.  An empty table gives no rows.
-    """
-    ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(
-        "doc_id", "source",
+def _measured(docs: DataFrame, *columns: str) -> DataFrame:
+    return docs.select(
+        *columns,
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
         word_count(F.col("text")).alias("size"),
         # A number from 0 to 1 that reruns repeat.
         ((F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) + 0.5) / float(1 << 53)).alias("u"),
-    ).checkpoint()
-    lengths = rows.groupBy("source_key", "size").agg(F.count(F.lit(1)).alias("n"), F.first("source").alias("source")).checkpoint()
-    sizes = lengths.groupBy("source_key").agg(F.first("source").alias("source"), F.expr("sum(n * size)").alias("source_size"))
-    targets = source_targets(sizes.select("source", "source_size"), weights, share, most).selectExpr(
-        "coalesce('=' || source, '') AS source_key", "source_size", "target"
-    ).checkpoint()
-    rated = (
-        rows.join(targets.join(_tilts(lengths, targets, most), "source_key", "left"), "source_key")
-        .selectExpr(
-            "*",
-            f"CASE WHEN size = 0 OR target = 0 THEN 0D WHEN tilt IS NULL THEN {most}D"
-            f" ELSE {most} / (1 + exp(-tilt * size)) END AS rate",
+    )
+
+
+def _rated(measured: DataFrame, rates: DataFrame, most: int) -> DataFrame:
+    """``measured`` with the copies that are certain, and the place in the order for one more."""
+    return (
+        measured.join(rates, "source_key")
+        .withColumn(
+            "rate",
+            F.expr(
+                f"CASE WHEN size = 0 OR target = 0 THEN 0D WHEN tilt IS NULL THEN {most}D"
+                f" ELSE {most} / (1 + exp(-tilt * size)) END"
+            ),
         )
         .selectExpr("*", "floor(rate) AS base", "u / nullif(rate - floor(rate), 0) AS late")
+        # A document is early in the order if its hash is small for its rate.
         .selectExpr(
-            "doc_id", "source", "source_key", "size", "source_size", "target", "base",
-            # A document is early in the order if its hash is small for its rate.
+            "*",
             f"CASE WHEN late IS NOT NULL THEN least(cast(late / (1 + late) * {1 << 3 * _STEP} AS long), {(1 << 3 * _STEP) - 1}) END AS order",
         )
-        .checkpoint()
+        .drop("u", "tilt", "rate", "late")
     )
+
+
+_COPIES = "cast(base + if(coalesce(order <= cut, false), 1, 0) AS long) AS copies"
+
+
+def _settle(docs: DataFrame, weights, share: float, most: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rates and the cuts, a row per source each, and the rated documents without their texts."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = _measured(docs, "doc_id", "source").checkpoint()
+    lengths = rows.groupBy("source_key", "size").agg(F.count(F.lit(1)).alias("n"), F.first("source").alias("source")).checkpoint()
+    sizes = lengths.groupBy("source_key").agg(F.first("source").alias("source"), F.expr("sum(n * size)").alias("source_size"))
+    targets = source_targets(sizes.select("source", "source_size"), weights, share, most).selectExpr(
+        "coalesce('=' || source, '') AS source_key", "source_size", "target"
+    ).checkpoint()
+    rates = targets.join(_tilts(lengths, targets, most), "source_key", "left").checkpoint()
+    rated = _rated(rows, rates, most).checkpoint()
     need = rated.groupBy("source_key").agg(F.expr("cast(max(target) - sum(base * size) AS double)").alias("need"))
     cuts = _cuts(rated.where("order IS NOT NULL").select("source_key", "size", "order"), need.checkpoint())
+    return rates, cuts, rated
+
+
+def mix(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most: int = MOST) -> DataFrame:
+    """One row per document: how often the mix takes it.
+
+    Returns ``doc_id, source, size, source_size, target, copies, taken``.
+    NULL text has no words and is never taken, and neither is a text without
+    words.  Rows alike in every column get the same number of copies.  A NULL
+    source is a source of its own.  An empty table gives no rows.
+    """
+    _, cuts, rated = _settle(docs, weights, share, most)
     return (
         rated.join(cuts, "source_key", "left")
-        .withColumn("copies", F.expr("base + if(coalesce(order <= cut, false), 1, 0)").cast("long"))
+        .selectExpr("*", _COPIES)
         .select("doc_id", "source", "size", "source_size", "target", "copies", F.expr("copies * size").alias("taken"))
     )
+
+
+def mixed_rows(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most: int = MOST) -> DataFrame:
+    """The rows of ``docs``, each as often as ``mix`` takes it.
+
+    Every row carries its own count, so rows without a key and rows that
+    repeat one are taken like any other.
+    """
+    rates, cuts, _ = _settle(docs, weights, share, most)
+    # One row per source; texts are not shuffled for it.
+    sources = F.broadcast(cuts)
+    return (
+        _rated(_measured(docs, *docs.columns), F.broadcast(rates), most)
+        .join(sources, "source_key", "left")
+        .selectExpr(*docs.columns, _COPIES)
+        .where("copies > 0")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+        .select(*docs.columns)
+    )

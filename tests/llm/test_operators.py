@@ -6,12 +6,14 @@ import json
 import os
 import random
 import uuid
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lakeward.llm import languages, licences, mixing, near_vectors, nearest, quality, queries, sharding, shingle_join, tokens, warc_bundles
 from lakeward.llm.words import word_count
 
@@ -215,3 +217,23 @@ def test_empty_tables_give_no_rows(spark, docs):
         quality.fit_quality(none, none).judge(none),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_near_duplicate_stage_treats_every_row_as_a_document(spark, tmp_path):
+    # Made-up texts.
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(5, a), (5, a), (5, b), (3, a), (None, c), (None, c), (None, d), (7, d), (8, "e " * 9)]
+    spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], DOCS.rsplit(",", 1)[0]).write.parquet(f"{tmp_path}/docs")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.read.parquet(f"{tmp_path}/docs"), "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(3, a), (5, b), (None, c), (7, d), (8, "e " * 9)])
+
+
+def test_mix_stage_counts_rows_without_or_with_repeated_ids_once(spark):
+    rows = [(i % 50 if i % 3 else None, f"word{i % 200} " * (1 + i % 7), "en", "abc"[i % 3], 1) for i in range(600)]
+    table = spark.createDataFrame(rows, DOCS.rsplit(",", 1)[0])
+    expected = Counter()
+    for r in mixing.mix(table).collect():
+        expected[r.doc_id, r.source, r.size] += r.copies
+    got = Counter((r.doc_id, r.source, len(r.text.split())) for r in corpus_pipeline.mix_sources(spark, table, "").collect())
+    assert got == +expected
+    assert any(i is None for i, _, _ in got)
