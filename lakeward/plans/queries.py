@@ -590,28 +590,111 @@ def merge_silver_customers(spark: SparkSession, folder: str) -> DataFrame:
 # --- any table -----------------------------------------------------------------------------
 
 
+def _user_rule_sets(as_of: str) -> dict:
+    """A rule set in SQL for every landed table."""
+    from lakeward.functions.dates import DATE_SHAPE
+    from lakeward.operators.rules import EMAIL_PATTERN
+    from lakeward.plans.validate import RuleSet
+
+    present = lambda c: f"{c} IS NOT NULL AND length(trim({c})) > 0"
+    non_negative = lambda c: f"{c} IS NULL OR {c} >= 0"
+    day = lambda c: f"if({c} RLIKE r'{DATE_SHAPE}', try_cast({c} AS DATE), NULL)"
+    valid_date = lambda c: f"{c} IS NULL OR {day(c)} IS NOT NULL"
+    allowed = lambda c, values: f"{c} IS NULL OR lower({c}) IN ({', '.join(repr(v) for v in values)})"
+    return {
+        "bronze_customers": RuleSet(
+            entity="customers_checked",
+            key="customer_id",
+            order_col="created_date",
+            drop={"customer_id_not_null": "customer_id IS NOT NULL"},
+            warn={
+                "first_name_present": present("first_name"),
+                "email_valid_format": f"email IS NULL OR email RLIKE r'{EMAIL_PATTERN}'",
+                "country_present": present("country"),
+                "status_allowed": allowed("status", presets.CUSTOMER_STATUSES),
+                "created_date_valid_type": valid_date("created_date"),
+            },
+        ),
+        "bronze_orders": RuleSet(
+            entity="orders_checked",
+            key="order_id",
+            order_col="order_date",
+            drop={"order_id_not_null": "order_id IS NOT NULL", "customer_id_not_null": "customer_id IS NOT NULL"},
+            warn={
+                "quantity_positive": "quantity IS NULL OR quantity > 0",
+                "unit_price_non_negative": non_negative("unit_price"),
+                "total_amount_non_negative": non_negative("total_amount"),
+                "order_date_not_future": f"order_date IS NULL OR {day('order_date')} <= DATE'{as_of}'",
+                "order_status_allowed": allowed("order_status", presets.ORDER_STATUSES),
+                "order_date_valid_type": valid_date("order_date"),
+            },
+        ),
+        "bronze_products": RuleSet(
+            entity="products_checked",
+            key="product_id",
+            order_col="created_date",
+            drop={"product_id_not_null": "product_id IS NOT NULL"},
+            warn={
+                "product_name_present": present("product_name"),
+                "unit_price_non_negative": non_negative("unit_price"),
+                "stock_qty_non_negative": non_negative("stock_quantity"),
+                "created_date_valid_type": valid_date("created_date"),
+            },
+        ),
+        "bronze_payments": RuleSet(
+            entity="payments_checked",
+            key="payment_id",
+            order_col="payment_date",
+            drop={"payment_id_not_null": "payment_id IS NOT NULL", "order_id_not_null": "order_id IS NOT NULL"},
+            warn={
+                "amount_non_negative": non_negative("amount"),
+                "payment_method_allowed": allowed("payment_method", presets.PAYMENT_METHODS),
+                "payment_status_allowed": allowed("payment_status", presets.PAYMENT_STATUSES),
+                "payment_date_valid_type": valid_date("payment_date"),
+            },
+        ),
+        "bronze_billing_transactions": RuleSet(
+            entity="billing_checked",
+            key="transaction_id",
+            order_col="billed_date",
+            drop={"transaction_id_not_null": "transaction_id IS NOT NULL"},
+            warn={
+                "customer_id_present": "customer_id IS NOT NULL",
+                "amount_non_negative": non_negative("amount"),
+                "invoice_no_present": present("invoice_no"),
+                "billed_date_valid_type": valid_date("billed_date"),
+            },
+        ),
+        "bronze_metadata": RuleSet(
+            entity="metadata_checked",
+            key="column_id",
+            drop={"column_id_not_null": "column_id IS NOT NULL"},
+            warn={
+                "table_name_present": present("table_name"),
+                "table_description_present": present("table_desc"),
+                "column_description_present": present("column_desc"),
+                "term_name_present": present("term_name"),
+                "data_steward_present": present("data_steward"),
+                "security_classification_present": "security_classification IS NOT NULL",
+                "source_system_tag_present": "tag_name IS NOT NULL",
+                "pii_flag_present": "pii_flag IS NOT NULL",
+            },
+        ),
+    }
+
+
 def validate_any_table(spark: SparkSession, folder: str) -> DataFrame:
-    """A user-written rule set (SQL strings) applied to the billing lines.
+    """User-written rule sets (SQL strings) applied to every landed table.
 
-    Returns the per-rule metrics recorded while the validated table and its
-    quarantine were written.
+    Returns the per-rule metrics recorded while the validated tables and their
+    quarantines were written.
     """
-    from lakeward.plans.validate import RuleSet, validate_table
-
-    rules = RuleSet(
-        entity="billing_checked",
-        key="transaction_id",
-        order_col="billed_date",
-        drop={"transaction_id_not_null": "transaction_id IS NOT NULL"},
-        warn={
-            "customer_id_present": "customer_id IS NOT NULL",
-            "amount_non_negative": "amount IS NULL OR amount >= 0",
-            "invoice_no_present": "invoice_no IS NOT NULL AND length(trim(invoice_no)) > 0",
-            "billed_date_valid_type": "billed_date IS NULL OR try_cast(billed_date AS DATE) IS NOT NULL",
-        },
-    )
-    bronze = spark.read.parquet(f"{folder.rstrip('/')}/bronze_billing_transactions.parquet")
-    return validate_table(Warehouse.fresh(spark), bronze, rules).metrics_frame(spark)
+    from lakeward.plans.validate import validate_table
+
+    wh = Warehouse.fresh(spark)
+    bronze = _bronze(spark, folder)
+    rule_sets = _user_rule_sets(str(run_as_of(spark)))
+    return audits.union_all([validate_table(wh, bronze[name], rules).metrics_frame(spark) for name, rules in rule_sets.items()])
 
 
 # --- delivery and quarantine profiles ------------------------------------------------------
