@@ -1,121 +1,209 @@
 """Text quality by the perplexity of an n-gram model of trusted text.
 
-The model is an interpolated, modified Kneser-Ney bigram model.  Words are
-hashed into a fixed number of classes, so the model has a fixed size whatever
-the corpus: frequent words stand out in their classes, and rare words share
-them evenly.  Counts, discounts and continuation counts are grouped and joined
-as tables.  A document is rejected when its perplexity lies above a high
-quantile of trusted documents of its language that the counts have not seen.
+The model is an interpolated, modified Kneser-Ney bigram model over 64-bit
+hashes of words.  Its counts are tables that grow with the trusted text.  The
+surprise of a text is a sum of one value per word and one per pair of words;
+what the model has not seen adds nothing to a constant.  So one table of
+values serves all texts: each task sends the different keys of its texts to the
+shards of that table, and gets sums per text back.  A document is rejected when
+its perplexity lies above a high quantile of trusted documents of its language
+that the counts have not seen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeward.config import ensure_checkpoint_dir
-from lakeward.llm.words import lean, small_batches, word_hashes
+from lakeward.llm.shingle_join import possibly_in
+from lakeward.llm.words import give_back_memory, small_batches, word_hashes
 
-CLASSES = 1024
 # Share of trusted documents, per language, that the limit lets pass.
 QUANTILE = 0.995
-# No text is rejected unless it is so many standard deviations above its language's mean.
-LEAST_SPREAD = 4.0
 # How far the means of long documents of one language differ, in nats per word.
 LONG_TEXT_SPREAD = 0.08
 # One trusted document in so many sets the limits instead of being counted.
 HELD_OUT = 4
-_START = 0
-_BITS = np.uint64(64 - CLASSES.bit_length() + 1)
-
-
-def word_classes(text: str | None) -> np.ndarray:
-    """The class of each word after a start mark."""
-    return np.concatenate([[_START], (word_hashes(text) >> _BITS)]).astype("<u2")
-
-
-def _pair_codes(classes: np.ndarray) -> np.ndarray:
-    return classes[:-1].astype(np.int64) * CLASSES + classes[1:]
-
-
-def packed_classes(text: Column) -> Column:
-    """Two bytes per word: all that counting needs of a text."""
-
-    @F.pandas_udf("binary")
-    def pack(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in lean(texts):
-            yield batch.map(lambda t: word_classes(t).tobytes())
-
-    return pack(text)
+_START, _END = 0, 1
+_WORDS = 1 << 20  # words that a task holds at a time, unless one text has more
+_SHARD_CHARS = 1 << 25
+_SHARD_KEYS = 1 << 20
+_UNIT = 1 << 16  # values are whole numbers of this part of a nat, so sums do not depend on their order
+
+
+def marked_words(text: str | None) -> np.ndarray:
+    """The hashes of a text's words between a start and an end mark; nothing for a text without words."""
+    words = word_hashes(text)
+    return np.concatenate([[_START], words, [_END]]).astype(np.uint64) if len(words) else words
+
+
+def _hash_on(seed: np.ndarray | np.uint64, x: np.ndarray) -> np.ndarray:
+    """One step of Spark's ``xxhash64`` over a column of longs."""
+    p1, p2, p3, p4, p5 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+    turn = lambda v, n: (v << np.uint64(n)) | (v >> np.uint64(64 - n))
+    h = (seed + p5 + np.uint64(8)) ^ (turn(x * p2, 31) * p1)
+    h = turn(h, 27) * p1 + p4
+    h = (h ^ (h >> np.uint64(33))) * p2
+    h = (h ^ (h >> np.uint64(29))) * p3
+    return h ^ (h >> np.uint64(32))
+
+
+def pair_keys(words: np.ndarray) -> np.ndarray:
+    """Spark's ``xxhash64(before, word)`` of every two neighbours."""
+    return _hash_on(_hash_on(np.uint64(42), words[:-1]), words[1:])
+
+
+def _text_key(text: Column) -> list[Column]:
+    """Equal texts have equal scores, so scores are found by text."""
+    return [F.xxhash64(text).alias("_a"), F.hash(text).alias("_b")]
+
+
+def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[int], pd.DataFrame, list[np.ndarray]]]:
+    """Rows and their marked words, about ``_WORDS`` words at a time."""
+    for batch in batches:
+        rows, held, size = [], [], 0
+        for i, text in enumerate(batch["text"]):
+            words = marked_words(text)
+            if len(words):
+                rows.append(i)
+                held.append(words)
+                size += len(words)
+            if size >= _WORDS or len(rows) == 1 << 16:
+                yield rows, batch, held
+                rows, held, size = [], [], 0
+        if rows:
+            yield rows, batch, held
+        give_back_memory()
 
 
 def count_pairs(texts: DataFrame) -> DataFrame:
-    """``(before, word, n)`` of ``texts(classes)``: how often each pair occurs, summed per task first."""
+    """``(before, word, n)`` of ``texts(text)``: how often each two words follow each other."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(CLASSES * CLASSES, np.int64)
-        for batch in lean(batches):
-            codes = [_pair_codes(np.frombuffer(c, "<u2")) for c in batch["classes"]]
-            if codes:
-                total += np.bincount(np.concatenate(codes), minlength=len(total))
-        code = np.flatnonzero(total)
-        yield pd.DataFrame({"before": code // CLASSES, "word": code % CLASSES, "n": total[code]})
-
-    parts = texts.select("classes").mapInPandas(count, "before long, word long, n long")
-    return parts.groupBy("before", "word").agg(F.sum("n").alias("n"))
+        for _, _, held in _groups(batches):
+            before, word = np.concatenate([w[:-1] for w in held]), np.concatenate([w[1:] for w in held])
+            _, first, n = np.unique(np.concatenate([pair_keys(w) for w in held]), return_index=True, return_counts=True)
+            yield pd.DataFrame({"before": before[first].view(np.int64), "word": word[first].view(np.int64), "n": n})
 
+    parts = texts.select("text").mapInPandas(count, "before long, word long, n long")
+    return parts.groupBy("before", "word").agg(F.sum("n").alias("n"))
 
-def kneser_ney(pairs: DataFrame) -> np.ndarray:
-    """Negative log probabilities of the modified Kneser-Ney model, by ``before * CLASSES + word``.
 
-    The table of pairs has at most ``CLASSES`` squared rows, and so has the
-    result, whatever the corpus.
-    """
-    pairs = pairs.checkpoint()
-    n1, n2, n3, n4 = (x or 0 for x in pairs.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first())
+def _discount(counts: DataFrame, n: str) -> Column:
+    """What modified Kneser-Ney smoothing takes off a count."""
+    n1, n2, n3, n4 = (x or 0 for x in counts.agg(*[F.count_if(F.col(n) == k) for k in (1, 2, 3, 4)]).first())
     y = n1 / (n1 + 2 * n2) if n1 else 0.5
     cut = [
-        max(0.0, min(k, k - (k + 1) * y * b / a)) if a else 0.5 * k
+        max(0.1 * k, min(0.9 * k, k - (k + 1) * y * b / a)) if a else 0.5 * k
         for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))
     ]
-    discount = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
-    contexts = pairs.groupBy("before").agg(F.sum("n").alias("total"), F.sum(discount).alias("freed"))
-    endings = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("contexts"))
-    kept = pairs.join(contexts, "before").select(
-        (F.col("before") * CLASSES + F.col("word")).cast("int").alias("code"), ((F.col("n") - discount) / F.col("total")).cast("float").alias("p")
-    )
-
-    lower = np.ones(CLASSES)  # one imagined context per class keeps every word possible
-    for r in endings.collect():
-        lower[r.word] += r.contexts
-    lower /= lower.sum()
-    freed = np.ones(CLASSES)
-    for r in contexts.collect():
-        freed[r.before] = r.freed / r.total
-    prob = np.outer(freed, lower).ravel()
-    seen = kept.toArrow()
-    prob[seen["code"].to_numpy()] += seen["p"].to_numpy()
-    return -np.log(np.maximum(prob, 1e-12)).astype(np.float32)
-
+    return F.when(F.col(n) == 1, cut[0]).when(F.col(n) == 2, cut[1]).otherwise(cut[2])
 
-def _surprise(classes: np.ndarray, table: np.ndarray) -> tuple:
-    s = table[_pair_codes(classes)].astype(float)
-    return (len(s), float(s.mean()), float(s.var())) if len(s) else (0, None, None)
 
+def kneser_ney(pairs: DataFrame) -> tuple[DataFrame, float, float]:
+    """``(key, value)`` of the words and pairs seen, the surprise of an unknown word, and the variance of surprises.
 
-_MEASURES = "words long, mean double, variance double"
+    The surprise of a word after another, in nats, is that of an unknown word
+    plus the values of both words and of their pair.
+    """
+    pairs = pairs.checkpoint()
+    discount = _discount(pairs, "n")
+    contexts = pairs.groupBy("before").agg(F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("freed")).checkpoint()
+    endings = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("contexts")).checkpoint()
+    cut = _discount(endings, "contexts")
+    words, total, spare = endings.agg(F.count(F.lit(1)), F.sum("contexts"), F.sum(cut)).first()
+    unknown = spare / total / (words + 1) if words else 1.0
+    lower = endings.select("word", ((F.col("contexts") - cut) / F.lit(float(total or 1)) + unknown).alias("lower"))
+    seen = Observation()
+    known = (
+        pairs.join(contexts, "before").join(lower, "word")
+        .select(
+            F.xxhash64("before", "word").alias("key"), "n",
+            ((F.col("n") - discount) / F.col("total")).alias("high"), (F.col("freed") * F.col("lower")).alias("low"),
+        )
+        .select("key", "n", F.log(F.col("low") / (F.col("high") + F.col("low"))).alias("value"), (-F.log(F.col("high") + F.col("low"))).alias("s"))
+        .observe(seen, *[F.expr(f"sum({x})").alias(name) for name, x in (("n", "n"), ("s", "n * s"), ("square", "n * s * s"))])
+    )
+    single = (
+        contexts.select(F.col("before").alias("key"), (-F.log("freed")).alias("value"))
+        .unionByName(lower.select(F.col("word").alias("key"), (log(unknown) - F.log("lower")).alias("value")))
+        .groupBy("key").agg(F.sum("value").alias("value"))
+    )
+    table = single.unionByName(known.select("key", "value"))
+    table = table.select("key", F.round(F.col("value") * _UNIT).cast("long").alias("value")).checkpoint()
+    if not words:
+        return table, 0.0, 1.0
+    n, s, square = (seen.get[x] for x in ("n", "s", "square"))
+    return table, -log(unknown), max(square / n - (s / n) ** 2, 1e-6)
+
+
+def surprises(texts: DataFrame, table: DataFrame, unknown: float) -> DataFrame:
+    """``(_a, _b, words, mean)``: the mean surprise of each different text of ``texts(text)`` that has words."""
+    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    bits = max(4, ceil(log(max(1, chars / _SHARD_CHARS, table.count() / _SHARD_KEYS), 2)))
+    edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    base = round(unknown * _UNIT)
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, batch, held in _groups(batches):
+            keys = np.concatenate([x for w in held for x in (w, pair_keys(w))])
+            order = np.argsort(keys)
+            keys, doc = keys[order], np.repeat(np.arange(len(held), dtype=np.uint16), [2 * len(w) - 1 for w in held])[order]
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            keys, n = keys[first], np.diff(np.append(first, len(doc))).astype(np.uint32)
+            cuts = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
+            at = np.append(first, len(doc))[cuts]
+            a, b = batch["_a"].to_numpy()[rows], batch["_b"].to_numpy()[rows]
+            size = np.array([len(w) - 1 for w in held], np.int64)
+            for s in range(1 << bits):
+                yield pd.DataFrame({
+                    "shard": [s], "a": [a.tobytes()], "b": [b.tobytes()], "size": [size.tobytes() if s == 0 else b""],
+                    "keys": [keys[cuts[s] : cuts[s + 1]].tobytes()], "n": [n[cuts[s] : cuts[s + 1]].tobytes()], "doc": [doc[at[s] : at[s + 1]].tobytes()],
+                })
+
+    def answer(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        key = known["key"].to_numpy().view(np.uint64)
+        order = np.argsort(key)
+        key, value = np.append(key[order], np.uint64(2**64 - 1)), np.append(known["value"].to_numpy()[order], 0)
+        out = []
+        for r in asked.itertuples():
+            a, b = np.frombuffer(r.a, np.int64), np.frombuffer(r.b, np.int32)
+            want = np.frombuffer(r.keys, np.uint64)
+            at = np.searchsorted(key, want)
+            each = np.repeat(np.where(key[at] == want, value[at], 0), np.frombuffer(r.n, np.uint32))
+            # Whole numbers below 2**53: these sums are exact.
+            total = np.bincount(np.frombuffer(r.doc, np.uint16), each, len(a)).astype(np.int64)
+            size = np.frombuffer(r.size, np.int64) if r.size else np.zeros(len(a), np.int64)
+            use = (total != 0) | (size != 0)
+            out.append(pd.DataFrame({"_a": a, "_b": b, "size": size, "total": total + size * base})[use])
+        give_back_memory()
+        return pd.concat(out) if out else pd.DataFrame({"_a": [], "_b": [], "size": [], "total": []})
+
+    asked = texts.where("text IS NOT NULL").select("text", *_text_key(F.col("text"))).mapInPandas(
+        ask, "shard int, a binary, b binary, size binary, keys binary, n binary, doc binary"
+    )
+    known = table.withColumn("shard", F.shiftrightunsigned("key", 64 - bits).cast("int"))
+    sums = asked.groupBy("shard").cogroup(known.groupBy("shard")).applyInPandas(answer, "_a long, _b int, size long, total long")
+    # Copies of a text add as much to both sums.
+    return sums.groupBy("_a", "_b").agg(
+        (F.max("size") - 1).alias("words"), (F.sum("total") / F.sum("size") / _UNIT).alias("mean")
+    )
 
 
 @dataclass
 class QualityModel:
-    """Surprise per pair of word classes, and the limits of each language."""
+    """Values of words and pairs, the surprise of an unknown word, its variance, and the limits of each language."""
 
-    table: np.ndarray
+    table: DataFrame
+    unknown: float
+    variance: float
     limits: DataFrame
 
     def judge(self, docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -125,28 +213,42 @@ class QualityModel:
         no perplexity.  A language without trusted text has no limit and keeps
         all its texts.  Columns of these four names are replaced.
         """
-        table = self.table
-
-        @F.pandas_udf(_MEASURES)
-        def measure(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            for batch in lean(texts):
-                yield pd.DataFrame([_surprise(word_classes(t), table) for t in batch], columns=["words", "mean", "variance"])
-
         own = [c for c in docs.columns if c not in ("words", "perplexity", "perplexity_limit", "kept")]
-        # Spark would run a deterministic function again for every filter on its result.
-        measured = docs.select(*own, measure.asNondeterministic()(F.col(text)).alias("_measure"))
-        limits = self.limits.toDF("_lang", "_mean", "_variance", "_limit")
-        joined = measured.join(limits, F.col(lang).eqNullSafe(F.col("_lang")), "left")
-        limit = F.expr(f"_mean + _limit * sqrt(_variance / nullif(_measure.words, 0) + {LONG_TEXT_SPREAD**2})")
+        found = surprises(docs.select(F.col(text).alias("text")), self.table, self.unknown).withColumnRenamed("words", "_words")
+        limits = self.limits.toDF("_lang", "_centre", "_limit")
+        joined = (
+            docs.select(*own, *_text_key(F.col(text)))
+            .join(found, ["_a", "_b"], "left")
+            .join(F.broadcast(limits), F.col(lang).eqNullSafe(F.col("_lang")), "left")
+        )
+        limit = F.expr(f"_centre + _limit * sqrt({self.variance} / nullif(_words, 0) + {LONG_TEXT_SPREAD**2})")
         return joined.select(
             *own,
-            F.col("_measure.words").alias("words"),
-            F.exp("_measure.mean").alias("perplexity"),
+            F.coalesce("_words", F.lit(0)).cast("long").alias("words"),
+            F.exp("mean").alias("perplexity"),
             F.exp(limit).alias("perplexity_limit"),
-            (F.col("_measure.mean").isNotNull() & F.coalesce(F.col("_measure.mean") <= limit, F.lit(True))).alias("kept"),
+            (F.col("mean").isNotNull() & F.coalesce(F.col("mean") <= limit, F.lit(True))).alias("kept"),
         )
 
 
+def language_limits(unseen: DataFrame, variance: float, quantile: float = QUANTILE) -> DataFrame:
+    """``(lang, centre, limit)`` from ``unseen(lang, words, mean)``: the limit in standard deviations above the centre.
+
+    The quantile of a language's own texts is its limit.  A language with too
+    few texts to have such a quantile takes that of all languages together.
+    """
+    centre = unseen.groupBy("lang").agg(F.expr("percentile_approx(mean, 0.5, 10000)").alias("centre"))
+    away = (
+        unseen.join(F.broadcast(centre.withColumnRenamed("lang", "of")), F.col("lang").eqNullSafe(F.col("of")))
+        .select("lang", "centre", F.expr(f"(mean - centre) / sqrt({variance} / words + {LONG_TEXT_SPREAD**2})").alias("away"))
+        .checkpoint()
+    )
+    top = F.expr(f"percentile_approx(away, {quantile}, 10000)")
+    together = away.agg(top).first()[0]
+    own = F.greatest(F.lit(4.0), F.when(F.count(F.lit(1)) * (1 - quantile) >= 1 - 1e-9, top).otherwise(F.lit(together).cast("double")))
+    return away.groupBy("lang", "centre").agg(own.alias("limit")).checkpoint()
+
+
 def fit_quality(
     docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
     quantile: float = QUANTILE,
@@ -158,32 +260,15 @@ def fit_quality(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     small_batches(docs.sparkSession)
-    good = (
-        docs.where(F.col(text).isNotNull() & F.col(key).isNotNull())
-        .select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.xxhash64(text).alias("fold"), packed_classes(F.col(text)).alias("classes"))
-        # Labels grow with the corpus, so they are never broadcast.
-        .join(trusted.select(F.col(key).alias("key")).distinct().hint("merge"), "key", "left_semi")
-        .select("lang", (F.pmod("fold", F.lit(HELD_OUT)) == 0).alias("held_out"), "classes")
-        .checkpoint()
-    )
-    table = kneser_ney(count_pairs(good.where("NOT held_out")))
-
-    @F.pandas_udf(_MEASURES)
-    def measure(packed: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in lean(packed):
-            rows = [_surprise(np.frombuffer(c, "<u2"), table) for c in batch]
-            yield pd.DataFrame(rows, columns=["words", "mean", "variance"])
-
-    unseen = good.where("held_out").select("lang", measure("classes").alias("m")).select("lang", "m.*").where("words > 0").checkpoint()
-    centre = unseen.groupBy("lang").agg(
-        F.expr("percentile_approx(mean, 0.5)").alias("centre"), F.expr("sum(variance * words) / sum(words)").alias("var")
-    )
-    away = f"(mean - centre) / sqrt(var / words + {LONG_TEXT_SPREAD**2})"
-    limits = (
-        unseen.join(centre.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")))
-        .select("lang", "centre", "var", F.expr(away).alias("away"))
-        .groupBy("lang", "centre", "var")
-        .agg(F.greatest(F.expr(f"percentile_approx(away, {quantile}, 10000)"), F.lit(LEAST_SPREAD)).alias("limit"))
-        .checkpoint()
+    # Labels grow with the corpus, so they are never broadcast.
+    ids = trusted.select(F.col(key).alias("id")).where("id IS NOT NULL").distinct()
+    rows = docs.where(F.col(text).isNotNull() & F.col(key).isNotNull()).select(
+        F.col(key).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"), *_text_key(F.col(text))
     )
-    return QualityModel(table, limits)
+    likely = possibly_in(ids)  # so that other texts are not shuffled
+    good = lambda df: likely(df).join(ids.hint("merge"), "id", "left_semi")
+    held_out = F.pmod("_a", F.lit(HELD_OUT)) == 0
+    table, unknown, variance = kneser_ney(count_pairs(good(rows.where(~held_out))))
+    held = good(rows.where(held_out))
+    unseen = held.select("lang", "_a", "_b").join(surprises(held.select("text"), table, unknown), ["_a", "_b"])
+    return QualityModel(table, unknown, variance, language_limits(unseen.select("lang", "words", "mean").checkpoint(), variance, quantile))

@@ -125,7 +125,7 @@ def _lists(size: int, percent: int, ranks: np.ndarray):
     return run
 
 
-def _possibly_in(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def possibly_in(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps all rows whose id is in ``ids``, and few others while these are few."""
     slot = F.pmod(F.xxhash64("id"), F.lit(_SLOTS)).cast("int")
     bits = np.zeros(_SLOTS, bool)
@@ -234,7 +234,7 @@ def similar_documents(
         ids = rows["id"].to_numpy()
         return pd.DataFrame({"id": ids, "to": ids[least_labels(a, b, len(ids))]})
 
-    links = _possibly_in(groups.select(F.col("node").alias("id")))(known).join(dealt, "id").groupBy("component", "a", "b").applyInPandas(join, "id long, to long")
+    links = possibly_in(groups.select(F.col("node").alias("id")))(known).join(dealt, "id").groupBy("component", "a", "b").applyInPandas(join, "id long, to long")
     links = links.unionByName(same.join(first.where("copies > 1"), "digest").select("id", "to"))
     components = connected_components(links, "id", "to")
     return (

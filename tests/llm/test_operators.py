@@ -237,3 +237,15 @@ def test_mix_stage_counts_rows_without_or_with_repeated_ids_once(spark):
     got = Counter((r.doc_id, r.source, len(r.text.split())) for r in corpus_pipeline.mix_sources(spark, table, "").collect())
     assert got == +expected
     assert any(i is None for i, _, _ in got)
+
+
+
+def test_quality_model_keeps_every_word_and_pair(spark):
+    # Made-up texts of 3,000 different words.
+    texts = [" ".join(f"w{(i * 7 + k) % 3000}" for k in range(60)) for i in range(600)]
+    table, unknown, _ = quality.kneser_ney(quality.count_pairs(spark.createDataFrame([(t,) for t in texts], "text string")))
+    values = {r.key % 2**64: r.value / 65536 for r in table.collect()}
+    words = {int(w) for t in texts for w in quality.marked_words(t)}
+    pairs = {int(p) for t in texts for p in quality.pair_keys(quality.marked_words(t))}
+    assert len(words) == 3002
+    assert set(values) == words | pairs
