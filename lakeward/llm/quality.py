@@ -245,7 +245,7 @@ def language_limits(unseen: DataFrame, variance: float, quantile: float = QUANTI
     )
     top = F.expr(f"percentile_approx(away, {quantile}, 10000)")
     together = away.agg(top).first()[0]
-    own = F.greatest(F.lit(4.0), F.when(F.count(F.lit(1)) * (1 - quantile) >= 1 - 1e-9, top).otherwise(F.lit(together).cast("double")))
+    own = F.when(F.count(F.lit(1)) * (1 - quantile) >= 1 - 1e-9, top).otherwise(F.lit(together).cast("double"))
     return away.groupBy("lang", "centre").agg(own.alias("limit")).checkpoint()
 
 

@@ -249,3 +249,13 @@ def test_quality_model_keeps_every_word_and_pair(spark):
     pairs = {int(p) for t in texts for p in quality.pair_keys(quality.marked_words(t))}
     assert len(words) == 3002
     assert set(values) == words | pairs
+
+
+def test_quality_limit_is_the_quantile_of_the_language(spark):
+    rng = np.random.default_rng(3)
+    rows = [("en", 100, float(x)) for x in rng.normal(8, 0.2, 4000)] + [("fr", 100, float(x)) for x in rng.normal(9, 0.2, 20)]
+    spread = (4.0 / 100 + quality.LONG_TEXT_SPREAD**2) ** 0.5
+    limits = {r.lang: r for r in quality.language_limits(spark.createDataFrame(rows, "lang string, words long, mean double"), 4.0).collect()}
+    means = [m for lang, _, m in rows if lang == "en"]
+    assert np.mean([m <= limits["en"].centre + limits["en"].limit * spread for m in means]) == pytest.approx(0.995, abs=0.001)
+    assert limits["fr"].limit == pytest.approx(limits["en"].limit, abs=0.3)
