@@ -102,10 +102,10 @@ def fit_languages(
     families: Mapping[str, tuple[str, ...]] = FAMILIES,
     texts_per_language: int = TEXTS_PER_LANGUAGE,
 ) -> LanguageModel:
-    """Fit on at most ``texts_per_language`` texts of every language.
+    """Fit on at most ``texts_per_language`` different texts of every language.
 
     The texts are those with the smallest hashes, so a rerun takes the same
-    ones.  Rows with NULL in either column or without letters are passed over.
+    ones, and copies of a text count once.  Rows with NULL in either column or without letters are passed over.
     Without any example the model answers ``und``; with one language it
     answers that one.
     """
@@ -117,12 +117,17 @@ def fit_languages(
         for batch in lean(texts):
             yield batch.map(lambda t: trigram_features(t).tolist())
 
-    usable = examples.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    chosen = (
-        usable.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("order"))
-        .selectExpr("lang", "text", "row_number() OVER (PARTITION BY lang ORDER BY order) AS place")
+    usable = examples.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
+        F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("order")
+    )
+    first = (
+        usable.select("lang", "order")
+        .distinct()
+        .selectExpr("lang", "order", "row_number() OVER (PARTITION BY lang ORDER BY order) AS place")
         .where(F.col("place") <= texts_per_language)
+        .select("lang", "order")
     )
+    chosen = usable.join(F.broadcast(first), ["lang", "order"]).groupBy("lang", "order").agg(F.min("text").alias("text"))
     data = chosen.select("lang", array_to_vector(features("text")).alias("features")).repartition(4, "lang").cache()
     try:
         present = sorted(r.lang for r in data.select("lang").distinct().collect())

@@ -239,6 +239,16 @@ def test_mix_stage_counts_rows_without_or_with_repeated_ids_once(spark):
     assert any(i is None for i, _, _ in got)
 
 
+def test_languages_are_learnt_from_different_texts(spark):
+    # Made-up texts: one copied often, beside others of its language.
+    rows = [("aaa bbb", "xx")] * 300 + [(f"ccc ddd {'ccc ' * i}", "xx") for i in range(20)] + [(f"eee fff {'fff ' * i}", "yy") for i in range(20)]
+    seen = []
+    plane = languages._plane
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(languages, "_plane", lambda data, positive: (seen.append(data.groupBy("lang").count().collect()), plane(data, positive))[1])
+        languages.fit_languages(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=21)
+    assert {r.lang: r["count"] for r in seen[0]} == {"xx": 21, "yy": 20}
+
 
 def test_quality_model_keeps_every_word_and_pair(spark):
     # Made-up texts of 3,000 different words.
