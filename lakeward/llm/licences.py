@@ -1,7 +1,8 @@
 """Licences of files, from their own notices or from the nearest directory that has one.
 
-A file's lines and paragraphs are compared with templates of licence notices
-by the cosine of their TF-IDF vectors.  Licence files (``LICENSE``,
+A file's lines and paragraphs are compared with templates of licence notices,
+titles and file headers, and whole files and comment blocks with full licence
+texts, by the cosine of their TF-IDF vectors.  Licence files (``LICENSE``,
 ``COPYING`` and the like) also speak for their directory: a file without a
 notice inherits from the nearest directory above it.  Everything is a
 DataFrame expression.
@@ -11,8 +12,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from itertools import accumulate
 from math import log, sqrt
+from operator import or_
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +36,38 @@ TEMPLATES = {
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
 }
+_GNU = (
+    "This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License"
+    " as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+)
+# Titles of licence files, and the paragraphs of the standard file headers that name the licence.
+HEADERS = {
+    "Apache-2.0": (
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+        " You may obtain a copy of the License at",
+    ),
+    "MIT": ("MIT License", "The MIT License (MIT)"),
+    "GPL-2.0": ("GNU GENERAL PUBLIC LICENSE Version 2, June 1991", _GNU.format(what="program", kind="", version=2)),
+    "GPL-3.0": ("GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", _GNU.format(what="program", kind="", version=3)),
+    "LGPL-2.1": ("GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999", _GNU.format(what="library", kind="Lesser ", version=2.1)),
+    "LGPL-3.0": ("GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007", _GNU.format(what="library", kind="Lesser ", version=3)),
+    "AGPL-3.0": ("GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007", _GNU.format(what="program", kind="Affero ", version=3)),
+    "MPL-2.0": (
+        "Mozilla Public License Version 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed"
+        " with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ),
+    "BSD-2-Clause": ("BSD 2-Clause License",),
+    "BSD-3-Clause": ("BSD 3-Clause License",),
+    "CC-BY-4.0": ("Creative Commons Attribution 4.0 International Public License",),
+    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International Public License",),
+    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International Public License",),
+}
+# Full texts, without the lines that name a copyright holder.
+TEXTS = {p.stem: p.read_text("utf-8") for p in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))}
+# Every full text has one of these.
+_LEGAL = r"(?i)licen[cs]e|hereby\s+granted|redistribution"
 COSINE = 0.8
 WORD = r"[a-z0-9]+(?:\.[0-9]+)*"
 LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying|notice)([._-][^/]*)?$"
@@ -39,8 +76,8 @@ LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying|notice)([._-][^/]*)?$"
 class _Templates:
     """Weights of the templates' words."""
 
-    def __init__(self, templates: Mapping[str, str], cosine: float):
-        words = {name: Counter(re.findall(WORD, text.lower())) for name, text in templates.items()}
+    def __init__(self, templates: Iterable[tuple[str, str]], cosine: float):
+        words = {(name, n): Counter(re.findall(WORD, text.lower())) for n, (name, text) in enumerate(templates)}
         seen = Counter(w for counts in words.values() for w in counts)
         # A word that no template holds weighs the most.
         self.unseen = log(1 + len(words)) + 1
@@ -50,10 +87,14 @@ class _Templates:
         # A passage that reaches the cosine holds at least one of these words:
         # the template's other words together weigh too little.
         self.telling: set[str] = set()
+        # It also holds at least so many of the template's words: fewer weigh too little, even the heaviest.
+        self.least: dict[tuple[str, int], int] = {}
         for name, counts in words.items():
             raw = {w: n * self.idf[w] for w, n in counts.items()}
             length = sqrt(sum(x * x for x in raw.values()))
             self.weights[name] = {w: x / length for w, x in raw.items()}
+            heaviest = accumulate(sorted((x * x for x in self.weights[name].values()), reverse=True))
+            self.least[name] = 1 + sum(x < cosine * cosine - 1e-9 for x in heaviest)
             common = 0.0
             # Short words are the usual ones in any text, so long words are left to tell.
             for w in sorted(raw, key=lambda w: (len(w), w)):
@@ -62,27 +103,25 @@ class _Templates:
                     self.telling.add(w)
 
 
-def own_licences(
-    files: DataFrame, path: str = "path", text: str = "text", templates: Mapping[str, str] = TEMPLATES, cosine: float = COSINE
-) -> DataFrame:
-    """``(path, licence, score)`` of the files that hold a notice: the best match of each.
+_BLOCK = r"\r?\n[ \t]*\r?\n"
+# Lines of comment marks alone also end a paragraph.
+_PARAGRAPH = r"\r?\n[ \t/*#;%!-]*(?=\r?\n)"
 
-    Passages are single lines and whole paragraphs, so notices wrapped over
-    several lines count too.  Only passages with a telling word are broken up.
-    """
-    known = _Templates(templates, cosine)
-    words = F.regexp_extract_all(F.lower("passage"), F.lit(WORD), 0)
-    telling = F.array(*[F.lit(w) for w in sorted(known.telling)])
-    pattern = r"(?i)(?<![a-z0-9])(?:" + "|".join(map(re.escape, sorted(known.telling))) + ")(?![a-z0-9])"
-    passages = (
-        files.where(F.col(path).isNotNull() & F.col(text).rlike(pattern))
-        .select(F.col(path).alias("path"), F.array_union(F.split(text, r"\r?\n"), F.split(text, r"\r?\n[ \t]*\r?\n")).alias("all"))
-        .select("path", F.posexplode("all").alias("at", "passage"))
-        .select("path", "at", words.alias("words"))
-        .where(F.arrays_overlap("words", telling))
+
+def _may_match(words: F.Column, known: _Templates) -> F.Column:
+    """Whether ``words`` hold enough of any template's words."""
+    literal = lambda each: F.array(*[F.lit(w) for w in sorted(each)])
+    # Bound to a variable, so that the words are taken from the text once.
+    shared = F.transform(F.array(words), lambda w: F.array_intersect(w, literal(known.idf)))
+    return F.exists(
+        shared, lambda w: reduce(or_, [F.size(F.array_intersect(w, literal(known.weights[t]))) >= n for t, n in known.least.items()])
     )
+
+
+def _matches(passages: DataFrame, known: _Templates, cosine: float) -> DataFrame:
+    """``(path, best)`` of ``passages(path, at, words)``: the best match of each file."""
     terms = passages.select("path", "at", F.explode("words").alias("word")).groupBy("path", "at", "word").agg(F.count(F.lit(1)).alias("n"))
-    table = files.sparkSession.createDataFrame(
+    table = passages.sparkSession.createDataFrame(
         [(w, idf, *[known.weights[t].get(w, 0.0) for t in known.names]) for w, idf in known.idf.items()],
         "word string, idf double, " + ", ".join(f"t{i} double" for i in range(len(known.names))),
     )
@@ -91,15 +130,49 @@ def own_licences(
     scores = terms.join(F.broadcast(table), "word", "left").groupBy("path", "at").agg(
         F.greatest(
             *[
-                F.struct((F.coalesce(F.sum(weight * F.col(f"t{i}")), F.lit(0.0)) / length).alias("score"), F.lit(t).alias("licence"))
-                for i, t in enumerate(known.names)
+                F.struct((F.coalesce(F.sum(weight * F.col(f"t{i}")), F.lit(0.0)) / length).alias("score"), F.lit(name).alias("licence"))
+                for i, (name, _) in enumerate(known.names)
             ]
         ).alias("best")
     )
+    return scores.where(F.col("best.score") >= cosine).groupBy("path").agg(F.max("best").alias("best"))
+
+
+def own_licences(
+    files: DataFrame, path: str = "path", text: str = "text", templates: Mapping[str, str] = TEMPLATES, cosine: float = COSINE,
+    headers: Mapping[str, Iterable[str]] = HEADERS, texts: Mapping[str, str] = TEXTS,
+) -> DataFrame:
+    """``(path, licence, score)`` of the files that hold a licence or a notice: the best match of each.
+
+    Passages are single lines and whole paragraphs, so notices wrapped over
+    several lines count too.  Only passages with a telling word are broken up.
+    Whole files and comment blocks are compared with the full texts; such a
+    match goes before one with a notice, as licences name others.
+    """
+    notices = _Templates([*templates.items(), *((name, t) for name, each in headers.items() for t in each)], cosine)
+    full = _Templates(texts.items(), cosine)
+    words = F.regexp_extract_all(F.lower("passage"), F.lit(WORD), 0)
+    pattern = r"(?i)(?<![a-z0-9])(?:" + "|".join(map(re.escape, sorted(notices.telling))) + ")(?![a-z0-9])"
+    named = files.where(F.col(path).isNotNull()).select(F.col(path).alias("path"), F.col(text).alias("text"))
+    split = lambda by: F.split("text", by)
+    lines = (
+        named.where(F.col("text").rlike(pattern))
+        .select("path", F.posexplode(F.array_union(F.array_union(split(r"\r?\n"), split(_BLOCK)), split(_PARAGRAPH))).alias("at", "passage"))
+        .where(F.col("passage").rlike(pattern))
+        .where(_may_match(words, notices))
+        .select("path", "at", words.alias("words"))
+    )
+    blocks = (
+        named.where(F.col("text").rlike(_LEGAL))
+        .select("path", F.posexplode(F.array_union(F.array("text"), split(_BLOCK))).alias("at", "passage"))
+        .where(F.col("passage").rlike(_LEGAL))
+        .where(_may_match(words, full))
+        .select("path", "at", words.alias("words"))
+    )
+    found = _matches(lines, notices, cosine).withColumn("whole", F.lit(0)).unionByName(_matches(blocks, full, cosine).withColumn("whole", F.lit(1)))
     return (
-        scores.where(F.col("best.score") >= cosine)
-        .groupBy("path")
-        .agg(F.max("best").alias("best"))
+        found.groupBy("path")
+        .agg(F.max_by("best", "whole").alias("best"))
         .select("path", "best.licence", F.round("best.score", 9).alias("score"))
     )
 

@@ -269,3 +269,24 @@ def test_quality_limit_is_the_quantile_of_the_language(spark):
     means = [m for lang, _, m in rows if lang == "en"]
     assert np.mean([m <= limits["en"].centre + limits["en"].limit * spread for m in means]) == pytest.approx(0.995, abs=0.001)
     assert limits["fr"].limit == pytest.approx(limits["en"].limit, abs=0.3)
+
+
+def test_licence_files_and_file_headers_are_recognised(spark):
+    gnu = """/*
+ * Made-up tool.
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ */
+int x;
+"""
+    holder = "Copyright (c) 2020, Some Body and Others\n\n"  # made up
+    rows = [(f"{name}/LICENSE", holder + text, name) for name, text in licences.TEXTS.items()]
+    rows += [("t/LICENSE", "MIT License\n\n" + holder, "MIT"), ("g/a.c", gnu, "GPL-2.0")]
+    rows += [("b/a.c", "/* " + licences.TEXTS["BSD-3-Clause"].replace("\n", "\n * ") + "*/\n\nint x;", "BSD-3-Clause")]
+    rows += [("n/a.txt", "He had a license to drive, and permission was granted.", None), ("MIT/src/a.c", "int x;", "MIT")]
+    files = spark.createDataFrame([r[:2] for r in rows], "path string, text string")
+    got = {r.path: r.licence for r in licences.file_licences(files).collect()}
+    assert got == {path: name for path, _, name in rows}
