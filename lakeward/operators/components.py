@@ -5,9 +5,9 @@ of a node to the smallest node it knows, and a *small star* step does the same
 for the smaller neighbours.  Both keep components intact, and the edges turn
 into one star per component after a number of steps that grows with the
 logarithm of the component's size, so long chains need few rounds and there is
-no round limit.  Minimums are combined before the shuffle, and the
-minimums are checkpointed before they are joined back, so adaptive execution
-can split the edges of a node with very many neighbours over several tasks.
+no round limit.  Minimums are combined before the shuffle and stored before
+they are joined back, so adaptive execution can split the edges of a node with
+very many neighbours over several tasks.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.config import ensure_checkpoint_dir
+from lakeward.sources.interim import stored
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -24,7 +24,7 @@ def _fingerprint(edges: DataFrame) -> tuple:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
-    least = both.groupBy("hi").agg(F.min("lo").alias("least")).checkpoint()
+    least = stored(both.groupBy("hi").agg(F.min("lo").alias("least")))
     # Here "hi" is the node itself and "lo" any neighbour.
     return (
         both.where("lo > hi")
@@ -35,7 +35,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("hi").agg(F.min("lo").alias("least")).checkpoint()
+    least = stored(edges.groupBy("hi").agg(F.min("lo").alias("least")))
     moved = (
         edges.join(least, "hi").where("lo > least").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
     )
@@ -49,16 +49,12 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     links from a node to itself are ignored; repeats and directions do not
     matter.  Nodes without links are not returned.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    edges = (
-        links.where(F.col(a) != F.col(b))
-        .select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
-        .distinct()
-        .checkpoint()
+    edges = stored(
+        links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct()
     )
     seen = _fingerprint(edges)
     while seen[0]:
-        edges = _small_star(_large_star(edges).checkpoint()).checkpoint()
+        edges = stored(_small_star(stored(_large_star(edges))))
         now = _fingerprint(edges)
         if now == seen:
             break

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from lakeward.operators.components import connected_components
 from lakeward.operators.identity import duplicate_clusters
 
 EMAIL = re.compile(r"^[^@\s]+@[^@\s]+\.[^@\s]+$")
@@ -62,3 +63,9 @@ def test_long_chain_is_one_cluster(spark):
     rows = [(i, f"m{j}@x.io") for i in range(1000) for j in (i, i + 1)]
     df = spark.createDataFrame(rows, "customer_id bigint, email string")
     assert _clusters(df) == {i: (0, 1000) for i in range(1000)}
+
+
+def test_size_estimate_stays_small_over_the_rounds(spark):
+    links = spark.range(200).selectExpr("id AS a", "id + 1 AS b")
+    size = connected_components(links, "a", "b")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert int(size.toString()) < 1 << 40
