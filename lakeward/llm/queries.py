@@ -12,7 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm import languages, licences, mixing, near_vectors, nearest, quality, sharding, shingle_join, tokens, warc_bundles
+from lakeward.llm import (
+    centroids, languages, licences, mixing, near_vectors, nearest, passages, quality, search, sharding, shingle_join, tokens, warc_bundles,
+)
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -102,3 +104,19 @@ def licensed_files(files: DataFrame) -> DataFrame:
     """The licence of each of ``files(path, text, doc_id)``, with its document."""
     found = licences.file_licences(files)
     return found.withColumn("doc_id", F.regexp_extract("path", r"(\d+)[^/]*$", 1).cast("long"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by their words."""
+    return search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in 40 clusters, with their distances and how tight each cluster is."""
+    return centroids.with_inertia(*centroids.cluster_vectors(_table(spark, folder, "embeddings")))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of every document, and a digest of what is left without passages that occur earlier."""
+    left = passages.without_repeats(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))

@@ -27,7 +27,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -125,8 +125,8 @@ def _lists(size: int, percent: int, ranks: np.ndarray):
     return run
 
 
-def possibly_in(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps all rows whose id is in ``ids``, and few others while these are few."""
+def may_be_in(ids: DataFrame) -> Column:
+    """A condition on ``id`` that holds for all of ``ids``, and for few others while these are few."""
     slot = F.pmod(F.xxhash64("id"), F.lit(_SLOTS)).cast("int")
     bits = np.zeros(_SLOTS, bool)
     bits[ids.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
@@ -137,7 +137,13 @@ def possibly_in(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
         at = slots.to_numpy()
         return pd.Series((packed[at >> 3] >> (7 - (at & 7))) & 1 == 1)
 
-    return lambda df: df.where(hit(slot))
+    return hit(slot)
+
+
+def possibly_in(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps all rows whose id is in ``ids``, and few others while these are few."""
+    held = may_be_in(ids)
+    return lambda df: df.where(held)
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:

@@ -66,9 +66,10 @@ def word_runs(data: bytes) -> Iterator[list[bytes]]:
             yield words
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash per word, A-Z lower-cased, in text order."""
-    data = (text or "").encode("utf-8", "replace").lower()
+def word_hashes(text: str | None, exact: bool = False) -> np.ndarray:
+    """A 64-bit hash per word, in text order; A-Z lower-cased unless ``exact``."""
+    data = (text or "").encode("utf-8", "replace")
+    data = data if exact else data.lower()
     runs = [np.fromiter(map(xxh3_64_intdigest, w), np.uint64, len(w)) for w in word_runs(data)]
     return np.concatenate(runs) if runs else np.empty(0, np.uint64)
 
