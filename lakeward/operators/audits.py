@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.columns import contains_any, trim_spaces
+from lakeward import presets
+from lakeward.functions.columns import contains_any, lower_equals, trim_spaces
 from lakeward.functions.dates import is_valid_date
 from lakeward.operators.cleanse import VERDICT
 
@@ -159,9 +160,43 @@ def table_row_counts(tables: Mapping[str, DataFrame], count_name: str = "row_cou
     )
 
 
+def audit_stored_keys(entity: str, key: str, silver: DataFrame, quarantined: DataFrame | None = None) -> DataFrame:
+    """Faulty keys of a stored silver table and its quarantine, whoever wrote them.
+
+    A key is faulty if it is NULL, if silver holds it more than once, or if
+    quarantine does not hold as many rows as fail in silver.  NULL keys are
+    one key.  Both tables are reduced to counts per key in one grouping.
+    """
+    rows = silver.select(F.col(key).alias("key_value"), F.lit(1).alias("s"), (F.col(VERDICT) == 0).cast("int").alias("f"), F.lit(0).alias("q"))
+    if quarantined is not None:
+        rows = rows.unionByName(quarantined.select(F.col(key).alias("key_value"), F.lit(0).alias("s"), F.lit(0).alias("f"), F.lit(1).alias("q")))
+    counts = rows.groupBy("key_value").agg(
+        F.sum("s").alias("silver_rows"), F.coalesce(F.sum("f"), F.lit(0)).alias("silver_failed"), F.sum("q").alias("quarantine_rows")
+    )
+    # Tables without a quarantine have nothing to match.
+    mismatch = F.col("silver_failed") != F.col("quarantine_rows")
+    flagged = counts.withColumns({"duplicate_key": F.col("silver_rows") > 1, "quarantine_mismatch": mismatch})
+    return flagged.where("key_value IS NULL OR duplicate_key OR quarantine_mismatch").select(F.lit(entity).alias("entity"), "*")
+
+
 # --- gold reports -------------------------------------------------------------
 
 
+def report_gold_counts(scored: DataFrame) -> DataFrame:
+    """``(table_name, row_count)`` of the main gold tables, counted in one pass over the scored catalog."""
+    compliant = F.col("is_compliant") == 1
+    tables = {
+        "gold_sensitive_metadata": contains_any("column_name", presets.SENSITIVE_NAME_WORDS),
+        "gold_non_compliant_metadata": ~compliant,
+        "gold_classified_metadata": F.lit(True),
+        "gold_compliant_metadata": compliant,
+        "gold_pii_metadata": lower_equals("pii_flag", presets.PII_TRUE),
+    }
+    counts = scored.agg(*[F.count_if(c).alias(name) for name, c in tables.items()])
+    each = ", ".join(f"'{name}', {name}" for name in tables)
+    return counts.selectExpr(f"stack({len(tables)}, {each}) AS (table_name, row_count)")
+
+
 def count_by(df: DataFrame, col: str | Column, name: str | None = None, count_name: str = "record_count") -> DataFrame:
     """Rows per distinct value (NULL is a group), as ``(value, record_count)``."""
     c = F.col(col) if isinstance(col, str) else col

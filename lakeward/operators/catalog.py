@@ -196,3 +196,88 @@ def catalog_change_log(
         F.col("c.old_value").alias("old_value"),
         F.col("c.new_value").alias("new_value"),
     )
+
+
+# Governance fields that can be proposed: those that columns of one table share, and those that columns of one name share.
+TABLE_FIELDS = ("table_desc", "data_steward", "tag_name")
+NAME_FIELDS = ("column_desc", "term_name", "security_classification", "pii_flag")
+
+
+def propose_fixes(catalog: DataFrame) -> DataFrame:
+    """A value for every governance field that the current catalog lacks.
+
+    Returns ``(column_id, field_name, proposed_value, evidence)``, one row per
+    current column and missing field.  ``history`` is the latest value that an
+    extract of the same column has.  ``peers`` is the most frequent value among
+    the current columns of the same table or, for fields that describe a
+    column, of the same name in any case; ties go to the smallest value.
+    Otherwise the evidence is ``none`` and the value NULL.
+    """
+    fields = TABLE_FIELDS + NAME_FIELDS
+    value = {c: F.when(F.length(trim_spaces(c)) > 0, trim_spaces(c)) for c in fields}
+    order = F.struct(*EXTRACT_ORDER)
+    history = catalog.groupBy("column_id").agg(*[F.max_by(value[c], F.when(value[c].isNotNull(), order)).alias(f"last_{c}") for c in fields])
+    name = F.lower(trim_spaces("column_name"))
+    current = latest_snapshot(catalog).select(
+        "column_id",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("field_name"), value[c].alias("value"),
+                        (F.col("table_id").cast("string") if c in TABLE_FIELDS else F.when(F.length(name) > 0, name)).alias("peers"),
+                    )
+                    for c in fields
+                ]
+            )
+        ).alias("f"),
+    ).select("column_id", "f.*")
+    peers = (
+        current.where("value IS NOT NULL AND peers IS NOT NULL")
+        .groupBy("field_name", "peers", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("field_name", "peers")
+        .agg(F.min_by("value", F.struct(-F.col("n"), "value")).alias("usual"))
+    )
+    last = F.create_map(*[x for c in fields for x in (F.lit(c), F.col(f"last_{c}"))])
+    return (
+        current.where("value IS NULL")
+        .join(history.select("column_id", last.alias("last")), "column_id")
+        .join(peers, ["field_name", "peers"], "left")
+        .withColumn("past", F.col("last")[F.col("field_name")])
+        .select(
+            "column_id", "field_name", F.coalesce("past", "usual").alias("proposed_value"),
+            F.when(F.col("past").isNotNull(), "history").when(F.col("usual").isNotNull(), "peers").otherwise("none").alias("evidence"),
+        )
+    )
+
+
+def recertify(catalog: DataFrame, profile: DataFrame) -> DataFrame:
+    """Compliance of the current catalog with measured record counts in place of reported ones.
+
+    ``profile`` holds ``(table_name, column_name, total_record_count,
+    invalid_record_count)`` of the landed columns.  A catalog row takes the
+    counts of the landed column it names, whatever the case and outer spaces and
+    without ``bronze_``; ``measured`` says so.  Rows that name none keep their
+    own counts and their verdict, ``was_compliant``.
+    """
+    reported = score_metadata(latest_snapshot(catalog), stamp=False).withColumnRenamed("is_compliant", "was_compliant")
+    # One row per ruled column of the landed tables.
+    found = F.broadcast(
+        profile.select(
+            F.regexp_replace("table_name", "^bronze_", "").alias("__table"), F.col("column_name").alias("__column"),
+            F.col("total_record_count").alias("__total"), F.col("invalid_record_count").alias("__invalid"),
+        )
+    )
+    names = (F.lower("table_name") == F.col("__table")) & (F.lower("column_name") == F.col("__column"))
+    measured = F.col("__table").isNotNull()
+    counted = reported.join(found, names, "left").withColumns(
+        {
+            "measured": measured,
+            "total_record_count": F.when(measured, F.col("__total")).otherwise(F.col("total_record_count")),
+            "invalid_record_count": F.when(measured, F.col("__invalid")).otherwise(F.col("invalid_record_count")),
+        }
+    )
+    return score_metadata(counted, stamp=False).select(
+        "column_id", "measured", "total_record_count", "invalid_record_count", "dq_invalid_rate", "flag_dq_pass", "is_compliant", "was_compliant"
+    )

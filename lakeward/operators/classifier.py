@@ -3,8 +3,8 @@
 Labels come from the recorded ``pii_flag`` (true/yes/y/1 -> 1,
 false/no/n/0 -> 0, anything else unlabelled).  Features are the tokens of the
 column name (the whole lower-cased name plus its alphanumeric parts), the
-data type and the security classification, one-hot encoded by a vocabulary
-fitted on the training rows.  A logistic regression gives ``pii_score``.
+data type and the security classification, hashed into a fixed number of
+features, so that no token is left out however many there are.  A logistic regression gives ``pii_score``.
 Training and scoring are distributed Spark ML stages; nothing is collected.
 """
 
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from lakeward.operators.catalog import latest_snapshot
 # Recorded flag values read as a yes or a no.
 PII_YES = ("true", "yes", "y", "1")
 PII_NO = ("false", "no", "n", "0")
+FEATURES = 1 << 16
 
 
 def pii_label(c: str = "pii_flag") -> Column:
@@ -78,7 +79,7 @@ def train_pii_classifier(
     train = with_features(catalog).where(F.col("label").isNotNull() & ~held)
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="__tokens", outputCol="features", binary=True, minDF=2.0),
+            HashingTF(inputCol="__tokens", outputCol="features", binary=True, numFeatures=FEATURES),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
         ]
     )

@@ -23,8 +23,9 @@ DROP = "drop"
 WARN = "warn"
 
 # Outer-space-free pattern of a plausible e-mail address: something, one @,
-# something, a dot, something, with no @ or whitespace anywhere.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+# something, a dot, something, with no @ or whitespace anywhere, a line break
+# at the end included.
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
 @dataclass(frozen=True)

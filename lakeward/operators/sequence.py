@@ -35,8 +35,8 @@ def _order_cols(order: Sequence[str | Column], descending: bool) -> list[Column]
 def _window_neighbour(df: DataFrame, key: str, sort: list[Column], carry: Sequence[str], prefix: str) -> DataFrame:
     """Per-key window version, for keys that each fit comfortably in one task."""
     w = Window.partitionBy(key).orderBy(*sort)
-    out = df.withColumn(f"{prefix}exists", F.lag(F.lit(True)).over(w).isNotNull())
-    return out.withColumns({f"{prefix}{c}": F.lag(c).over(w) for c in carry})
+    out = df.withColumn(f"{prefix}exists", F.lag(F.lit(True)).over(w).isNotNull() & F.col(key).isNotNull())
+    return out.withColumns({f"{prefix}{c}": F.when(F.col(key).isNotNull(), F.lag(c).over(w)) for c in carry})
 
 
 def _split_neighbour(df: DataFrame, key: str, sort: list[Column], carry: Sequence[str], prefix: str, n: int) -> DataFrame:
@@ -97,7 +97,7 @@ def with_neighbour(
     With ``descending=False`` the neighbour is the previous row in ascending
     order; with ``descending=True`` it is the next one.  ``<prefix>exists``
     is true when the neighbour exists and has the same key; otherwise the
-    carried columns are NULL.
+    carried columns are NULL.  Rows without a key have no neighbours.
 
     Keys holding more than ``1 / partitions`` of the rows take the
     range-partitioned path; all other keys use a per-key window.  ``hot``

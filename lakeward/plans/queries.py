@@ -175,15 +175,7 @@ def gold_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_gold_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of five gold tables from one pass over the scored catalog."""
-    silver = _scored_catalog(spark, folder)
-    conds = {
-        "gold_sensitive_metadata": governance.gold_sensitive_metadata(silver),
-        "gold_non_compliant_metadata": governance.gold_non_compliant_metadata(silver),
-        "gold_classified_metadata": governance.gold_classified_metadata(silver),
-        "gold_compliant_metadata": governance.gold_compliant_metadata(silver),
-        "gold_pii_metadata": governance.gold_pii_metadata(silver),
-    }
-    return audits.table_row_counts(conds)
+    return audits.report_gold_counts(_scored_catalog(spark, folder))
 
 
 def report_classification(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,10 +251,9 @@ def preview_compliant(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sizes of the four quarantine tables and the compliant/non-compliant gold tables."""
-    frames = {}
-    for entity in presets.QUARANTINED:
-        frames[f"quarantine_{entity}"] = _silver_plan(spark, folder, entity).where(F.col("_dq_passed") == 0)
-    silver = _scored_catalog(spark, folder)
+    wh = _refreshed(spark, folder, (*presets.QUARANTINED, "metadata"))
+    silver = wh.stored("silver_metadata")
+    frames = {f"quarantine_{entity}": wh.stored(f"quarantine_{entity}") for entity in presets.QUARANTINED}
     frames["gold_compliant_metadata"] = governance.gold_compliant_metadata(silver)
     frames["gold_non_compliant_metadata"] = governance.gold_non_compliant_metadata(silver)
     return audits.table_row_counts(frames)
@@ -271,19 +262,17 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 # --- silver audits (of stored tables) ---------------------------------------------
 
 
-def _stored_silver(spark: SparkSession, folder: str, entities=presets.ENTITIES) -> dict[str, DataFrame]:
-    """Write the silver and quarantine tables of ``entities`` and return them as stored."""
-    wh, result = Warehouse.fresh(spark), refresh.SilverResult()
-    for entity in entities:
-        bronze = spark.read.parquet(f"{folder.rstrip('/')}/bronze_{entity}.parquet")
-        refresh.publish_entity(wh, bronze, presets.entity_spec(entity, run_as_of(spark)), result)
-    return result.tables
+def _refreshed(spark: SparkSession, folder: str, entities=presets.ENTITIES) -> Warehouse:
+    """A warehouse with the silver and quarantine tables of ``entities``."""
+    wh = Warehouse.fresh(spark)
+    refresh.refresh_silver(wh, _bronze(spark, folder, [f"bronze_{e}" for e in entities]), run_as_of(spark))
+    return wh
 
 
 def audit_untrimmed(spark: SparkSession, folder: str) -> DataFrame:
     """Customer rows with untrimmed first name or e-mail, before and after cleansing."""
     bronze = spark.read.parquet(f"{folder.rstrip('/')}/bronze_customers.parquet")
-    return audits.audit_untrimmed({"bronze": bronze, "silver": _silver_plan(spark, folder, "customers")})
+    return audits.audit_untrimmed({"bronze": bronze, "silver": _refreshed(spark, folder, ["customers"]).stored("silver_customers")})
 
 
 def _layered_keys(spark: SparkSession, folder: str) -> list[tuple[str, str, str, DataFrame]]:
@@ -291,9 +280,9 @@ def _layered_keys(spark: SparkSession, folder: str) -> list[tuple[str, str, str,
     for entity in presets.ENTITIES:
         key = presets.KEY_COLUMNS[entity]
         out.append(("bronze", f"bronze_{entity}", key, spark.read.parquet(f"{folder.rstrip('/')}/bronze_{entity}.parquet")))
-    stored = _stored_silver(spark, folder)
+    wh = _refreshed(spark, folder)
     for entity in presets.ENTITIES:
-        out.append(("silver", f"silver_{entity}", presets.KEY_COLUMNS[entity], stored[f"silver_{entity}"]))
+        out.append(("silver", f"silver_{entity}", presets.KEY_COLUMNS[entity], wh.stored(f"silver_{entity}")))
     return out
 
 
@@ -309,31 +298,28 @@ def audit_null_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_layer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows before and after cleansing per entity."""
-    pairs, stored = [], _stored_silver(spark, folder)
-    for entity in presets.ENTITIES:
-        bronze = spark.read.parquet(f"{folder.rstrip('/')}/bronze_{entity}.parquet")
-        pairs.append((entity, bronze, stored[f"silver_{entity}"]))
-    meta = spark.read.parquet(f"{folder.rstrip('/')}/bronze_metadata.parquet")
-    pairs.append(("metadata", meta, governance.score_metadata(meta)))
+    wh, entities = _refreshed(spark, folder, (*presets.ENTITIES, "metadata")), (*presets.ENTITIES, "metadata")
+    bronze = _bronze(spark, folder)
+    pairs = [(e, bronze[f"bronze_{e}"], wh.stored(f"silver_{e}")) for e in entities]
     return audits.audit_layer_counts(pairs)
 
 
 def audit_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Cleansed payments whose method is outside the allowed list."""
     return audits.audit_domain(
-        _silver_plan(spark, folder, "payments"), "payment_method", presets.PAYMENT_METHODS, "bad_payment_methods"
+        _refreshed(spark, folder, ["payments"]).stored("silver_payments"), "payment_method", presets.PAYMENT_METHODS, "bad_payment_methods"
     )
 
 
 def audit_bad_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Cleansed orders whose order-date text is present but not a valid date."""
-    return audits.audit_bad_dates(_silver_plan(spark, folder, "orders"), "order_date", "bad_order_dates")
+    return audits.audit_bad_dates(_refreshed(spark, folder, ["orders"]).stored("silver_orders"), "order_date", "bad_order_dates")
 
 
 def audit_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Per entity, failing silver rows against quarantine rows."""
-    stored = _stored_silver(spark, folder, presets.QUARANTINED)
-    return audits.audit_quarantine([(e, stored[f"silver_{e}"], stored[f"quarantine_{e}"]) for e in presets.QUARANTINED])
+    wh = _refreshed(spark, folder, presets.QUARANTINED)
+    return audits.audit_quarantine([(e, wh.stored(f"silver_{e}"), wh.stored(f"quarantine_{e}")) for e in presets.QUARANTINED])
 
 
 # --- refresh jobs ------------------------------------------------------------------
@@ -462,6 +448,20 @@ def pii_column_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return pii_column_scores(_catalog(spark, folder))
 
 
+def propose_catalog_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """A value for every governance field missing in the current catalog, with its evidence."""
+    from lakeward.operators.catalog import propose_fixes
+
+    return propose_fixes(_catalog(spark, folder))
+
+
+def recertify_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Compliance of the current catalog by the record counts measured on the landed tables."""
+    from lakeward.operators.catalog import recertify
+
+    return recertify(_catalog(spark, folder), profile_source_columns(spark, folder))
+
+
 # --- profiles of the landed tables ------------------------------------------------------
 
 
@@ -587,6 +587,43 @@ def merge_silver_customers(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def golden_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """One best record per person; the table ``customer_golden_ids`` maps every customer id to it."""
+    from lakeward.operators import identity
+
+    wh = _refreshed(spark, folder, ["customers", "orders"])
+    customers = wh.stored("silver_customers")
+    clusters = identity.duplicate_clusters(_bronze(spark, folder, ["bronze_customers"])["bronze_customers"])
+    ids = wh.publish(identity.golden_ids(customers, clusters), "customer_golden_ids")
+    return identity.golden_customers(customers, wh.stored("silver_orders"), ids)
+
+
+# --- rules and repairs ----------------------------------------------------------------------
+
+
+def rule_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """When each rule broke in the deliveries, for how long, and whether it still is."""
+    from lakeward.operators.incidents import rule_incidents as incidents
+
+    as_of, bronze = run_as_of(spark), _bronze(spark, folder, BUSINESS_TABLES)
+    return incidents([(bronze[f"bronze_{e}"], presets.entity_spec(e, as_of)) for e in presets.ENTITIES])
+
+
+def repair_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows with their formatting repaired: which are released to silver, and what keeps the others."""
+    from lakeward.plans.repair import repair_quarantine as repair
+
+    return repair(_refreshed(spark, folder, presets.QUARANTINED), run_as_of(spark))
+
+
+def reconcile_order_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid orders against the valid payments received for them."""
+    from lakeward.operators.reconcile import reconcile_order_payments as reconcile
+
+    valid = [_silver_plan(spark, folder, e).where("_dq_passed = 1") for e in ("orders", "payments")]
+    return reconcile(*valid)
+
+
 # --- any table -----------------------------------------------------------------------------
 
 

@@ -11,7 +11,6 @@ silver succeeded, retrying each step.
 from __future__ import annotations
 
 import datetime as dt
-import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
@@ -25,6 +24,7 @@ from lakeward import presets
 from lakeward.operators.cleanse import EntitySpec, cleanse, quarantine
 from lakeward.operators.governance import GOLD_BUILDERS, score_metadata
 from lakeward.operators.rules import metrics_from_observed, new_observation, rule_counts
+from lakeward.sources.runs import only_run
 from lakeward.sources.tables import ROW_COUNTS_SCHEMA, Warehouse
 
 METRICS_SCHEMA = StructType(
@@ -152,14 +152,14 @@ def refresh_silver(
     loaded_at: dt.datetime | str | None = None,
     parallel_writes: int = 4,
 ) -> SilverResult:
-    """Rebuild the six silver and four quarantine tables from ``bronze``.
+    """Rebuild the silver and quarantine tables of ``bronze``: six and four of all its tables.
 
     ``bronze`` maps ``bronze_<entity>`` names to frames.  The entities are
     independent, so up to ``parallel_writes`` of them are written as
     concurrent Spark jobs.  The per-rule counts observed during the writes
     are stored as ``dq_rule_metrics``.  A rerun replaces every table.
     """
-    wh.ensure(wh.work)
+    entities = [e for e in presets.ENTITIES if f"bronze_{e}" in bronze]
 
     def entity_job(entity: str) -> SilverResult:
         part = SilverResult()
@@ -172,7 +172,9 @@ def refresh_silver(
         return part
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        futures = [pool.submit(entity_job, e) for e in presets.ENTITIES] + [pool.submit(metadata_job)]
+        futures = [pool.submit(entity_job, e) for e in entities]
+        if "bronze_metadata" in bronze:
+            futures.append(pool.submit(metadata_job))
         result = _merge([f.result() for f in futures])
     wh.publish(
         result.metrics_frame(wh.spark).coalesce(1),
@@ -198,8 +200,7 @@ def refresh_gold(wh: Warehouse, silver_metadata: DataFrame | None = None, parall
     The tables are independent projections and filters of one stored table,
     written as up to ``parallel_writes`` concurrent Spark jobs.
     """
-    silver = silver_metadata if silver_metadata is not None else wh.table(wh.work, "silver_metadata")
-    wh.ensure(wh.work)
+    silver = silver_metadata if silver_metadata is not None else wh.stored("silver_metadata")
 
     def job(name: str) -> tuple[str, DataFrame, int]:
         obs = new_observation(f"{name}__rows")
@@ -219,15 +220,6 @@ class RefreshFailed(RuntimeError):
     """The silver step failed; gold was not touched."""
 
 
-_RUN_LOCKS: dict[str, threading.Lock] = {}
-_RUN_LOCKS_GUARD = threading.Lock()
-
-
-def _run_lock(root: str) -> threading.Lock:
-    with _RUN_LOCKS_GUARD:
-        return _RUN_LOCKS.setdefault(root, threading.Lock())
-
-
 def _with_retries(step, retries: int, wait_seconds: float):
     attempt = 0
     while True:
@@ -251,19 +243,15 @@ def daily_refresh(
 
     Every table is replaced atomically, so a rerun after a stop at any point
     yields the same tables as one uninterrupted run.  Returns twenty rows of
-    ``(layer, table_name, row_count)``.
+    ``(layer, table_name, row_count)``.  A second run of the same warehouse,
+    also from another process, fails with ``AlreadyRunning``.
     """
-    lock = _run_lock(wh.root)
-    if not lock.acquire(blocking=False):
-        raise RuntimeError("a refresh of this warehouse is already running")
-    try:
+    with only_run(wh.spark, f"{wh.root}/_refreshes"):
         try:
             silver = _with_retries(lambda: refresh_silver(wh, bronze, as_of), retries, retry_wait_seconds)
         except Exception as exc:
             raise RefreshFailed("silver refresh failed; gold tables left unchanged") from exc
         gold = _with_retries(lambda: refresh_gold(wh), retries, retry_wait_seconds)
-    finally:
-        lock.release()
     rows = [("silver", n, c) for n, c in silver.row_counts.items()]
     rows += [("gold", n, c) for n, c in gold.row_counts.items()]
     return wh.spark.createDataFrame(rows, LAYER_COUNTS_SCHEMA)

@@ -28,7 +28,7 @@ def layer_of(table_name: str) -> str:
     """Destination layer of a table by its name."""
     if table_name.startswith("bronze_"):
         return "bronze"
-    if table_name.startswith(("silver_", "quarantine_")):
+    if table_name.startswith(("silver_", "quarantine_", "dq_")):
         return "silver"
     if table_name.startswith("gold_"):
         return "gold"
@@ -54,13 +54,15 @@ class Warehouse:
     """Namespaces and storage root of one deployment (or one isolated run).
 
     ``prefix`` is prepended to every namespace name, so several runs can share
-    a session catalog without touching each other's tables.
+    a session catalog without touching each other's tables.  Jobs write to the
+    working namespace or, with ``layered``, to the one of each table's layer.
     """
 
     spark: SparkSession
     root: str
     prefix: str = ""
     work: str = "work"
+    layered: bool = False
 
     @classmethod
     def fresh(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
@@ -81,6 +83,14 @@ class Warehouse:
         for layer in LAYERS:
             self.ensure(layer)
 
+    def home(self, name: str) -> str:
+        """The layer whose namespace holds the jobs' table ``name``."""
+        return layer_of(name) if self.layered else self.work
+
+    def stored(self, name: str) -> DataFrame:
+        """The table ``name`` as a job stored it."""
+        return self.table(self.home(name), name)
+
     def qualified(self, layer: str, name: str) -> str:
         return f"`{self.namespace(layer)}`.`{name}`"
 
@@ -105,7 +115,7 @@ class Warehouse:
         leaves the old or the new version.  Only a change of columns drops the
         entry and creates it anew; that deletes no files.  A managed table of the same name is never replaced.
         """
-        layer = layer or self.work
+        layer = layer or self.home(name)
         ns = self.ensure(layer)
         path = f"{self.root}/{layer}/{name}/v={new_version()}"
         df.write.mode("errorifexists").parquet(path)
