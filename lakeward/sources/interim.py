@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,17 @@ def stored(df: DataFrame) -> DataFrame:
     checkpoint it keeps its estimate instead, which every join multiplies, so
     after some rounds the number itself takes all of the planner's time.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/interim/{uuid.uuid4().hex}"
+    return stored_until_dropped(df)[0]
+
+
+def stored_until_dropped(df: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """``stored(df)``, and a function that removes its folder once nothing reads it any more."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/interim/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def drop() -> None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    return spark.read.schema(df.schema).parquet(path), drop

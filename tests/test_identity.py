@@ -68,4 +68,4 @@ def test_long_chain_is_one_cluster(spark):
 def test_size_estimate_stays_small_over_the_rounds(spark):
     links = spark.range(200).selectExpr("id AS a", "id + 1 AS b")
     size = connected_components(links, "a", "b")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    assert int(size.toString()) < 1 << 40
+    assert size < 1 << 40

@@ -107,3 +107,7 @@ def test_audits_report_faulty_tables(spark):
     tables = [("silver", "a", "id", silver)]
     assert [tuple(r) for r in audit_key_uniqueness(tables).collect()] == [("silver", "a", "id", 3, 2, "DUPLICATES!")]
     assert [tuple(r) for r in audit_null_keys(tables).collect()] == [("silver", "a", 1)]
+
+
+def test_email_ends_with_its_domain(spark):
+    assert _eval(spark, ["a@b.c\n", "a@b.c"], rule_email("c")) == [False, True]

@@ -40,3 +40,12 @@ def test_previous_and_next_match_brute_force(spark):
         for r in got:
             assert (r.n_t, r.n_v) == expected[(r.k, r.t)]
             assert r.n_exists == (expected[(r.k, r.t)][0] is not None)
+
+
+def test_rows_without_a_key_have_no_neighbours(spark):
+    rows = [(None, t, "v") for t in range(40)] + [(k, t, "v") for k in range(30) for t in range(2)]
+    df = spark.createDataFrame(rows, "k long, t long, v string")
+    for hot in (([], False), ([], True), ([3], True)):
+        got = with_neighbour(df, "k", ["t"], ["t"], prefix="n_", hot=hot).collect()
+        assert len(got) == len(rows)
+        assert all((r.n_exists, r.n_t) == ((True, 0) if r.k is not None and r.t == 1 else (False, None)) for r in got)
