@@ -4,10 +4,11 @@ The model is an interpolated, modified Kneser-Ney bigram model over 64-bit
 hashes of words.  Its counts are tables that grow with the trusted text.  The
 surprise of a text is a sum of one value per word and one per pair of words;
 what the model has not seen adds nothing to a constant.  So one table of
-values serves all texts: each task sends the different keys of its texts to the
-shards of that table, and gets sums per text back.  A document is rejected when
-its perplexity lies above a high quantile of trusted documents of its language
-that the counts have not seen.
+values serves all texts.  Tasks hold the values of the most frequent words and
+pairs, a bounded number, and a filter of fixed size that tells most unseen ones
+from the rest.  Only what is left goes to the shards of the table.  A document
+is rejected when its perplexity lies above a high quantile of trusted documents
+of its language that the counts have not seen.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from lakeward.config import ensure_checkpoint_dir
 from lakeward.llm.shingle_join import possibly_in
 from lakeward.llm.words import give_back_memory, small_batches, word_hashes
+from lakeward.sources.interim import stored, stored_until_dropped
 
 # Share of trusted documents, per language, that the limit lets pass.
 QUANTILE = 0.995
@@ -35,6 +37,9 @@ _START, _END = 0, 1
 _WORDS = 1 << 20  # words that a task holds at a time, unless one text has more
 _SHARD_CHARS = 1 << 25
 _SHARD_KEYS = 1 << 20
+_FREQUENT = 1 << 20  # words and pairs whose values every task holds
+_FREQUENT_WORDS = 1 << 17  # words whose counts every task holds while pairs are valued
+_SLOTS = 1 << 27  # bits of the filter for words and pairs seen
 _UNIT = 1 << 16  # values are whole numbers of this part of a nat, so sums do not depend on their order
 
 
@@ -107,23 +112,39 @@ def _discount(counts: DataFrame, n: str) -> Column:
     return F.when(F.col(n) == 1, cut[0]).when(F.col(n) == 2, cut[1]).otherwise(cut[2])
 
 
+def _most_frequent(df: DataFrame, n: str, count: int) -> DataFrame:
+    """All rows of the highest values of ``n`` that together are at most ``count``."""
+    least, total = None, 0
+    for r in df.groupBy(n).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc(n)).toLocalIterator():
+        total += r["rows"]
+        if total > count:
+            break
+        least = r[n]
+    return df.where(F.lit(False) if least is None else F.col(n) >= least)
+
+
 def kneser_ney(pairs: DataFrame) -> tuple[DataFrame, float, float]:
-    """``(key, value)`` of the words and pairs seen, the surprise of an unknown word, and the variance of surprises.
+    """``(key, value, n)`` of the words and pairs seen, the surprise of an unknown word, and the variance of surprises.
 
     The surprise of a word after another, in nats, is that of an unknown word
-    plus the values of both words and of their pair.
+    plus the values of both words and of their pair.  Pairs of frequent words,
+    which are most, meet the counts of their words without a shuffle.
     """
-    pairs = pairs.checkpoint()
+    pairs, drop_pairs = stored_until_dropped(pairs)
     discount = _discount(pairs, "n")
-    contexts = pairs.groupBy("before").agg(F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("freed")).checkpoint()
-    endings = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("contexts")).checkpoint()
+    contexts = stored(pairs.groupBy("before").agg(F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("freed")))
+    endings = stored(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("contexts")))
     cut = _discount(endings, "contexts")
     words, total, spare = endings.agg(F.count(F.lit(1)), F.sum("contexts"), F.sum(cut)).first()
     unknown = spare / total / (words + 1) if words else 1.0
-    lower = endings.select("word", ((F.col("contexts") - cut) / F.lit(float(total or 1)) + unknown).alias("lower"))
+    lower = endings.select("word", "contexts", ((F.col("contexts") - cut) / F.lit(float(total or 1)) + unknown).alias("lower"))
+    near = pairs.join(F.broadcast(_most_frequent(contexts, "total", _FREQUENT_WORDS)), "before", "left").join(
+        F.broadcast(_most_frequent(lower, "contexts", _FREQUENT_WORDS).drop("contexts")), "word", "left"
+    )
+    rare = near.where("total IS NULL OR lower IS NULL").select("before", "word", "n").join(contexts, "before").join(lower.drop("contexts"), "word")
     seen = Observation()
     known = (
-        pairs.join(contexts, "before").join(lower, "word")
+        near.where("total IS NOT NULL AND lower IS NOT NULL").unionByName(rare)
         .select(
             F.xxhash64("before", "word").alias("key"), "n",
             ((F.col("n") - discount) / F.col("total")).alias("high"), (F.col("freed") * F.col("lower")).alias("low"),
@@ -132,64 +153,93 @@ def kneser_ney(pairs: DataFrame) -> tuple[DataFrame, float, float]:
         .observe(seen, *[F.expr(f"sum({x})").alias(name) for name, x in (("n", "n"), ("s", "n * s"), ("square", "n * s * s"))])
     )
     single = (
-        contexts.select(F.col("before").alias("key"), (-F.log("freed")).alias("value"))
-        .unionByName(lower.select(F.col("word").alias("key"), (log(unknown) - F.log("lower")).alias("value")))
-        .groupBy("key").agg(F.sum("value").alias("value"))
+        contexts.select(F.col("before").alias("key"), (-F.log("freed")).alias("value"), F.col("total").alias("n"))
+        .unionByName(lower.select(F.col("word").alias("key"), (log(unknown) - F.log("lower")).alias("value"), F.col("contexts").alias("n")))
+        .groupBy("key").agg(F.sum("value").alias("value"), F.max("n").alias("n"))
     )
-    table = single.unionByName(known.select("key", "value"))
-    table = table.select("key", F.round(F.col("value") * _UNIT).cast("long").alias("value")).checkpoint()
+    table = single.unionByName(known.select("key", "value", "n"))
+    table = stored(table.select("key", F.round(F.col("value") * _UNIT).cast("int").alias("value"), "n"))
+    drop_pairs()
     if not words:
         return table, 0.0, 1.0
     n, s, square = (seen.get[x] for x in ("n", "s", "square"))
     return table, -log(unknown), max(square / n - (s / n) ** 2, 1e-6)
 
 
-def surprises(texts: DataFrame, table: DataFrame, unknown: float) -> DataFrame:
+class ValueTable:
+    """The values of words and pairs, ready to be looked up: the frequent ones, a filter, and the table itself."""
+
+    def __init__(self, table: DataFrame):
+        self.table = table
+        self.size = table.count()
+        frequent = _most_frequent(table, "n", _FREQUENT).select("key", "value").toArrow()
+        key = frequent["key"].to_numpy().view(np.uint64)
+        order = np.argsort(key)
+        # A last key that no word has keeps every search inside.
+        self.key = np.append(key[order], np.uint64(2**64 - 1))
+        self.value = np.append(frequent["value"].to_numpy()[order], 0)
+        self.seen = np.zeros(_SLOTS // 8, np.uint8)
+        slot = F.col("key").bitwiseAND(_SLOTS - 1)
+        parts = table.groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot.bitwiseAND(32767)).alias("bits"))
+        for r in parts.toLocalIterator():
+            self.seen[r.part << 12 : (r.part + 1) << 12] = np.frombuffer(r.bits, np.uint8)
+
+
+def surprises(texts: DataFrame, values: ValueTable, unknown: float) -> DataFrame:
     """``(_a, _b, words, mean)``: the mean surprise of each different text of ``texts(text)`` that has words."""
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    bits = max(4, ceil(log(max(1, chars / _SHARD_CHARS, table.count() / _SHARD_KEYS), 2)))
-    edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    bits = max(4, ceil(log(max(1, chars / _SHARD_CHARS, values.size / _SHARD_KEYS), 2)))
     base = round(unknown * _UNIT)
+    frequent, frequent_value, seen = values.key, values.value, values.seen
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, batch, held in _groups(batches):
             keys = np.concatenate([x for w in held for x in (w, pair_keys(w))])
             order = np.argsort(keys)
             keys, doc = keys[order], np.repeat(np.arange(len(held), dtype=np.uint16), [2 * len(w) - 1 for w in held])[order]
-            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            keys, n = keys[first], np.diff(np.append(first, len(doc))).astype(np.uint32)
-            cuts = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
-            at = np.append(first, len(doc))[cuts]
+            at = np.searchsorted(frequent, keys)
+            here = frequent[at] == keys
             a, b = batch["_a"].to_numpy()[rows], batch["_b"].to_numpy()[rows]
             size = np.array([len(w) - 1 for w in held], np.int64)
-            for s in range(1 << bits):
-                yield pd.DataFrame({
-                    "shard": [s], "a": [a.tobytes()], "b": [b.tobytes()], "size": [size.tobytes() if s == 0 else b""],
-                    "keys": [keys[cuts[s] : cuts[s + 1]].tobytes()], "n": [n[cuts[s] : cuts[s + 1]].tobytes()], "doc": [doc[at[s] : at[s + 1]].tobytes()],
+            # Whole numbers below 2**53: these sums are exact.
+            total = np.bincount(doc[here], frequent_value[at[here]], len(held)).astype(np.int64) + size * base
+            slot = (keys & np.uint64(_SLOTS - 1)).astype(np.int64)
+            open_ = ~here & ((seen[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1)
+            keys, doc = keys[open_], doc[open_]
+            shard = (keys >> np.uint64(64 - bits)).astype(np.int64)
+            first = np.flatnonzero(np.diff(shard, prepend=-1))
+            out = [{"shard": int(a[0]) % (1 << bits), "a": a.tobytes(), "b": b.tobytes(), "size": size.tobytes(), "total": total.tobytes(), "keys": b"", "doc": b""}]
+            for lo, hi in zip(first, np.append(first[1:], len(keys)), strict=True):
+                own, place = np.unique(doc[lo:hi], return_inverse=True)
+                out.append({
+                    "shard": shard[lo], "a": a[own].tobytes(), "b": b[own].tobytes(), "size": b"", "total": b"",
+                    "keys": keys[lo:hi].tobytes(), "doc": place.astype(np.uint16).tobytes(),
                 })
+            yield pd.DataFrame(out)
 
     def answer(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         key = known["key"].to_numpy().view(np.uint64)
         order = np.argsort(key)
         key, value = np.append(key[order], np.uint64(2**64 - 1)), np.append(known["value"].to_numpy()[order], 0)
-        out = []
+        out = [pd.DataFrame({"_a": [], "_b": [], "size": [], "total": []}, dtype=np.int64)]
         for r in asked.itertuples():
             a, b = np.frombuffer(r.a, np.int64), np.frombuffer(r.b, np.int32)
-            want = np.frombuffer(r.keys, np.uint64)
-            at = np.searchsorted(key, want)
-            each = np.repeat(np.where(key[at] == want, value[at], 0), np.frombuffer(r.n, np.uint32))
-            # Whole numbers below 2**53: these sums are exact.
-            total = np.bincount(np.frombuffer(r.doc, np.uint16), each, len(a)).astype(np.int64)
-            size = np.frombuffer(r.size, np.int64) if r.size else np.zeros(len(a), np.int64)
+            if r.size:
+                size, total = np.frombuffer(r.size, np.int64), np.frombuffer(r.total, np.int64)
+            else:
+                want = np.frombuffer(r.keys, np.uint64)
+                at = np.searchsorted(key, want)
+                each = np.where(key[at] == want, value[at], 0)
+                size, total = np.zeros(len(a), np.int64), np.bincount(np.frombuffer(r.doc, np.uint16), each, len(a)).astype(np.int64)
             use = (total != 0) | (size != 0)
-            out.append(pd.DataFrame({"_a": a, "_b": b, "size": size, "total": total + size * base})[use])
+            out.append(pd.DataFrame({"_a": a, "_b": b, "size": size, "total": total})[use])
         give_back_memory()
-        return pd.concat(out) if out else pd.DataFrame({"_a": [], "_b": [], "size": [], "total": []})
+        return pd.concat(out)
 
     asked = texts.where("text IS NOT NULL").select("text", *_text_key(F.col("text"))).mapInPandas(
-        ask, "shard int, a binary, b binary, size binary, keys binary, n binary, doc binary"
+        ask, "shard int, a binary, b binary, size binary, total binary, keys binary, doc binary"
     )
-    known = table.withColumn("shard", F.shiftrightunsigned("key", 64 - bits).cast("int"))
+    known = values.table.select("key", "value", F.shiftrightunsigned("key", 64 - bits).cast("int").alias("shard"))
     sums = asked.groupBy("shard").cogroup(known.groupBy("shard")).applyInPandas(answer, "_a long, _b int, size long, total long")
     # Copies of a text add as much to both sums.
     return sums.groupBy("_a", "_b").agg(
@@ -201,7 +251,7 @@ def surprises(texts: DataFrame, table: DataFrame, unknown: float) -> DataFrame:
 class QualityModel:
     """Values of words and pairs, the surprise of an unknown word, its variance, and the limits of each language."""
 
-    table: DataFrame
+    values: ValueTable
     unknown: float
     variance: float
     limits: DataFrame
@@ -214,7 +264,7 @@ class QualityModel:
         all its texts.  Columns of these four names are replaced.
         """
         own = [c for c in docs.columns if c not in ("words", "perplexity", "perplexity_limit", "kept")]
-        found = surprises(docs.select(F.col(text).alias("text")), self.table, self.unknown).withColumnRenamed("words", "_words")
+        found = surprises(docs.select(F.col(text).alias("text")), self.values, self.unknown).withColumnRenamed("words", "_words")
         limits = self.limits.toDF("_lang", "_centre", "_limit")
         joined = (
             docs.select(*own, *_text_key(F.col(text)))
@@ -241,8 +291,8 @@ def language_limits(unseen: DataFrame, variance: float, quantile: float = QUANTI
     away = (
         unseen.join(F.broadcast(centre.withColumnRenamed("lang", "of")), F.col("lang").eqNullSafe(F.col("of")))
         .select("lang", "centre", F.expr(f"(mean - centre) / sqrt({variance} / words + {LONG_TEXT_SPREAD**2})").alias("away"))
-        .checkpoint()
     )
+    away = stored(away)
     top = F.expr(f"percentile_approx(away, {quantile}, 10000)")
     together = away.agg(top).first()[0]
     own = F.when(F.count(F.lit(1)) * (1 - quantile) >= 1 - 1e-9, top).otherwise(F.lit(together).cast("double"))
@@ -270,5 +320,6 @@ def fit_quality(
     held_out = F.pmod("_a", F.lit(HELD_OUT)) == 0
     table, unknown, variance = kneser_ney(count_pairs(good(rows.where(~held_out))))
     held = good(rows.where(held_out))
-    unseen = held.select("lang", "_a", "_b").join(surprises(held.select("text"), table, unknown), ["_a", "_b"])
-    return QualityModel(table, unknown, variance, language_limits(unseen.select("lang", "words", "mean").checkpoint(), variance, quantile))
+    values = ValueTable(table)
+    unseen = held.select("lang", "_a", "_b").join(surprises(held.select("text"), values, unknown), ["_a", "_b"])
+    return QualityModel(values, unknown, variance, language_limits(unseen.select("lang", "words", "mean").checkpoint(), variance, quantile))
