@@ -22,7 +22,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lakeward.config import ensure_checkpoint_dir
 from lakeward.llm.shingle_join import possibly_in
 from lakeward.llm.words import give_back_memory, small_batches, word_hashes
 from lakeward.sources.interim import stored, stored_until_dropped
@@ -112,15 +111,15 @@ def _discount(counts: DataFrame, n: str) -> Column:
     return F.when(F.col(n) == 1, cut[0]).when(F.col(n) == 2, cut[1]).otherwise(cut[2])
 
 
-def _most_frequent(df: DataFrame, n: str, count: int) -> DataFrame:
-    """All rows of the highest values of ``n`` that together are at most ``count``."""
+def _frequent(df: DataFrame, n: str, count: int) -> Column:
+    """Whether a row is among those of the highest values of ``n`` that together are at most ``count``."""
     least, total = None, 0
     for r in df.groupBy(n).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc(n)).toLocalIterator():
         total += r["rows"]
         if total > count:
             break
         least = r[n]
-    return df.where(F.lit(False) if least is None else F.col(n) >= least)
+    return F.lit(False) if least is None else F.col(n) >= least
 
 
 def kneser_ney(pairs: DataFrame) -> tuple[DataFrame, float, float]:
@@ -138,8 +137,8 @@ def kneser_ney(pairs: DataFrame) -> tuple[DataFrame, float, float]:
     words, total, spare = endings.agg(F.count(F.lit(1)), F.sum("contexts"), F.sum(cut)).first()
     unknown = spare / total / (words + 1) if words else 1.0
     lower = endings.select("word", "contexts", ((F.col("contexts") - cut) / F.lit(float(total or 1)) + unknown).alias("lower"))
-    near = pairs.join(F.broadcast(_most_frequent(contexts, "total", _FREQUENT_WORDS)), "before", "left").join(
-        F.broadcast(_most_frequent(lower, "contexts", _FREQUENT_WORDS).drop("contexts")), "word", "left"
+    near = pairs.join(F.broadcast(contexts.where(_frequent(contexts, "total", _FREQUENT_WORDS))), "before", "left").join(
+        F.broadcast(lower.where(_frequent(lower, "contexts", _FREQUENT_WORDS)).drop("contexts")), "word", "left"
     )
     rare = near.where("total IS NULL OR lower IS NULL").select("before", "word", "n").join(contexts, "before").join(lower.drop("contexts"), "word")
     seen = Observation()
@@ -172,7 +171,9 @@ class ValueTable:
     def __init__(self, table: DataFrame):
         self.table = table
         self.size = table.count()
-        frequent = _most_frequent(table, "n", _FREQUENT).select("key", "value").toArrow()
+        often = _frequent(table, "n", _FREQUENT)
+        frequent = table.where(often).select("key", "value").toArrow()
+        self.rare = table.where(~often)
         key = frequent["key"].to_numpy().view(np.uint64)
         order = np.argsort(key)
         # A last key that no word has keeps every search inside.
@@ -239,7 +240,7 @@ def surprises(texts: DataFrame, values: ValueTable, unknown: float) -> DataFrame
     asked = texts.where("text IS NOT NULL").select("text", *_text_key(F.col("text"))).mapInPandas(
         ask, "shard int, a binary, b binary, size binary, total binary, keys binary, doc binary"
     )
-    known = values.table.select("key", "value", F.shiftrightunsigned("key", 64 - bits).cast("int").alias("shard"))
+    known = values.rare.select("key", "value", F.shiftrightunsigned("key", 64 - bits).cast("int").alias("shard"))
     sums = asked.groupBy("shard").cogroup(known.groupBy("shard")).applyInPandas(answer, "_a long, _b int, size long, total long")
     # Copies of a text add as much to both sums.
     return sums.groupBy("_a", "_b").agg(
@@ -263,8 +264,12 @@ class QualityModel:
         no perplexity.  A language without trusted text has no limit and keeps
         all its texts.  Columns of these four names are replaced.
         """
+        return self.judge_scored(docs, surprises(docs.select(F.col(text).alias("text")), self.values, self.unknown), text, lang)
+
+    def judge_scored(self, docs: DataFrame, scores: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+        """``judge`` with the ``surprises`` of all texts of ``docs`` already known."""
         own = [c for c in docs.columns if c not in ("words", "perplexity", "perplexity_limit", "kept")]
-        found = surprises(docs.select(F.col(text).alias("text")), self.values, self.unknown).withColumnRenamed("words", "_words")
+        found = scores.withColumnRenamed("words", "_words")
         limits = self.limits.toDF("_lang", "_centre", "_limit")
         joined = (
             docs.select(*own, *_text_key(F.col(text)))
@@ -296,19 +301,13 @@ def language_limits(unseen: DataFrame, variance: float, quantile: float = QUANTI
     top = F.expr(f"percentile_approx(away, {quantile}, 10000)")
     together = away.agg(top).first()[0]
     own = F.when(F.count(F.lit(1)) * (1 - quantile) >= 1 - 1e-9, top).otherwise(F.lit(together).cast("double"))
-    return away.groupBy("lang", "centre").agg(own.alias("limit")).checkpoint()
-
+    return stored(away.groupBy("lang", "centre").agg(own.alias("limit")))
 
-def fit_quality(
-    docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-    quantile: float = QUANTILE,
-) -> QualityModel:
-    """Fit on the documents of ``docs`` whose ``key`` is in ``trusted``.
 
-    Most trusted documents are counted; one in ``HELD_OUT``, by the hash of
-    its text, sets the limits.  Copies of a text share a side.
-    """
-    ensure_checkpoint_dir(docs.sparkSession)
+def _fit(
+    docs: DataFrame, trusted: DataFrame, key: str, text: str, lang: str, quantile: float, score_all: bool
+) -> tuple[QualityModel, DataFrame]:
+    """The model, and the surprises of all texts of ``docs`` or only of those that set the limits."""
     small_batches(docs.sparkSession)
     # Labels grow with the corpus, so they are never broadcast.
     ids = trusted.select(F.col(key).alias("id")).where("id IS NOT NULL").distinct()
@@ -321,5 +320,27 @@ def fit_quality(
     table, unknown, variance = kneser_ney(count_pairs(good(rows.where(~held_out))))
     held = good(rows.where(held_out))
     values = ValueTable(table)
-    unseen = held.select("lang", "_a", "_b").join(surprises(held.select("text"), values, unknown), ["_a", "_b"])
-    return QualityModel(values, unknown, variance, language_limits(unseen.select("lang", "words", "mean").checkpoint(), variance, quantile))
+    scores = stored(surprises(docs.select(F.col(text).alias("text")) if score_all else held.select("text"), values, unknown))
+    unseen = stored(held.select("lang", "_a", "_b").join(scores, ["_a", "_b"]).select("lang", "words", "mean"))
+    return QualityModel(values, unknown, variance, language_limits(unseen, variance, quantile)), scores
+
+
+def fit_quality(
+    docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
+    quantile: float = QUANTILE,
+) -> QualityModel:
+    """Fit on the documents of ``docs`` whose ``key`` is in ``trusted``.
+
+    Most trusted documents are counted; one in ``HELD_OUT``, by the hash of
+    its text, sets the limits.  Copies of a text share a side.
+    """
+    return _fit(docs, trusted, key, text, lang, quantile, score_all=False)[0]
+
+
+def judge_quality(
+    docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
+    quantile: float = QUANTILE,
+) -> DataFrame:
+    """``fit_quality(docs, trusted).judge(docs)``, with every text scored once for both."""
+    model, scores = _fit(docs, trusted, key, text, lang, quantile, score_all=True)
+    return model.judge_scored(docs, scores, text, lang)

@@ -96,8 +96,7 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The perplexity of every document, its limit, and whether the document is kept."""
     docs = _table(spark, folder, "documents").select("doc_id", "lang", "text")
-    model = quality.fit_quality(docs, trusted_documents(spark, folder))
-    return model.judge(docs).drop("text")
+    return quality.judge_quality(docs, trusted_documents(spark, folder)).drop("text")
 
 
 def licensed_files(files: DataFrame) -> DataFrame:

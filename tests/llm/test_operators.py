@@ -162,6 +162,13 @@ def test_quality_keeps_trusted_text_and_finds_junk(spark, data_dir):
     assert share(0) < 0.5
 
 
+def test_scoring_once_judges_alike(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    table, trusted = spark.read.parquet(f"{folder}/documents.parquet"), queries.trusted_documents(spark, f"{data_dir}/sf0.01")
+    rows = lambda df: sorted(tuple(r) for r in df.select("doc_id", "words", "kept", F.round("perplexity", 6)).collect())
+    assert rows(quality.judge_quality(table, trusted)) == rows(quality.fit_quality(table, trusted).judge(table))
+
+
 def test_warc_round_trip(spark):
     rows = [(3, "http://a.example/x", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "u", None), (4, "u", ""), (5, "u", "x\r\n\r\ny" * 9000), (6, "u", "<p>é</p>")]
     path = warc_bundles.archive_folder(spark, f"test-{uuid.uuid4().hex}")
