@@ -29,8 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose perplexity is above the limit of their language."""
     docs = docs.select(*COLUMNS)
-    model = quality.fit_quality(docs, queries.trusted_documents(spark, folder))
-    return model.judge(docs).where("kept").select(*COLUMNS)
+    return quality.judge_quality(docs, queries.trusted_documents(spark, folder)).where("kept").select(*COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
