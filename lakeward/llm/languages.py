@@ -9,13 +9,13 @@ and applied to whole texts of any length.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -37,7 +37,8 @@ FAMILIES = {
 
 # ASCII characters other than letters become spaces.
 _LETTERS = bytes(b if chr(b).isalpha() or b > 127 else 32 for b in range(256))
-_HAS_LETTER = re.compile(r"[^\W\d_]")
+# A Unicode letter; numbers such as ² and Ⅷ are none.
+_HAS_LETTER = regex.compile(r"\p{L}")
 
 
 def has_letter(text: str | None) -> bool:

@@ -3,10 +3,10 @@
 A document is the set of its runs of ``size`` words.  Two documents link when
 their sets' intersection is at least ``percent`` hundredths of their union.
 
-1. Shingles are put in one order for all documents, rare ones first.  Linked
-   sets then share one of their first few shingles, so each task lists its
-   documents under these only.  A passage that many documents quote stands last
-   and brings none of them together.  Within a list, documents stand in order of
+1. Shingles are put in one order for all documents: those of a single set first,
+   then rare ones.  Linked sets share one of their first few shingles, so each
+   task lists its documents under these only.  A passage that other documents
+   quote stands late and brings none of them together.  Within a list, documents stand in order of
    set size, and where the next one is too large to link, the list is cut.
 2. Documents that meet in a list form candidate groups.  Most documents meet
    nobody and drop out here.
@@ -24,6 +24,7 @@ return one edge per linked document.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
@@ -31,10 +32,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from lakeward.config import ensure_checkpoint_dir
 from lakeward.llm.local_links import least_labels
 from lakeward.llm.words import give_back_memory, lean, shingle_set, small_batches, word_hashes
 from lakeward.operators.components import connected_components
+from lakeward.sources.interim import stored
 
 SIZE = 5
 PERCENT = 80
@@ -42,12 +43,18 @@ BLOCK = 1000
 ROWS = 2500  # documents whose sets a task holds at a time
 _SLOTS = 1 << 23  # a filter of one megabyte, whatever the corpus
 _RANKS = 22  # shingles are ranked by these leading bits: a table of four megabytes
+_MARKS = 27  # whether a shingle is in several sets is told by so many of its last bits: a table of 16 megabytes
+_PIECE = 1 << 16  # bytes of that table in a row
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _RANKS)).astype(np.int64)
 
 
+def _mark(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64((1 << _MARKS) - 1)).astype(np.int64)
+
+
 def _few_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in lean(batches):
         for at in range(0, len(batch), ROWS):
@@ -55,7 +62,7 @@ def _few_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _measure(size: int):
-    """Per document its set size and digest; per slot and task, how often shingles recur in different sets.
+    """Per document its set size and digest; per task, how often shingles recur in different sets, and which do.
 
     Shingles found once in ``ROWS`` documents are not counted, so the table tells widespread
     shingles from rare ones however many documents there are.
@@ -63,21 +70,46 @@ def _measure(size: int):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         slots = np.zeros(1 << _RANKS, np.int32)
+        marks = np.zeros(1 << _MARKS, np.uint8)  # 1: in a set, 3: in several
         for batch in _few_rows(batches):
             sets = [shingle_set(word_hashes(t), size) for t in batch["text"]]
             digests = [xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-            yield pd.DataFrame({"id": batch["id"].astype("Int64"), "n": [len(s) for s in sets], "digest": digests, "slot": -1})
+            yield pd.DataFrame({"id": batch["id"].astype("Int64"), "n": [len(s) for s in sets], "digest": digests, "slot": -1, "marks": None})
             different = list(dict(zip(digests, sets, strict=True)).values())
             if different:
                 shingles = np.concatenate(different)
                 shingles.sort()
                 np.add.at(slots, _slot(shingles[1:][shingles[1:] == shingles[:-1]]), 1)
+                at, n = np.unique(_mark(shingles), return_counts=True)
+                marks[at] |= np.where((n > 1) | (marks[at] > 0), 3, 1).astype(np.uint8)
         used = np.flatnonzero(slots)
-        yield pd.DataFrame({"id": pd.array([None] * len(used), "Int64"), "n": slots[used], "digest": None, "slot": used})
+        yield pd.DataFrame({"id": pd.array([None] * len(used), "Int64"), "n": slots[used], "digest": None, "slot": used, "marks": None})
+        for k in range(0, len(marks), 8 * _PIECE) if marks.any() else ():
+            part = marks[k : k + 8 * _PIECE]
+            packed = compress(np.packbits(part & 1).tobytes() + np.packbits(part >> 1).tobytes(), 3)
+            yield pd.DataFrame({"id": pd.array([None], "Int64"), "n": [k // 8 // _PIECE], "digest": None, "slot": -2, "marks": [packed]})
+        give_back_memory()
 
     return run
 
 
+def _shared(measured: DataFrame) -> np.ndarray:
+    """The marks of shingles that several sets have, as bits."""
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        one, several = np.zeros(_PIECE, np.uint8), np.zeros(_PIECE, np.uint8)
+        for data in rows["marks"]:
+            both = np.frombuffer(decompress(data), np.uint8)
+            several |= both[_PIECE:] | (one & both[:_PIECE])
+            one |= both[:_PIECE]
+        return pd.DataFrame({"n": rows["n"].iloc[:1], "bits": [several.tobytes()]})
+
+    bits = np.zeros(1 << _MARKS - 3, np.uint8)
+    for r in measured.where("slot = -2").select("n", "marks").groupBy("n").applyInPandas(merge, "n long, bits binary").toLocalIterator():
+        bits[r.n * _PIECE : (r.n + 1) * _PIECE] = np.frombuffer(r.bits, np.uint8)
+    return bits
+
+
 def _ranks(measured: DataFrame) -> np.ndarray:
     """Per slot, a rank from 0 to 255 that grows with the logarithm of its count."""
     counts = measured.where("slot >= 0").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
@@ -86,13 +118,17 @@ def _ranks(measured: DataFrame) -> np.ndarray:
     return ranks
 
 
-def rarest(hashes: np.ndarray, percent: int, ranks: np.ndarray) -> np.ndarray:
+def rarest(hashes: np.ndarray, percent: int, ranks: np.ndarray, shared: np.ndarray | None = None) -> np.ndarray:
     """The first shingles of a set; any two linked sets have one of these in common."""
     needed = len(hashes) - -(-len(hashes) * percent // 100) + 1
-    return hashes[np.lexsort((hashes, ranks[_slot(hashes)]))[:needed]]
+    order = ranks[_slot(hashes)].astype(np.int32)
+    if shared is not None:
+        at = _mark(hashes)
+        order += 256 * ((shared[at >> 3].astype(np.int32) >> (7 - (at & 7))) & 1)
+    return hashes[np.lexsort((hashes, order))[:needed]]
 
 
-def _lists(size: int, percent: int, ranks: np.ndarray):
+def _lists(size: int, percent: int, ranks: np.ndarray, shared: np.ndarray):
     """List entries ``(list, low, high, id)``, merged per batch, and edges ``(id, to)`` found on the way."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,7 +141,7 @@ def _lists(size: int, percent: int, ranks: np.ndarray):
                 if not len(s) or digest in seen:
                     continue
                 seen.add(digest)
-                names.append(rarest(s, percent, ranks))
+                names.append(rarest(s, percent, ranks, shared))
                 sizes.append(np.full(len(names[-1]), len(s)))
                 ids.append(np.full(len(names[-1]), i))
             if not names:
@@ -199,13 +235,13 @@ def similar_documents(
     nothing.  Rows that repeat a key are one document in links; rows without
     a key link with nothing.  Other columns are not read.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     small_batches(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    measured = texts.mapInPandas(_measure(size), "id long, n long, digest binary, slot int").checkpoint()
-    sets = measured.where("slot < 0")
+    measured = texts.mapInPandas(_measure(size), "id long, n long, digest binary, slot int, marks binary")
+    measured = stored(measured)
+    sets = measured.where("slot = -1").drop("marks")
     known = texts.where("id IS NOT NULL AND text IS NOT NULL")
-    listed = known.mapInPandas(_lists(size, percent, _ranks(measured)), "list long, low long, high long, id long, to long")
+    listed = known.mapInPandas(_lists(size, percent, _ranks(measured), _shared(measured)), "list long, low long, high long, id long, to long")
     before = "max(struct(high, id)) OVER (PARTITION BY list ORDER BY low, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     met = (
         listed.selectExpr("id", "to", "low", f"{before} AS before")
@@ -214,7 +250,8 @@ def similar_documents(
         .distinct()
     )
     same = sets.where("digest IS NOT NULL AND id IS NOT NULL").select("id", "digest")
-    first = same.groupBy("digest").agg(F.min("id").alias("to"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    first = same.groupBy("digest").agg(F.min("id").alias("to"), F.count(F.lit(1)).alias("copies"))
+    first = stored(first)
     # Of equal sets only the first is compared; the others link to it.
     groups = (
         connected_components(met, "id", "to")
@@ -222,8 +259,8 @@ def similar_documents(
         .join(first, "digest")
         .select(F.col("to").alias("node"), "component")
         .distinct()
-        .checkpoint()
     )
+    groups = stored(groups)
     # A large group is dealt into blocks, and every two blocks meet in one task.
     counts = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     dealt = (

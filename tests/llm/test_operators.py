@@ -148,7 +148,7 @@ def test_languages_of_held_out_texts(spark, data_dir):
     model = languages.fit_languages(table.where("doc_id % 3 != 1"), texts_per_language=80)
     held = [r for r in table.where("doc_id % 3 = 1").collect()]
     assert sum(model.predict(r.text)[0] == r.lang for r in held) / len(held) > 0.95
-    assert [model.predict(t) for t in (None, "", "12 !?", "\n")] == [("und", 0.0)] * 4
+    assert [model.predict(t) for t in (None, "", "12 !?", "\n", "² ½ Ⅷ _")] == [("und", 0.0)] * 5
 
 
 def test_quality_keeps_trusted_text_and_finds_junk(spark, data_dir):
