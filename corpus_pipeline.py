@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeward.config import ensure_checkpoint_dir
 from lakeward.llm import languages, mixing, quality, queries, shingle_join, tokens
+from lakeward.sources.interim import stored
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -37,10 +38,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Every row is a document of its own, also without an id or with a repeated
     one: of equal rows one stays, and different texts under one id all stay.
-    Rows are numbered as they are read, so ``docs`` must read alike each time,
-    as stored tables do.
+    Rows are numbered once and stored with their numbers, which would change
+    with the way the table is split among tasks.
     """
-    rows = docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row"))
+    rows = stored(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")))
     groups = shingle_join.similar_documents(rows, key="row").join(rows.select("row", "doc_id"), "row")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
     kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row")
