@@ -36,8 +36,8 @@ _START, _END = 0, 1
 _WORDS = 1 << 20  # words that a task holds at a time, unless one text has more
 _SHARD_CHARS = 1 << 25
 _SHARD_KEYS = 1 << 20
-_FREQUENT = 1 << 20  # words and pairs whose values every task holds
-_FREQUENT_WORDS = 1 << 17  # words whose counts every task holds while pairs are valued
+_FREQUENT = 1 << 19  # words and pairs whose values every task holds
+_FREQUENT_WORDS = 1 << 16  # words whose counts every task holds while pairs are valued
 _SLOTS = 1 << 27  # bits of the filter for words and pairs seen
 _UNIT = 1 << 16  # values are whole numbers of this part of a nat, so sums do not depend on their order
 
@@ -184,6 +184,7 @@ class ValueTable:
         parts = table.groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot.bitwiseAND(32767)).alias("bits"))
         for r in parts.toLocalIterator():
             self.seen[r.part << 12 : (r.part + 1) << 12] = np.frombuffer(r.bits, np.uint8)
+        give_back_memory()
 
 
 def surprises(texts: DataFrame, values: ValueTable, unknown: float) -> DataFrame:

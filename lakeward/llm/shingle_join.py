@@ -107,6 +107,7 @@ def _shared(measured: DataFrame) -> np.ndarray:
     bits = np.zeros(1 << _MARKS - 3, np.uint8)
     for r in measured.where("slot = -2").select("n", "marks").groupBy("n").applyInPandas(merge, "n long, bits binary").toLocalIterator():
         bits[r.n * _PIECE : (r.n + 1) * _PIECE] = np.frombuffer(r.bits, np.uint8)
+    give_back_memory()
     return bits
 
 
@@ -167,6 +168,8 @@ def may_be_in(ids: DataFrame) -> Column:
     bits = np.zeros(_SLOTS, bool)
     bits[ids.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
     packed = np.packbits(bits)
+    del bits
+    give_back_memory()
 
     @F.pandas_udf("boolean")
     def hit(slots: pd.Series) -> pd.Series:
