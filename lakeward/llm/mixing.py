@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.config import ensure_checkpoint_dir
 from lakeward.llm.words import word_count
+from lakeward.sources.interim import stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
@@ -56,7 +56,7 @@ def _tilts(lengths: DataFrame, targets: DataFrame, most: int) -> DataFrame:
     shape = lengths.where("size > 0").groupBy("source_key").agg(
         F.min("size").alias("least_size"), F.max("size").alias("most_size"), F.expr("sum(n * size * size) / sum(n * size)").alias("usual_size")
     )
-    state = (
+    state = stored(
         targets.join(shape, "source_key")
         .where(f"target > 0 AND target < source_size * {most} * (1 - 1e-9)")
         .selectExpr("source_key", "target", f"ln(target / (source_size * {most} - target)) AS odds", "least_size", "most_size", "usual_size")
@@ -65,7 +65,6 @@ def _tilts(lengths: DataFrame, targets: DataFrame, most: int) -> DataFrame:
             "least(odds / least_size, odds / most_size) AS low", "greatest(odds / least_size, odds / most_size) AS high",
             "odds / usual_size AS tilt",
         )
-        .checkpoint()
     )
     while True:
         share = "1 / (1 + exp(-tilt * size))"
@@ -79,7 +78,7 @@ def _tilts(lengths: DataFrame, targets: DataFrame, most: int) -> DataFrame:
                 (F.sum(F.expr("words * size * share * (1 - share)")) * most).alias("slope"),
             )
         )
-        state = (
+        state = stored(
             state.join(sums, "source_key")
             .selectExpr(
                 "source_key", "target", "taken", "tilt AS old", "tilt - (taken - target) / nullif(slope, 0) AS newton",
@@ -89,7 +88,6 @@ def _tilts(lengths: DataFrame, targets: DataFrame, most: int) -> DataFrame:
                 "source_key", "target", "low", "high", "abs(taken - target) / target AS off",
                 "if(newton > low AND newton < high, newton, (low + high) / 2) AS tilt", "old",
             )
-            .checkpoint()
         )
         open_ = state.where("off > 1e-4 AND high - low > 1e-12 * abs(high)").limit(1).count()
         if not open_:
@@ -116,7 +114,7 @@ def _cuts(docs: DataFrame, need: DataFrame) -> DataFrame:
                 F.sum("words").alias("all"),
             )
         )
-        cut = (
+        cut = stored(
             cut.join(found, "source_key", "left")
             .selectExpr(
                 "source_key",
@@ -124,7 +122,6 @@ def _cuts(docs: DataFrame, need: DataFrame) -> DataFrame:
                 f"coalesce(hit.bin, (cut << {_STEP}) + {(1 << _STEP) - 1}) AS cut",
                 "coalesce(hit.words, 0) AS inside",
             )
-            .checkpoint()
         )
     # The last bin goes in whole if that comes closer to the target.
     return cut.selectExpr("source_key", "if(need * 2 >= inside, cut, cut - 1) AS cut")
@@ -166,17 +163,18 @@ _COPIES = "cast(base + if(coalesce(order <= cut, false), 1, 0) AS long) AS copie
 
 def _settle(docs: DataFrame, weights, share: float, most: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The rates and the cuts, a row per source each, and the rated documents without their texts."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    rows = _measured(docs, "doc_id", "source").checkpoint()
-    lengths = rows.groupBy("source_key", "size").agg(F.count(F.lit(1)).alias("n"), F.first("source").alias("source")).checkpoint()
+    rows = stored(_measured(docs, "doc_id", "source"))
+    lengths = stored(rows.groupBy("source_key", "size").agg(F.count(F.lit(1)).alias("n"), F.first("source").alias("source")))
     sizes = lengths.groupBy("source_key").agg(F.first("source").alias("source"), F.expr("sum(n * size)").alias("source_size"))
-    targets = source_targets(sizes.select("source", "source_size"), weights, share, most).selectExpr(
-        "coalesce('=' || source, '') AS source_key", "source_size", "target"
-    ).checkpoint()
-    rates = targets.join(_tilts(lengths, targets, most), "source_key", "left").checkpoint()
-    rated = _rated(rows, rates, most).checkpoint()
+    targets = stored(
+        source_targets(sizes.select("source", "source_size"), weights, share, most).selectExpr(
+            "coalesce('=' || source, '') AS source_key", "source_size", "target"
+        )
+    )
+    rates = stored(targets.join(_tilts(lengths, targets, most), "source_key", "left"))
+    rated = stored(_rated(rows, rates, most))
     need = rated.groupBy("source_key").agg(F.expr("cast(max(target) - sum(base * size) AS double)").alias("need"))
-    cuts = _cuts(rated.where("order IS NOT NULL").select("source_key", "size", "order"), need.checkpoint())
+    cuts = _cuts(rated.where("order IS NOT NULL").select("source_key", "size", "order"), stored(need))
     return rates, cuts, rated
 
 
