@@ -2,7 +2,10 @@
 
 A file's lines and paragraphs are compared with templates of licence notices,
 titles and file headers, and whole files and comment blocks with full licence
-texts, by the cosine of their TF-IDF vectors.  Licence files (``LICENSE``,
+texts, by the cosine of their TF-IDF vectors.  A repeated word counts by the logarithm
+of its number, so that the likes of "the" do not decide about long texts.
+Each file is scored inside its row; only its path and best match are shuffled.
+Licence files (``LICENSE``,
 ``COPYING`` and the like) also speak for their directory: a file without a
 notice inherits from the nearest directory above it.  Everything is a
 DataFrame expression.
@@ -10,11 +13,12 @@ DataFrame expression.
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, groupby
 from math import log, sqrt
 from operator import or_
 from pathlib import Path
@@ -73,6 +77,13 @@ WORD = r"[a-z0-9]+(?:\.[0-9]+)*"
 LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying|notice)([._-][^/]*)?$"
 
 
+# Words of the templates that texts of any kind hold too, the most frequent first.
+_USUAL = (
+    "the of and to a in is that for it as with on this or not be by at you from was if can any may your file work use later form free"
+    " under 2 3 v however either except copy source code program version public software general terms subject option above"
+).split()
+
+
 class _Templates:
     """Weights of the templates' words."""
 
@@ -90,16 +101,16 @@ class _Templates:
         # It also holds at least so many of the template's words: fewer weigh too little, even the heaviest.
         self.least: dict[tuple[str, int], int] = {}
         for name, counts in words.items():
-            raw = {w: n * self.idf[w] for w, n in counts.items()}
+            raw = {w: (1 + log(n)) * self.idf[w] for w, n in counts.items()}
             length = sqrt(sum(x * x for x in raw.values()))
             self.weights[name] = {w: x / length for w, x in raw.items()}
             heaviest = accumulate(sorted((x * x for x in self.weights[name].values()), reverse=True))
             self.least[name] = 1 + sum(x < cosine * cosine - 1e-9 for x in heaviest)
             common = 0.0
-            # Short words are the usual ones in any text, so long words are left to tell.
-            for w in sorted(raw, key=lambda w: (len(w), w)):
+            rank = lambda w: _USUAL.index(w) if w in _USUAL else len(_USUAL) + w.startswith("licen")
+            for w in sorted(raw, key=lambda w: (rank(w), w)):
                 common += self.weights[name][w] ** 2
-                if common >= cosine * cosine:
+                if common >= cosine * cosine - 1e-9:
                     self.telling.add(w)
 
 
@@ -110,7 +121,7 @@ _PARAGRAPH = r"\r?\n[ \t/*#;%!-]*(?=\r?\n)"
 
 def _may_match(words: F.Column, known: _Templates) -> F.Column:
     """Whether ``words`` hold enough of any template's words."""
-    literal = lambda each: F.array(*[F.lit(w) for w in sorted(each)])
+    literal = lambda each: F.split(F.lit(" ".join(sorted(each))), " ")
     # Bound to a variable, so that the words are taken from the text once.
     shared = F.transform(F.array(words), lambda w: F.array_intersect(w, literal(known.idf)))
     return F.exists(
@@ -118,24 +129,39 @@ def _may_match(words: F.Column, known: _Templates) -> F.Column:
     )
 
 
-def _matches(passages: DataFrame, known: _Templates, cosine: float) -> DataFrame:
-    """``(path, best)`` of ``passages(path, at, words)``: the best match of each file."""
-    terms = passages.select("path", "at", F.explode("words").alias("word")).groupBy("path", "at", "word").agg(F.count(F.lit(1)).alias("n"))
-    table = passages.sparkSession.createDataFrame(
-        [(w, idf, *[known.weights[t].get(w, 0.0) for t in known.names]) for w, idf in known.idf.items()],
-        "word string, idf double, " + ", ".join(f"t{i} double" for i in range(len(known.names))),
+def _let(value: F.Column, body: Callable[[F.Column], F.Column]) -> F.Column:
+    """``body(value)``, with ``value`` worked out once per row however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _counted(words: F.Column) -> F.Column:
+    """``array<(word, n)>``: the different words of an array and how often each occurs."""
+    firsts = lambda w: F.filter(F.transform(w, lambda x, i: F.when((i == 0) | (F.get(w, i - 1) != x), i)), lambda i: i.isNotNull())
+    runs = lambda w, first: F.transform(
+        first, lambda i, k: F.struct(F.get(w, i).alias("word"), (F.coalesce(F.get(first, k + 1), F.size(w)) - i).alias("n"))
     )
-    weight = F.col("n") * F.coalesce("idf", F.lit(known.unseen))
-    length = F.sqrt(F.sum(weight * weight))
-    scores = terms.join(F.broadcast(table), "word", "left").groupBy("path", "at").agg(
-        F.greatest(
-            *[
-                F.struct((F.coalesce(F.sum(weight * F.col(f"t{i}")), F.lit(0.0)) / length).alias("score"), F.lit(name).alias("licence"))
-                for i, (name, _) in enumerate(known.names)
-            ]
-        ).alias("best")
+    return _let(F.sort_array(words), lambda w: _let(firsts(w), lambda first: runs(w, first)))
+
+
+def _best_match(words: F.Column, known: _Templates) -> F.Column:
+    """``(score, licence)`` of the template nearest to ``words``, found inside the row."""
+    table = {w: {"idf": idf, "t": [known.weights[t].get(w, 0.0) for t in known.names]} for w, idf in known.idf.items()}
+    weights = F.from_json(F.lit(json.dumps(table)), "map<string, struct<idf: double, t: array<double>>>")
+    names = F.array(*[F.lit(name) for name, _ in known.names])
+
+    def add(total: F.Column, term: F.Column) -> F.Column:
+        tf = 1 + F.log(term["n"].cast("double"))
+        seen = lambda k: F.struct(
+            (total["square"] + F.pow(tf * F.coalesce(k["idf"], F.lit(known.unseen)), F.lit(2.0))).alias("square"),
+            F.when(k.isNull(), total["dots"]).otherwise(F.zip_with(total["dots"], k["t"], lambda d, t: d + tf * k["idf"] * t)).alias("dots"),
+        )
+        return _let(F.try_element_at(weights, term["word"]), seen)
+
+    start = F.struct(F.lit(0.0).alias("square"), F.array_repeat(F.lit(0.0), len(known.names)).alias("dots"))
+    nearest = lambda total: F.array_max(
+        F.transform(total["dots"], lambda d, i: F.struct((d / F.sqrt(total["square"])).alias("score"), F.get(names, i).alias("licence")))
     )
-    return scores.where(F.col("best.score") >= cosine).groupBy("path").agg(F.max("best").alias("best"))
+    return F.aggregate(_counted(words), start, add, nearest)
 
 
 def own_licences(
@@ -145,35 +171,35 @@ def own_licences(
     """``(path, licence, score)`` of the files that hold a licence or a notice: the best match of each.
 
     Passages are single lines and whole paragraphs, so notices wrapped over
-    several lines count too.  Only passages with a telling word are broken up.
+    several lines count too.  Only passages with a telling word are compared.
+    Files without a text have no licence, and rows that repeat a path share the
+    best match of any of them.
     Whole files and comment blocks are compared with the full texts; such a
     match goes before one with a notice, as licences name others.
     """
     notices = _Templates([*templates.items(), *((name, t) for name, each in headers.items() for t in each)], cosine)
     full = _Templates(texts.items(), cosine)
-    words = F.regexp_extract_all(F.lower("passage"), F.lit(WORD), 0)
-    pattern = r"(?i)(?<![a-z0-9])(?:" + "|".join(map(re.escape, sorted(notices.telling))) + ")(?![a-z0-9])"
-    named = files.where(F.col(path).isNotNull()).select(F.col(path).alias("path"), F.col(text).alias("text"))
-    split = lambda by: F.split("text", by)
-    lines = (
-        named.where(F.col("text").rlike(pattern))
-        .select("path", F.posexplode(F.array_union(F.array_union(split(r"\r?\n"), split(_BLOCK)), split(_PARAGRAPH))).alias("at", "passage"))
-        .where(F.col("passage").rlike(pattern))
-        .where(_may_match(words, notices))
-        .select("path", "at", words.alias("words"))
-    )
-    blocks = (
-        named.where(F.col("text").rlike(_LEGAL))
-        .select("path", F.posexplode(F.array_union(F.array("text"), split(_BLOCK))).alias("at", "passage"))
-        .where(F.col("passage").rlike(_LEGAL))
-        .where(_may_match(words, full))
-        .select("path", "at", words.alias("words"))
-    )
-    found = _matches(lines, notices, cosine).withColumn("whole", F.lit(0)).unionByName(_matches(blocks, full, cosine).withColumn("whole", F.lit(1)))
+    by_letter = groupby(sorted(notices.telling), lambda w: w[0])
+    telling = r"(?i)(?<![a-z0-9])(?:" + "|".join(f"{c}(?:{'|'.join(re.escape(w[1:]) for w in each)})" for c, each in by_letter) + ")(?![a-z0-9])"
+    words = lambda passage: F.transform(F.regexp_extract_all(passage, F.lit("(?i)" + WORD), F.lit(0)), F.lower)
+
+    def best(passages: Callable[[F.Column], F.Column], telling: str, known: _Templates, whole: int) -> F.Column:
+        """The best match among the passages of a text, all within the row."""
+
+        some = F.transform(F.filter(passages(F.col("text")), lambda p: p.rlike(telling)), words)
+        scored = F.transform(F.filter(some, lambda w: _may_match(w, known)), lambda w: _best_match(w, known))
+        found = F.when(F.col("text").rlike(telling), F.array_max(F.filter(scored, lambda m: m["score"] >= cosine)))
+        return _let(found, lambda m: F.when(m.isNotNull(), F.struct(F.lit(whole).alias("whole"), m.alias("best"))))
+
+    blocks = best(lambda t: F.array_union(F.array(t), F.split(t, _BLOCK)), _LEGAL, full, 1)
+    lines = best(lambda t: F.array_union(F.array_union(F.split(t, r"\r?\n"), F.split(t, _BLOCK)), F.split(t, _PARAGRAPH)), telling, notices, 0)
     return (
-        found.groupBy("path")
-        .agg(F.max_by("best", "whole").alias("best"))
-        .select("path", "best.licence", F.round("best.score", 9).alias("score"))
+        files.where(F.col(path).isNotNull())
+        .select(F.col(path).alias("path"), F.col(text).alias("text"))
+        .select("path", F.explode(F.filter(F.array(F.coalesce(blocks, lines)), lambda m: m.isNotNull())).alias("found"))
+        .groupBy("path")
+        .agg(F.max("found").alias("found"))
+        .select("path", "found.best.licence", F.round("found.best.score", 9).alias("score"))
     )
 
 

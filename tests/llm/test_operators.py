@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 import random
 import uuid
@@ -191,6 +192,23 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     }
 
 
+def test_rows_that_repeat_a_path_keep_their_licence(spark):
+    rows = [("a.c", "Released under the MIT License"), ("a.c", "Licensed under the Apache License, Version 2.0"), ("a.c", None), ("b.c", "")]
+    got = licences.file_licences(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert sorted((r.path, r.licence or "", r.licence_from) for r in got) == [("a.c", "MIT", "a.c")] * 3 + [("b.c", "", None)]
+
+
+def test_scores_are_cosines_of_weighted_words(spark):
+    known = licences._Templates([("x", "red red green blue"), ("y", "green stone")], 0.8)
+    words = ["red", "blue", "red", "red", "sky", "green", "sky"]
+    weight = {w: (1 + math.log(words.count(w))) * known.idf.get(w, known.unseen) for w in words}
+    length = math.sqrt(sum(x * x for x in weight.values()))
+    expected = {name: sum(x * t.get(w, 0.0) for w, x in weight.items()) / length for (name, _), t in known.weights.items()}
+    best = spark.createDataFrame([(words,)], "words array<string>").select(licences._best_match(F.col("words"), known).alias("best")).first().best
+    assert best.licence == max(expected, key=expected.get) == "x"
+    assert best.score == pytest.approx(expected["x"])
+
+
 def test_encoder_agrees_with_the_tokenizers_library():
     with open(queries.vocabulary_path(), encoding="utf-8") as f:
         definition = f.read()
