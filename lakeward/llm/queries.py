@@ -48,7 +48,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return sharding.assign_shards(rows, "doc_id", sharding.shard_tree(8), sharding.shard_tree(9))
+    tree = sharding.shard_tree(8)
+    return sharding.assign_shards(rows, "doc_id", tree, sharding.with_new_shard(tree))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,8 @@ class Node:
 def shard_tree(shards: int, per_rack: int = 2, racks_per_region: int = 2) -> Node:
     """A tree of equal shards, filled rack by rack and region by region.
 
-    A shard that opens a new region takes rows only into itself.
+    Trees of different sizes may differ in the weights of several subtrees.
+    To add a shard to a tree in use, take ``with_new_shard``.
     """
     racks = [
         Node(f"rack-{r}", tuple(Node(f"shard-{s}", shard=s) for s in range(r * per_rack, min(shards, (r + 1) * per_rack))))
@@ -48,6 +49,21 @@ def shard_tree(shards: int, per_rack: int = 2, racks_per_region: int = 2) -> Nod
     return Node("root", tuple(regions))
 
 
+def with_new_shard(tree: Node, weight: float = 1.0) -> Node:
+    """``tree`` with one more shard, which takes rows only into itself.
+
+    The shard opens a region of its own, so no other subtree changes its weight.
+    """
+    number = max(_numbers(tree)) + 1
+    shard = Node(f"shard-{number}", shard=number, own_weight=weight)
+    region = Node(f"region-{len(tree.children)}", (Node(f"rack-of-{shard.name}", (shard,)),))
+    return Node(tree.name, (*tree.children, region))
+
+
+def _numbers(tree: Node) -> list[int]:
+    return [n for c in tree.children for n in _numbers(c)] if tree.children else [tree.shard]
+
+
 def _draw(key: Column, node: Node) -> Column:
     # 53 hashed bits, moved off zero: a double strictly between 0 and 1.
     bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(node.name)), 11)

@@ -93,17 +93,23 @@ def test_near_vectors_match_all_pairs(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _ in odd)
 
 
-def test_nearest_finds_most_true_neighbours(spark, data_dir):
+@pytest.mark.parametrize(("lengths", "probes"), [("equal", 32), ("few long ones", 32), ("spread", 64)])
+def test_nearest_finds_most_true_neighbours(spark, data_dir, lengths, probes):
     table = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet")
-    got = nearest.nearest(table, table.where("vec_id % 20 = 0"), seeds=64).collect()
-    rows = table.toPandas()
+    rows = table.select("vec_id", "embedding").toPandas()
     x, ids = np.stack(rows["embedding"]).astype(float), rows["vec_id"].to_numpy()
+    rng = np.random.default_rng(3)
+    if lengths != "equal":
+        x *= (rng.lognormal(0, 1, len(x)) if lengths == "spread" else np.where(rng.random(len(x)) < 0.002, 100, 1))[:, None]
+        rows["embedding"] = x.tolist()
+        table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(8)
+    got = nearest.nearest(table, table.where("vec_id % 20 = 0"), probes=probes, seeds=64).toPandas()
+    found = got.groupby("query_id")["vec_id"].agg(set)
     hits = total = 0
     for i in np.flatnonzero(ids % 20 == 0):
         scores = x @ x[i]
         scores[i] = -np.inf
-        best = set(ids[np.lexsort((ids, -scores))[:20]])
-        hits += len(best & {r.vec_id for r in got if r.query_id == ids[i]})
+        hits += len(set(ids[np.lexsort((ids, -scores))[:20]]) & found[ids[i]])
         total += 20
     assert hits / total >= 0.9
 
@@ -124,6 +130,18 @@ def test_shards_are_gapless_and_grow_into_the_new_one(spark, docs):
     assert all(r.grown_shard in (r.shard, 8) for r in got)
 
 
+def test_added_shards_take_rows_only_into_themselves(spark):
+    trees = [sharding.shard_tree(3)]
+    for _ in range(9):
+        trees.append(sharding.with_new_shard(trees[-1]))
+    keys = spark.range(3000)
+    placed = keys.select(*[sharding.shard_of(F.col("id"), t).alias(f"t{i}") for i, t in enumerate(trees)]).collect()
+    for i in range(9):
+        moved = [r[i + 1] for r in placed if r[i] != r[i + 1]]
+        assert set(moved) == {3 + i}
+        assert abs(len(moved) / 3000 - 1 / (4 + i)) < 0.04
+
+
 def test_shards_follow_their_weights(spark):
     tree = sharding.Node("root", (sharding.Node("a", shard=0, own_weight=3.0), sharding.Node("b", shard=1)))
     share = spark.range(20_000).selectExpr("id").where(sharding.shard_of(F.col("id"), tree) == 0).count() / 20_000
