@@ -6,7 +6,8 @@ in the order of grid cells of that width, and cut into blocks of equal size.
 The sequence is then joined with itself: pairs of intervals are split again
 and again, and a pair is dropped once the boxes around its projections are
 farther apart than the cell width.  Only pairs of blocks that may hold links
-are compared in full, in double precision.
+are compared in full, in double precision.  A task takes many such pairs from a
+square of the table of pairs, so that a block travels once for all of them.
 
 Tasks return link counts and one edge per linked vector, never all pairs, so a
 large group of near copies stays small on its way to the component search.
@@ -21,6 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from lakeward.config import ensure_checkpoint_dir
 from lakeward.llm.local_links import least_labels
@@ -31,6 +33,8 @@ GRID_DIMENSIONS = 4
 BLOCK = 2048
 _FAN = 3  # an interval splits into 2 ** _FAN parts
 _PART = 512
+_HELD = 1 << 26  # bytes of vectors that a task compares at a time
+_SIDE = 6  # a table of pairs has so many squares a side, or more where they would hold more bytes
 
 
 def usable(vector: str) -> str:
@@ -50,7 +54,10 @@ def stack(vectors: pd.Series, width: int) -> np.ndarray:
 
 
 def _unit(vectors: pd.Series, width: int) -> np.ndarray:
-    x = stack(vectors, width)
+    return _scaled(stack(vectors, width))
+
+
+def _scaled(x: np.ndarray) -> np.ndarray:
     x /= np.abs(x).max(axis=1, keepdims=True)  # so that squares neither vanish nor overflow
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
@@ -119,6 +126,27 @@ def _near_blocks(boxes: DataFrame, dims: int, reach: float) -> DataFrame:
     return pairs
 
 
+def in_squares(pairs: DataFrame, side: int) -> DataFrame:
+    """``(i, j, block, others)``: the blocks that each square of ``pairs(a, b)`` needs, and with which others it compares them."""
+    squares = pairs.selectExpr(f"a div {side} AS i", f"b div {side} AS j", "a", "b")
+    needed = squares.selectExpr("i", "j", "a AS block", "b AS other").unionByName(squares.selectExpr("i", "j", "b AS block", "NULL AS other"))
+    return needed.groupBy("i", "j", "block").agg(F.collect_list("other").alias("others"))
+
+
+def _links(x: np.ndarray, y: np.ndarray, same: bool, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs ``(p[i], q[i])`` of linked rows of two blocks, or of one block with itself."""
+    a, b = [], []
+    for i in range(0, len(x), _PART):
+        for j in range(i if same else 0, len(y), _PART):
+            p, q = np.nonzero(x[i : i + _PART] @ y[j : j + _PART].T >= cosine)
+            p, q = p + i, q + j
+            if same:
+                p, q = p[p < q], q[p < q]
+            a.append(p)
+            b.append(q)
+    return np.concatenate(a), np.concatenate(b)
+
+
 def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = COSINE) -> DataFrame:
     """``(key, n_links, component_id, kept)``, one row per vector.
 
@@ -140,9 +168,12 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     ordered = _in_grid_order(good, width, reach)
     dims = min(GRID_DIMENSIONS, width)
 
+    kind = np.float32 if isinstance(vectors.schema[vector].dataType.elementType, FloatType) else np.float64
+
     def pack(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("row")
-        out = {"block": block["row"].iloc[0] // BLOCK, "first": block["row"].iloc[0], "data": _unit(block["v"], width).tobytes()}
+        data = stack(block["v"], width).astype(kind).tobytes()
+        out = {"block": block["row"].iloc[0] // BLOCK, "first": block["row"].iloc[0], "data": data}
         for i in range(dims):
             out |= {f"lo{i}": block[f"p{i}"].min(), f"hi{i}": block[f"p{i}"].max()}
         return pd.DataFrame([out])
@@ -152,34 +183,33 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     blocks = ordered.groupBy(F.expr(f"row div {BLOCK}")).applyInPandas(pack, schema).checkpoint()
     pairs = _near_blocks(blocks.drop("data", "first"), dims, reach)
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for r in batch.itertuples():
-                x, y = (np.frombuffer(d).reshape(-1, width) for d in (r.x, r.y))
-                same = r.first_x == r.first_y
-                a, b = [], []
-                for i in range(0, len(x), _PART):
-                    for j in range(i if same else 0, len(y), _PART):
-                        p, q = np.nonzero(x[i : i + _PART] @ y[j : j + _PART].T >= cosine)
-                        p, q = p + i, q + j
-                        if same:
-                            p, q = p[p < q], q[p < q]
-                        a.append(p)
-                        b.append(q)
-                p, q = np.concatenate(a), np.concatenate(b) + (0 if same else len(x))
-                size = len(x) + (0 if same else len(y))
-                links = np.bincount(p, minlength=size) + np.bincount(q, minlength=size)
-                row = np.arange(size) + r.first_x
-                if not same:
-                    row[len(x) :] += r.first_y - r.first_x - len(x)
-                found = np.flatnonzero(links)
-                yield pd.DataFrame({"row": row[found], "n": links[found], "to": row[least_labels(p, q, size)[found]]})
-
+    def compare(square: pd.DataFrame) -> pd.DataFrame:
+        held, start, rows = {}, {}, np.empty(0, np.int64)
+        for r in square.itertuples():
+            held[r.block], start[r.block] = _scaled(np.frombuffer(r.data, kind).reshape(-1, width).astype(np.float64)), len(rows)
+            rows = np.append(rows, r.first + np.arange(len(held[r.block])))
+        n, a, b = np.zeros(len(rows), np.int64), [], []
+        for r in square.itertuples():
+            for other in r.others:
+                x, y = held[r.block], held[other]
+                p, q = _links(x, y, r.block == other, cosine)
+                here, there = start[r.block], start[other]
+                n[here : here + len(x)] += np.bincount(p, minlength=len(x))
+                n[there : there + len(y)] += np.bincount(q, minlength=len(y))
+                # One link per vector says as much about components as all of them.
+                at = np.append(here + np.arange(len(x)), there + np.arange(len(y)))
+                to = least_labels(p, q + (0 if r.block == other else len(x)), len(at))
+                moved = np.flatnonzero(to != np.arange(len(at)))
+                a.append(at[moved])
+                b.append(at[to[moved]])
+        found = np.flatnonzero(n)
+        return pd.DataFrame({"row": rows[found], "n": n[found], "to": rows[least_labels(np.concatenate(a), np.concatenate(b), len(rows))[found]]})
+
+    side = max(1, min(_HELD // (16 * BLOCK * width), -(-blocks.count() // _SIDE)))
     links = (
-        pairs.join(blocks.selectExpr("block AS a", "first AS first_x", "data AS x"), "a")
-        .join(blocks.selectExpr("block AS b", "first AS first_y", "data AS y"), "b")
-        .select("first_x", "first_y", "x", "y")
-        .mapInPandas(compare, "row long, n long, to long")
+        in_squares(pairs, side).join(blocks.select("block", "first", "data"), "block")
+        .groupBy("i", "j")
+        .applyInPandas(compare, "row long, n long, to long")
         .checkpoint()
     )
     counts = links.groupBy("row").agg(F.sum("n").alias("n_links"))
