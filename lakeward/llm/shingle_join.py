@@ -9,7 +9,10 @@ their sets' intersection is at least ``percent`` hundredths of their union.
    quote stands late and brings none of them together.  Within a list, documents stand in order of
    set size, and where the next one is too large to link, the list is cut.
 2. Documents that meet in a list form candidate groups.  Most documents meet
-   nobody and drop out here.
+   nobody and drop out here.  In a large corpus few shingles are rare enough to
+   keep documents with a common passage apart.  So large groups are split again:
+   a sketch of a few bits per word gives a least number of shingles in which two
+   sets differ, and only documents that may still be linked stay together.
 3. Inside a group, an index of shingles, again ordered by set size, gives the
    overlaps.  Whole stretches of sets that are too small or too large are
    skipped.  For a set that is very similar to one already answered, the
@@ -40,6 +43,8 @@ from lakeward.sources.interim import stored
 SIZE = 5
 PERCENT = 80
 BLOCK = 1000
+LARGE = 100  # groups of more documents are split by sketches before their texts are compared
+_SKETCHES = 4000  # sketches of one group and size in a block
 ROWS = 2500  # documents whose sets a task holds at a time
 _SLOTS = 1 << 23  # a filter of one megabyte, whatever the corpus
 _RANKS = 22  # shingles are ranked by these leading bits: a table of four megabytes
@@ -185,6 +190,81 @@ def possibly_in(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda df: df.where(held)
 
 
+def sketch(hashes: np.ndarray) -> bytes:
+    """One bit per slot: whether it holds an odd number of the set's shingles.  There is a slot per shingle, or more."""
+    slots = max(256, 1 << len(hashes).bit_length())
+    return np.packbits(np.bincount((hashes & np.uint64(slots - 1)).astype(np.int64), minlength=slots) % 2 == 1).tobytes()
+
+
+def maybe_linked(sketches: list[bytes], sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs ``(a[i], b[i])`` of sets that may be linked by their ``sketches``: all linked ones, and few others.
+
+    A shingle that only one of two sets has changes one bit, so sets differ in
+    at least as many shingles as their sketches do in bits.
+    """
+    by_size = np.argsort(sizes, kind="stable")
+    n = np.asarray(sizes)[by_size].astype(np.int64)
+    width = min(map(len, sketches))
+    bits = np.empty((len(n), width), np.uint8)
+    for row, i in enumerate(by_size):
+        # The halves of a longer sketch add up to the sketch of half as many slots.
+        bits[row] = np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint8).reshape(-1, width))
+    bits = bits.view(np.uint64)
+    a, b = [], []
+    for x, stop in enumerate(np.searchsorted(n, 100 * n // percent, side="right")):
+        apart = np.bitwise_count(bits[x + 1 : stop] ^ bits[x]).sum(axis=1, dtype=np.int64)
+        hit = np.flatnonzero((100 + percent) * apart <= (100 - percent) * (n[x] + n[x + 1 : stop])) + x + 1
+        a.append(np.full(len(hit), x))
+        b.append(hit)
+    return by_size[np.concatenate(a)], by_size[np.concatenate(b)]
+
+
+def _split_large(groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``groups(node, component)`` with large groups split into documents that may be linked.
+
+    Linked sets are of one size class or of two neighbouring ones.  Sketches
+    are dealt into blocks by class, and only blocks that may hold links meet.
+    """
+    count = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+    large = stored(groups.join(count.where(f"n > {LARGE}"), "component", "left_semi").select(F.col("node").alias("id"), "component"))
+    if large.isEmpty():
+        return groups
+    step = float(np.log(100 / percent)) * (1 + 1e-9) if percent < 100 else 1.0
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in _few_rows(batches):
+            sets = [shingle_set(word_hashes(t), size) for t in batch["text"]]
+            rows = pd.DataFrame({"id": batch["id"], "n": [len(s) for s in sets], "bits": [sketch(s) for s in sets]})
+            yield rows[rows["n"] > 0]
+
+    drawn = possibly_in(large.select("id"))(texts).mapInPandas(draw, "id long, n long, bits binary").join(large, "id")
+    drawn = stored(drawn.withColumn("class", F.floor(F.log("n") / step).cast("int")))
+    blocks = stored(drawn.groupBy("component", "class").agg(F.ceil(F.count(F.lit(1)) / _SKETCHES).cast("int").alias("blocks")))
+    placed = drawn.join(blocks, ["component", "class"]).withColumn("own", F.expr("cast(pmod(xxhash64(id), blocks) AS int)"))
+    near = lambda by: blocks.select("component", (F.col("class") + by).alias("class"), F.col("blocks").alias("others"))
+    every = "explode(sequence(0, others - 1)) AS other"
+    columns = ["component", "id", "n", "bits"]
+    alone = "explode(if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x != own))) AS other"
+    within = placed.selectExpr(*columns, "class", "own", alone).selectExpr(
+        *columns, "class", "false AS up", "least(own, other) AS a", "greatest(own, other) AS b"
+    )
+    below = placed.join(near(-1), ["component", "class"]).selectExpr(*columns, "class", "own", every).selectExpr(
+        *columns, "class", "true AS up", "own AS a", "other AS b"
+    )
+    above = placed.join(near(1), ["component", "class"]).selectExpr(*columns, "class - 1 AS class", "own", every).selectExpr(
+        *columns, "class", "true AS up", "other AS a", "own AS b"
+    )
+
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        a, b = maybe_linked(list(rows["bits"]), rows["n"].to_numpy(), percent)
+        ids = rows["id"].to_numpy()
+        return pd.DataFrame({"id": ids, "to": ids[least_labels(a, b, len(ids))]}).query("id != to")
+
+    met = within.unionByName(below).unionByName(above).groupBy("component", "class", "up", "a", "b").applyInPandas(meet, "id long, to long")
+    small = groups.join(count.where(f"n <= {LARGE}"), "component", "left_semi").select("node", "component")
+    return stored(small.unionByName(connected_components(met, "id", "to")))
+
+
 def linked_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """All pairs ``(a[i], b[i])`` of linked sets, by set relations over a local index."""
     size = np.array([len(s) for s in sets])
@@ -263,7 +343,7 @@ def similar_documents(
         .select(F.col("to").alias("node"), "component")
         .distinct()
     )
-    groups = stored(groups)
+    groups = _split_large(stored(groups), known, size, percent)
     # A large group is dealt into blocks, and every two blocks meet in one task.
     counts = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     dealt = (
