@@ -118,7 +118,8 @@ class Warehouse:
         layer = layer or self.home(name)
         ns = self.ensure(layer)
         path = f"{self.root}/{layer}/{name}/v={new_version()}"
-        df.write.mode("errorifexists").parquet(path)
+        # Tables are read more often than written, and every layer holds a copy: smaller files are worth the time.
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         fqn = f"`{ns}`.`{name}`"
         if self.spark.catalog.tableExists(f"{ns}.{name}"):
             kind = self.spark.catalog.getTable(f"{ns}.{name}").tableType

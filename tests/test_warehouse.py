@@ -117,3 +117,15 @@ def test_replacing_a_table_never_drops_its_entry(spark, monkeypatch):
     assert not any(text.startswith("DROP") for text in said)
     assert wh.table("work", "t").count() == 5
     assert wh.table_comment("work", "t") == "five rows"
+
+
+def test_stored_tables_take_less_room_than_by_default(spark, tmp_path):
+    import os
+
+    wh = Warehouse.fresh(spark, str(tmp_path))
+    rows = spark.range(0, 200_000, 1, 1).selectExpr("id", "concat('customer number ', id % 9973, ' of region ', id % 31) AS text")
+    wh.publish(rows, "t")
+    rows.write.parquet(f"{tmp_path}/plain")
+    size = lambda folder: sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files if f.endswith(".parquet"))
+    assert 0 < size(wh.root) < 0.8 * size(tmp_path / "plain")
+    assert wh.table(wh.work, "t").count() == 200_000
