@@ -369,7 +369,7 @@ def promote_layers(spark: SparkSession, folder: str) -> DataFrame:
     from lakeward.plans.validation import promote_layers as promote
 
     wh = Warehouse.fresh(spark)
-    bronze = {name: wh.publish(df, name) for name, df in _bronze(spark, folder).items()}
+    bronze = wh.publish_all(_bronze(spark, folder))
     refresh.refresh_silver(wh, bronze, run_as_of(spark))
     refresh.refresh_gold(wh)
     names = list(ALL_BRONZE) + list(refresh.SILVER_ORDER) + list(presets.GOLD_TABLES)

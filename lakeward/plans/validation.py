@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,17 +117,20 @@ def gold_validation_report(silver: DataFrame) -> DataFrame:
     return counted.where(~F.col("report").isin(list(grouped_reports)) | (F.col("record_count") > 0))
 
 
-def promote_layers(wh: Warehouse, names: list[str]) -> DataFrame:
-    """Copy working-namespace tables to their layer namespaces when absent.
+def promote_layers(wh: Warehouse, names: list[str], parallel_writes: int = 4) -> DataFrame:
+    """Copy working-namespace tables to their layer namespaces when absent, up to ``parallel_writes`` at a time.
 
     Returns ``(layer, table_name, action, row_count)``, the count taken from
     the destination after the copy.  A kept destination is left unchanged.
     """
     wh.ensure_layers()
-    actions = []
-    for name in names:
+
+    def promote(name: str) -> tuple[str, str, str]:
         layer = layer_of(name)
-        actions.append((layer, name, wh.copy_if_absent(wh.table(wh.work, name), name, layer)))
+        return layer, name, wh.copy_if_absent(wh.table(wh.work, name), name, layer)
+
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        actions = list(pool.map(promote, names))
     counts = union_all(
         [
             wh.table(layer, name).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(

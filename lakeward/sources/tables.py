@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,6 +155,11 @@ class Warehouse:
         self.publish(df, name, layer)
         return "copied"
 
+    def publish_all(self, tables: Mapping[str, DataFrame], parallel_writes: int = 4) -> dict[str, DataFrame]:
+        """``publish`` every ``name -> rows``, up to ``parallel_writes`` at a time."""
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            return dict(zip(tables, pool.map(lambda name: self.publish(tables[name], name), tables), strict=True))
+
     def list_tables(self, layer: str | None = None) -> DataFrame:
         """The namespace's tables, as ``(namespace, table_name)``."""
         ns = self.namespace(layer or self.work)

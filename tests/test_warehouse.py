@@ -129,3 +129,19 @@ def test_stored_tables_take_less_room_than_by_default(spark, tmp_path):
     size = lambda folder: sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files if f.endswith(".parquet"))
     assert 0 < size(wh.root) < 0.8 * size(tmp_path / "plain")
     assert wh.table(wh.work, "t").count() == 200_000
+
+
+def test_tables_are_promoted_side_by_side(spark, monkeypatch):
+    import threading
+
+    wh = Warehouse.fresh(spark)
+    wh.publish_all({"bronze_a": spark.range(3), "silver_b": spark.range(4)})
+    both, copy = threading.Barrier(2, timeout=60), Warehouse.copy_if_absent
+
+    def together(self, *args):
+        both.wait()
+        return copy(self, *args)
+
+    monkeypatch.setattr(Warehouse, "copy_if_absent", together)
+    got = {(r.layer, r.table_name, r.action, r.row_count) for r in promote_layers(wh, ["bronze_a", "silver_b"]).collect()}
+    assert got == {("bronze", "bronze_a", "copied", 3), ("silver", "silver_b", "copied", 4)}
