@@ -28,6 +28,7 @@ FEATURES = 1 << 12
 # Texts per language that the models learn from.
 TEXTS_PER_LANGUAGE = 600
 PIECE = 1 << 20
+_VECTORS = 100  # vectors that a task holds at a time: three megabytes
 # Closely related languages, by ISO 639-1 code.  Others form families of their own.
 FAMILIES = {
     "germanic": ("de", "en", "nl", "sv", "da", "no"),
@@ -113,10 +114,11 @@ def fit_languages(
 
     small_batches(examples.sparkSession)
 
-    @F.pandas_udf("array<double>")
-    def features(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in lean(texts):
-            yield batch.map(lambda t: trigram_features(t).tolist())
+    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in lean(batches):
+            for at in range(0, len(batch), _VECTORS):
+                rows = batch.iloc[at : at + _VECTORS]
+                yield pd.DataFrame({"lang": rows["lang"], "features": [trigram_features(t) for t in rows["text"]]})
 
     usable = examples.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("order")
@@ -129,7 +131,8 @@ def fit_languages(
         .select("lang", "order")
     )
     chosen = usable.join(F.broadcast(first), ["lang", "order"]).groupBy("lang", "order").agg(F.min("text").alias("text"))
-    data = chosen.select("lang", array_to_vector(features("text")).alias("features")).repartition(4, "lang").cache()
+    vectors = chosen.select("lang", "text").mapInPandas(features, "lang string, features array<double>")
+    data = vectors.select("lang", array_to_vector("features").alias("features")).repartition(4, "lang").cache()
     try:
         present = sorted(r.lang for r in data.select("lang").distinct().collect())
         home = {m: f for f, ms in families.items() for m in ms}

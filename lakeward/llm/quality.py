@@ -33,7 +33,7 @@ LONG_TEXT_SPREAD = 0.08
 # One trusted document in so many sets the limits instead of being counted.
 HELD_OUT = 4
 _START, _END = 0, 1
-_WORDS = 1 << 20  # words that a task holds at a time, unless one text has more
+_WORDS = 1 << 18  # words that a task holds at a time, unless one text has more
 _SHARD_CHARS = 1 << 25
 _SHARD_KEYS = 1 << 20
 _FREQUENT = 1 << 19  # words and pairs whose values every task holds

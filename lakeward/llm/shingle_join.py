@@ -60,6 +60,13 @@ def _mark(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64((1 << _MARKS) - 1)).astype(np.int64)
 
 
+def _set_bits(bits: np.ndarray, at: np.ndarray) -> None:
+    """Set the bits at the sorted places ``at``, the highest bit of a byte first."""
+    if len(at):
+        first = np.flatnonzero(np.diff(at >> 3, prepend=-1))
+        bits[at[first] >> 3] |= np.bitwise_or.reduceat(np.uint8(128) >> (at & 7).astype(np.uint8), first)
+
+
 def _few_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in lean(batches):
         for at in range(0, len(batch), ROWS):
@@ -75,7 +82,7 @@ def _measure(size: int):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         slots = np.zeros(1 << _RANKS, np.int32)
-        marks = np.zeros(1 << _MARKS, np.uint8)  # 1: in a set, 3: in several
+        one, several = np.zeros((2, 1 << _MARKS - 3), np.uint8)  # a bit per mark: in a set, in several
         for batch in _few_rows(batches):
             sets = [shingle_set(word_hashes(t), size) for t in batch["text"]]
             digests = [xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
@@ -86,13 +93,14 @@ def _measure(size: int):
                 shingles.sort()
                 np.add.at(slots, _slot(shingles[1:][shingles[1:] == shingles[:-1]]), 1)
                 at, n = np.unique(_mark(shingles), return_counts=True)
-                marks[at] |= np.where((n > 1) | (marks[at] > 0), 3, 1).astype(np.uint8)
+                again = (n > 1) | ((one[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1)
+                _set_bits(several, at[again])
+                _set_bits(one, at)
         used = np.flatnonzero(slots)
         yield pd.DataFrame({"id": pd.array([None] * len(used), "Int64"), "n": slots[used], "digest": None, "slot": used, "marks": None})
-        for k in range(0, len(marks), 8 * _PIECE) if marks.any() else ():
-            part = marks[k : k + 8 * _PIECE]
-            packed = compress(np.packbits(part & 1).tobytes() + np.packbits(part >> 1).tobytes(), 3)
-            yield pd.DataFrame({"id": pd.array([None], "Int64"), "n": [k // 8 // _PIECE], "digest": None, "slot": -2, "marks": [packed]})
+        for k in range(0, len(one), _PIECE) if one.any() else ():
+            packed = compress(one[k : k + _PIECE].tobytes() + several[k : k + _PIECE].tobytes(), 3)
+            yield pd.DataFrame({"id": pd.array([None], "Int64"), "n": [k // _PIECE], "digest": None, "slot": -2, "marks": [packed]})
         give_back_memory()
 
     return run
@@ -167,21 +175,34 @@ def _lists(size: int, percent: int, ranks: np.ndarray, shared: np.ndarray):
     return run
 
 
-def may_be_in(ids: DataFrame) -> Column:
-    """A condition on ``id`` that holds for all of ``ids``, and for few others while these are few."""
-    slot = F.pmod(F.xxhash64("id"), F.lit(_SLOTS)).cast("int")
+def _id_slot() -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(_SLOTS)).cast("int")
+
+
+def _slot_filter(ids: DataFrame) -> Callable[[pd.Series], pd.Series]:
+    """Tells of the ``_id_slot`` of rows whether they may be in ``ids``."""
     bits = np.zeros(_SLOTS, bool)
-    bits[ids.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    bits[ids.select(_id_slot().alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
     packed = np.packbits(bits)
     del bits
     give_back_memory()
 
-    @F.pandas_udf("boolean")
     def hit(slots: pd.Series) -> pd.Series:
         at = slots.to_numpy()
-        return pd.Series((packed[at >> 3] >> (7 - (at & 7))) & 1 == 1)
+        return pd.Series((packed[at >> 3] >> (7 - (at & 7))) & 1 == 1, index=slots.index)
+
+    return hit
 
-    return hit(slot)
+
+def may_be_in(ids: DataFrame) -> Column:
+    """A condition on ``id`` that holds for all of ``ids``, and for few others while these are few."""
+    held = _slot_filter(ids)
+
+    @F.pandas_udf("boolean")
+    def hit(slots: pd.Series) -> pd.Series:
+        return held(slots)
+
+    return hit(_id_slot())
 
 
 def possibly_in(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -231,13 +252,17 @@ def _split_large(groups: DataFrame, texts: DataFrame, size: int, percent: int) -
         return groups
     step = float(np.log(100 / percent)) * (1 + 1e-9) if percent < 100 else 1.0
 
+    held = _slot_filter(large.select("id"))
+
+    # A filter of its own before this function would need a second Python worker for every task.
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _few_rows(batches):
+            batch = batch[held(batch["slot"])]
             sets = [shingle_set(word_hashes(t), size) for t in batch["text"]]
             rows = pd.DataFrame({"id": batch["id"], "n": [len(s) for s in sets], "bits": [sketch(s) for s in sets]})
             yield rows[rows["n"] > 0]
 
-    drawn = possibly_in(large.select("id"))(texts).mapInPandas(draw, "id long, n long, bits binary").join(large, "id")
+    drawn = texts.withColumn("slot", _id_slot()).mapInPandas(draw, "id long, n long, bits binary").join(large, "id")
     drawn = stored(drawn.withColumn("class", F.floor(F.log("n") / step).cast("int")))
     blocks = stored(drawn.groupBy("component", "class").agg(F.ceil(F.count(F.lit(1)) / _SKETCHES).cast("int").alias("blocks")))
     placed = drawn.join(blocks, ["component", "class"]).withColumn("own", F.expr("cast(pmod(xxhash64(id), blocks) AS int)"))

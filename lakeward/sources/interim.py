@@ -3,12 +3,32 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.config import checkpoint_root
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove a query's shuffle files when it ends, unless the session has its own setting.
+
+    Otherwise they stay until the driver happens to collect its garbage, so a
+    job of many steps would hold the shuffles of all of them on disk.
+    """
+    unset = spark.conf.get(SHUFFLE_CLEANUP, None) is None
+    if unset:
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+
 
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back.
@@ -25,7 +45,8 @@ def stored_until_dropped(df: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
     """``stored(df)``, and a function that removes its folder once nothing reads it any more."""
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/interim/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with shuffles_removed(spark):
+        df.write.parquet(path)
 
     def drop() -> None:
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
