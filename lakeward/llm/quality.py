@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil, log
 
 import numpy as np
@@ -36,6 +37,8 @@ _START, _END = 0, 1
 _WORDS = 1 << 18  # words that a task holds at a time, unless one text has more
 _SHARD_CHARS = 1 << 25
 _SHARD_KEYS = 1 << 20
+_PARTS = 4  # texts are scored in so many parts at most, one after another
+_PART_CHARS = 1 << 27
 _FREQUENT = 1 << 19  # words and pairs whose values every task holds
 _FREQUENT_WORDS = 1 << 16  # words whose counts every task holds while pairs are valued
 _SLOTS = 1 << 27  # bits of the filter for words and pairs seen
@@ -131,8 +134,8 @@ def kneser_ney(pairs: DataFrame) -> tuple[DataFrame, float, float]:
     """
     pairs, drop_pairs = stored_until_dropped(pairs)
     discount = _discount(pairs, "n")
-    contexts = stored(pairs.groupBy("before").agg(F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("freed")))
-    endings = stored(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("contexts")))
+    contexts, drop_contexts = stored_until_dropped(pairs.groupBy("before").agg(F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("freed")))
+    endings, drop_endings = stored_until_dropped(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("contexts")))
     cut = _discount(endings, "contexts")
     words, total, spare = endings.agg(F.count(F.lit(1)), F.sum("contexts"), F.sum(cut)).first()
     unknown = spare / total / (words + 1) if words else 1.0
@@ -158,7 +161,8 @@ def kneser_ney(pairs: DataFrame) -> tuple[DataFrame, float, float]:
     )
     table = single.unionByName(known.select("key", "value", "n"))
     table = stored(table.select("key", F.round(F.col("value") * _UNIT).cast("int").alias("value"), "n"))
-    drop_pairs()
+    for drop in (drop_pairs, drop_contexts, drop_endings):
+        drop()
     if not words:
         return table, 0.0, 1.0
     n, s, square = (seen.get[x] for x in ("n", "s", "square"))
@@ -178,23 +182,30 @@ class ValueTable:
         order = np.argsort(key)
         # A last key that no word has keeps every search inside.
         self.key = np.append(key[order], np.uint64(2**64 - 1))
-        self.value = np.append(frequent["value"].to_numpy()[order], 0)
+        self.value = np.append(frequent["value"].to_numpy()[order], np.int32(0))
         self.seen = np.zeros(_SLOTS // 8, np.uint8)
         slot = F.col("key").bitwiseAND(_SLOTS - 1)
         parts = table.groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot.bitwiseAND(32767)).alias("bits"))
-        for r in parts.toLocalIterator():
+        for r in stored(parts).toLocalIterator():
             self.seen[r.part << 12 : (r.part + 1) << 12] = np.frombuffer(r.bits, np.uint8)
         give_back_memory()
 
 
 def surprises(texts: DataFrame, values: ValueTable, unknown: float) -> DataFrame:
-    """``(_a, _b, words, mean)``: the mean surprise of each different text of ``texts(text)`` that has words."""
+    """``(_a, _b, words, mean)``: the mean surprise of each different text of ``texts(text)`` that has words.
+
+    The rare words and pairs of texts take more room than the texts.  So texts
+    are scored in a few parts, and each part's shuffle is removed before the next.
+    """
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     bits = max(4, ceil(log(max(1, chars / _SHARD_CHARS, values.size / _SHARD_KEYS), 2)))
+    parts = min(_PARTS, max(1, ceil(chars / _PART_CHARS)))
     base = round(unknown * _UNIT)
-    frequent, frequent_value, seen = values.key, values.value, values.seen
+    # Sent once for all parts.  With a function, Spark would send and keep it anew for each.
+    sent = texts.sparkSession.sparkContext.broadcast((values.key, values.value, values.seen))
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frequent, frequent_value, seen = sent.value
         for rows, batch, held in _groups(batches):
             keys = np.concatenate([x for w in held for x in (w, pair_keys(w))])
             order = np.argsort(keys)
@@ -238,15 +249,21 @@ def surprises(texts: DataFrame, values: ValueTable, unknown: float) -> DataFrame
         give_back_memory()
         return pd.concat(out)
 
-    asked = texts.where("text IS NOT NULL").select("text", *_text_key(F.col("text"))).mapInPandas(
-        ask, "shard int, a binary, b binary, size binary, total binary, keys binary, doc binary"
-    )
+    keyed = texts.where("text IS NOT NULL").select("text", *_text_key(F.col("text")))
     known = values.rare.select("key", "value", F.shiftrightunsigned("key", 64 - bits).cast("int").alias("shard"))
-    sums = asked.groupBy("shard").cogroup(known.groupBy("shard")).applyInPandas(answer, "_a long, _b int, size long, total long")
-    # Copies of a text add as much to both sums.
-    return sums.groupBy("_a", "_b").agg(
-        (F.max("size") - 1).alias("words"), (F.sum("total") / F.sum("size") / _UNIT).alias("mean")
-    )
+
+    def score(part: DataFrame) -> DataFrame:
+        asked = part.mapInPandas(ask, "shard int, a binary, b binary, size binary, total binary, keys binary, doc binary")
+        sums = asked.groupBy("shard").cogroup(known.groupBy("shard")).applyInPandas(answer, "_a long, _b int, size long, total long")
+        # Copies of a text add as much to both sums.
+        return sums.groupBy("_a", "_b").agg(
+            (F.max("size") - 1).alias("words"), (F.sum("total") / F.sum("size") / _UNIT).alias("mean")
+        )
+
+    try:
+        return reduce(DataFrame.unionByName, [stored(score(keyed.where(F.pmod("_b", F.lit(parts)) == k))) for k in range(parts)])
+    finally:
+        sent.destroy()
 
 
 @dataclass
@@ -321,7 +338,7 @@ def _fit(
     table, unknown, variance = kneser_ney(count_pairs(good(rows.where(~held_out))))
     held = good(rows.where(held_out))
     values = ValueTable(table)
-    scores = stored(surprises(docs.select(F.col(text).alias("text")) if score_all else held.select("text"), values, unknown))
+    scores = surprises(docs.select(F.col(text).alias("text")) if score_all else held.select("text"), values, unknown)
     unseen = stored(held.select("lang", "_a", "_b").join(scores, ["_a", "_b"]).select("lang", "words", "mean"))
     return QualityModel(values, unknown, variance, language_limits(unseen, variance, quantile)), scores
 
