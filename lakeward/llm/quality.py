@@ -72,21 +72,24 @@ def _text_key(text: Column) -> list[Column]:
     return [F.xxhash64(text).alias("_a"), F.hash(text).alias("_b")]
 
 
-def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[int], pd.DataFrame, list[np.ndarray]]]:
-    """Rows and their marked words, about ``_WORDS`` words at a time."""
+def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
+    """Rows that have words, without their texts, and their marked words: about ``_WORDS`` words at a time."""
+    rows, held, size = [], [], 0
     for batch in batches:
-        rows, held, size = [], [], 0
+        own, at = batch.drop(columns="text"), []
         for i, text in enumerate(batch["text"]):
             words = marked_words(text)
             if len(words):
-                rows.append(i)
+                at.append(i)
                 held.append(words)
                 size += len(words)
-            if size >= _WORDS or len(rows) == 1 << 16:
-                yield rows, batch, held
-                rows, held, size = [], [], 0
-        if rows:
-            yield rows, batch, held
+            if size >= _WORDS or len(held) == 1 << 16:
+                yield pd.concat([*rows, own.iloc[at]]), held
+                rows, at, held, size = [], [], [], 0
+        rows.append(own.iloc[at])
+        give_back_memory()
+    if held:
+        yield pd.concat(rows), held
         give_back_memory()
 
 
@@ -94,7 +97,7 @@ def count_pairs(texts: DataFrame) -> DataFrame:
     """``(before, word, n)`` of ``texts(text)``: how often each two words follow each other."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, _, held in _groups(batches):
+        for _, held in _groups(batches):
             before, word = np.concatenate([w[:-1] for w in held]), np.concatenate([w[1:] for w in held])
             _, first, n = np.unique(np.concatenate([pair_keys(w) for w in held]), return_index=True, return_counts=True)
             yield pd.DataFrame({"before": before[first].view(np.int64), "word": word[first].view(np.int64), "n": n})
@@ -206,13 +209,13 @@ def surprises(texts: DataFrame, values: ValueTable, unknown: float) -> DataFrame
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frequent, frequent_value, seen = sent.value
-        for rows, batch, held in _groups(batches):
+        for rows, held in _groups(batches):
             keys = np.concatenate([x for w in held for x in (w, pair_keys(w))])
             order = np.argsort(keys)
             keys, doc = keys[order], np.repeat(np.arange(len(held), dtype=np.uint16), [2 * len(w) - 1 for w in held])[order]
             at = np.searchsorted(frequent, keys)
             here = frequent[at] == keys
-            a, b = batch["_a"].to_numpy()[rows], batch["_b"].to_numpy()[rows]
+            a, b = rows["_a"].to_numpy(), rows["_b"].to_numpy()
             size = np.array([len(w) - 1 for w in held], np.int64)
             # Whole numbers below 2**53: these sums are exact.
             total = np.bincount(doc[here], frequent_value[at[here]], len(held)).astype(np.int64) + size * base

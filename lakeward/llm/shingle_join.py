@@ -46,6 +46,8 @@ BLOCK = 1000
 LARGE = 100  # groups of more documents are split by sketches before their texts are compared
 _SKETCHES = 4000  # sketches of one group and size in a block
 ROWS = 2500  # documents whose sets a task holds at a time
+_TEXTS = 500  # documents whose texts it holds
+_COUNTED = 1 << 18  # shingles whose marks it counts at a time
 _SLOTS = 1 << 23  # a filter of one megabyte, whatever the corpus
 _RANKS = 22  # shingles are ranked by these leading bits: a table of four megabytes
 _MARKS = 27  # whether a shingle is in several sets is told by so many of its last bits: a table of 16 megabytes
@@ -69,8 +71,8 @@ def _set_bits(bits: np.ndarray, at: np.ndarray) -> None:
 
 def _few_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in lean(batches):
-        for at in range(0, len(batch), ROWS):
-            yield batch.iloc[at : at + ROWS].reset_index(drop=True)
+        for at in range(0, len(batch), _TEXTS):
+            yield batch.iloc[at : at + _TEXTS].reset_index(drop=True)
 
 
 def _measure(size: int):
@@ -83,19 +85,30 @@ def _measure(size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         slots = np.zeros(1 << _RANKS, np.int32)
         one, several = np.zeros((2, 1 << _MARKS - 3), np.uint8)  # a bit per mark: in a set, in several
+
+        def count(sets: list[np.ndarray]) -> None:
+            shingles = np.concatenate(sets)
+            shingles.sort()
+            np.add.at(slots, _slot(shingles[1:][shingles[1:] == shingles[:-1]]), 1)
+            for k in range(0, len(shingles), _COUNTED):
+                at, n = np.unique(_mark(shingles[k : k + _COUNTED]), return_counts=True)
+                again = (n > 1) | ((one[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1)
+                _set_bits(several, at[again])
+                _set_bits(one, at)
+
+        different: dict[bytes | None, np.ndarray] = {}
+        rows = 0
         for batch in _few_rows(batches):
             sets = [shingle_set(word_hashes(t), size) for t in batch["text"]]
             digests = [xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
             yield pd.DataFrame({"id": batch["id"].astype("Int64"), "n": [len(s) for s in sets], "digest": digests, "slot": -1, "marks": None})
-            different = list(dict(zip(digests, sets, strict=True)).values())
-            if different:
-                shingles = np.concatenate(different)
-                shingles.sort()
-                np.add.at(slots, _slot(shingles[1:][shingles[1:] == shingles[:-1]]), 1)
-                at, n = np.unique(_mark(shingles), return_counts=True)
-                again = (n > 1) | ((one[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1)
-                _set_bits(several, at[again])
-                _set_bits(one, at)
+            different.update(zip(digests, sets, strict=True))
+            rows += len(batch)
+            if rows >= ROWS:
+                count(list(different.values()))
+                different, rows = {}, 0
+        if different:
+            count(list(different.values()))
         used = np.flatnonzero(slots)
         yield pd.DataFrame({"id": pd.array([None] * len(used), "Int64"), "n": slots[used], "digest": None, "slot": used, "marks": None})
         for k in range(0, len(one), _PIECE) if one.any() else ():
@@ -145,10 +158,23 @@ def rarest(hashes: np.ndarray, percent: int, ranks: np.ndarray, shared: np.ndarr
 def _lists(size: int, percent: int, ranks: np.ndarray, shared: np.ndarray):
     """List entries ``(list, low, high, id)``, merged per batch, and edges ``(id, to)`` found on the way."""
 
+    def merged(names: list[np.ndarray], sizes: list[np.ndarray], ids: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        name, n, doc = np.concatenate(names).view(np.int64), np.concatenate(sizes), np.concatenate(ids)
+        order = np.lexsort((n, name))
+        name, n, doc = name[order], n[order], doc[order]
+        starts = np.concatenate([[True], (name[1:] != name[:-1]) | (100 * n[:-1] < percent * n[1:])])
+        first = np.flatnonzero(starts)
+        last = np.append(first[1:], len(name)) - 1
+        head = first[np.cumsum(starts) - 1]
+        yield pd.DataFrame({"list": name[first], "low": n[first], "high": n[last], "id": doc[first], "to": None}).astype({"to": "Int64"})
+        met = np.unique(np.stack([doc[~starts], doc[head[~starts]]]), axis=1)
+        if met.size:
+            yield pd.DataFrame({"list": met[0], "low": -1, "high": -1, "id": met[0], "to": met[1]}).astype({"to": "Int64"})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[bytes] = set()
+        names, sizes, ids, rows = [], [], [], 0
         for batch in _few_rows(batches):
-            names, sizes, ids = [], [], []
             for i, t in zip(batch["id"], batch["text"], strict=True):
                 s = shingle_set(word_hashes(t), size)
                 digest = xxh3_128_digest(s.tobytes())
@@ -158,19 +184,12 @@ def _lists(size: int, percent: int, ranks: np.ndarray, shared: np.ndarray):
                 names.append(rarest(s, percent, ranks, shared))
                 sizes.append(np.full(len(names[-1]), len(s)))
                 ids.append(np.full(len(names[-1]), i))
-            if not names:
-                continue
-            name, n, doc = np.concatenate(names).view(np.int64), np.concatenate(sizes), np.concatenate(ids)
-            order = np.lexsort((n, name))
-            name, n, doc = name[order], n[order], doc[order]
-            starts = np.concatenate([[True], (name[1:] != name[:-1]) | (100 * n[:-1] < percent * n[1:])])
-            first = np.flatnonzero(starts)
-            last = np.append(first[1:], len(name)) - 1
-            head = first[np.cumsum(starts) - 1]
-            yield pd.DataFrame({"list": name[first], "low": n[first], "high": n[last], "id": doc[first], "to": None}).astype({"to": "Int64"})
-            met = np.unique(np.stack([doc[~starts], doc[head[~starts]]]), axis=1)
-            if met.size:
-                yield pd.DataFrame({"list": met[0], "low": -1, "high": -1, "id": met[0], "to": met[1]}).astype({"to": "Int64"})
+            rows += len(batch)
+            if names and rows >= ROWS:
+                yield from merged(names, sizes, ids)
+                names, sizes, ids, rows = [], [], [], 0
+        if names:
+            yield from merged(names, sizes, ids)
 
     return run
 

@@ -23,13 +23,13 @@ _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Send texts to Python 2,500 at a time, unless the session sets its own number.
+    """Send texts to Python 500 at a time, unless the session sets its own number.
 
     Spark's 10,000 suit numbers; of whole texts, both sides would hold several
     copies of a batch of tens of megabytes.
     """
     if spark.conf.get(BATCH_ROWS, None) is None:
-        spark.conf.set(BATCH_ROWS, "2500")
+        spark.conf.set(BATCH_ROWS, "500")
 
 
 def give_back_memory() -> None:
