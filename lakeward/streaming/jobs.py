@@ -11,7 +11,8 @@ state store too; everything lives under the query's checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,24 @@ from lakeward.sources.tables import Warehouse
 
 # Deliveries may land long after the files they follow; never skip old files.
 MAX_FILE_AGE = "36500d"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Have each task list many files, unless the session has its own setting.
+
+    Otherwise Spark starts a task for every file, up to 10,000, each time that
+    a stream looks for new files or reads a batch of them.
+    """
+    unset = spark.conf.get(LISTING_TASKS, None) is None
+    if unset:
+        spark.conf.set(LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(LISTING_TASKS)
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -257,8 +276,9 @@ def _checkpoint(wh: Warehouse, name: str) -> str:
 
 def stream_land_orders(wh: Warehouse, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Land order CSV files arriving in ``source_dir`` into ``bronze_orders``."""
-    stream = csv_stream(wh.spark, source_dir, bronze_schema("bronze_orders"), files_per_batch)
-    run_until_idle(land_stream(stream, wh, "bronze_orders", _checkpoint(wh, "land_orders")))
+    with few_listing_tasks(wh.spark):
+        stream = csv_stream(wh.spark, source_dir, bronze_schema("bronze_orders"), files_per_batch)
+        run_until_idle(land_stream(stream, wh, "bronze_orders", _checkpoint(wh, "land_orders")))
     return wh.table(wh.work, "bronze_orders")
 
 
